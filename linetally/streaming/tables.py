@@ -1,0 +1,71 @@
+"""Result tables that streams keep current: keyed upserts into Parquet.
+
+A keyed table is a Parquet folder partitioned by ``_bucket``, a hash of the
+key. Merging a micro-batch rewrites only the buckets the batch touches
+(dynamic partition overwrite): the touched buckets are read, combined with the
+batch, reduced to one row per key (the row with the greatest ``prefer``
+values), checkpointed to cut the plan's link to the files about to be
+replaced, and written back. Replaying a batch gives the same table, so
+``foreachBatch`` retries are harmless.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linetally.session import materialize
+
+BUCKET = "_bucket"
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a keyed table, without the bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
+    """One row per key: the one with the greatest ``prefer`` values."""
+    values = [c for c in rows.columns if c not in keys]
+    best = F.max_by(F.struct(*values), F.struct(*prefer))
+    return rows.groupBy(*keys).agg(best.alias("_best")).select(*keys, *[f"_best.{c}" for c in values])
+
+
+def merge_keyed(
+    batch: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    prefer: Sequence[str],
+    buckets: int = 16,
+) -> None:
+    """Upsert ``batch`` into the keyed table at ``path``."""
+    spark = batch.sparkSession
+    updates = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    existing = read_table(spark, path)
+    if existing is not None:
+        touched = updates.select(BUCKET).distinct()
+        # At most ``buckets`` rows, so the broadcast is bounded.
+        current = existing.join(F.broadcast(touched), BUCKET)
+        updates = current.unionByName(updates)
+    merged = materialize(latest_per_key(updates, [*keys, BUCKET], prefer))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def replace_table(batch: DataFrame, path: str) -> None:
+    """Replace a small result table (one row, or a top-k) with ``batch``."""
+    materialize(batch).write.mode("overwrite").parquet(path)
