@@ -317,3 +317,11 @@ ORDER_TOTAL_HISTOGRAM_REPORT_SQL = (
     + _REPORT.replace("SELECT lo, lo + width - 1 AS hi", "SELECT lo, width, lo + width - 1 AS hi")
 )
 
+
+
+LENIENT_PROFILE_SQL = f"""
+WITH {NUMBERS}
+SELECT count(*) AS n, round(avg(value), 4) AS mean, quantile_disc(value, 0.5) AS median,
+       round(stddev_samp(value), 4) AS stddev, min(value) AS minimum, max(value) AS maximum
+FROM vals
+"""

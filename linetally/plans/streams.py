@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.plans.sqltext import NUMBERS
 from linetally.session import new_location
 from linetally.sources.lines import table_path
 from linetally.streaming import queries as Q
@@ -105,3 +106,10 @@ def streaming_daily_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _locations(spark, "stream-daily-word-count")
     run_to_end(Q.start_daily_word_count(spark, table_path(data_dir, "corpus_lines"), table, checkpoint))
     return read_keyed(spark, table).select("day", "word", "freq")
+
+
+RUNNING_PROFILE_SQL = f"""
+WITH {NUMBERS}
+SELECT count(*) AS n, sum(value) AS total, avg(value) AS mean, min(value) AS minimum, max(value) AS maximum
+FROM vals
+"""

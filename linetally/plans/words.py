@@ -122,3 +122,21 @@ def ranked_frequency_lines(spark: SparkSession, data_dir: str, prefix: str | Non
     tokens = W.tokens_only(corpus(spark, data_dir))
     counts = W.word_count(tokens) if prefix is None else W.prefix_word_count(tokens, prefix)
     return W.frequency_lines(W.ranked_words(counts, None))
+
+
+def _export_lines_sql(where: str) -> str:
+    quoted = (
+        "CASE WHEN contains(word, '''') AND NOT contains(word, '\"') "
+        "THEN '\"' || replace(word, '\\', '\\\\') || '\"' "
+        "ELSE '''' || replace(replace(word, '\\', '\\\\'), '''', '\\''') || '''' END"
+    )
+    return f"""
+WITH {TOKENS}, c AS (SELECT token AS word, count(*) AS freq FROM tok {where} GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY freq DESC, word) AS BIGINT) AS rank,
+       '(' || {quoted} || ', ' || CAST(freq AS VARCHAR) || ')' AS line
+FROM c
+"""
+
+
+RANKED_EXPORT_LINES_SQL = _export_lines_sql("")
+PREFIX_RANKED_EXPORT_LINES_SQL = _export_lines_sql("WHERE starts_with(lower(token), 's')")
