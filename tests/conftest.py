@@ -38,3 +38,16 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+def line_table(spark, lines, source_file="input/test.txt", landed=None):
+    """A line table built from Python strings, one row per line, in order."""
+    import datetime
+
+    base = landed or datetime.datetime(2024, 3, 1, 12, 0, 0)
+    rows = [
+        (i + 1, source_file, i + 1, text, base + datetime.timedelta(seconds=i))
+        for i, text in enumerate(lines)
+    ]
+    schema = "line_id bigint, source_file string, line_no bigint, line string, landed_at timestamp"
+    return spark.createDataFrame(rows, schema)
