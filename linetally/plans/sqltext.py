@@ -1,6 +1,6 @@
-"""Building blocks of the DuckDB reference SQL kept beside each query.
+"""Building blocks of the DuckDB statements kept beside each query.
 
-The reference statements restate, in plain SQL over the same tables, what a
+The statements restate, in plain SQL over the same tables, what a
 query returns; tests run them in DuckDB and compare. The pieces below are the
 shared definitions (white space, trimming, numbers, valid lines) written once.
 """
