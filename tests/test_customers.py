@@ -124,7 +124,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("name, sql", SQL_CASES)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, sql, scale):
+def test_matches_duckdb_statement(spark, name, sql, scale):
     folder = data_dir(scale)
     assert_same(getattr(P, name)(spark, folder), duck(folder), sql)
 
