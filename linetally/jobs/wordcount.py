@@ -29,8 +29,13 @@ def ranked_lines(lines: DataFrame, prefix: str | None = None) -> DataFrame:
 
 
 def export(ranked: DataFrame, output_dir: str) -> None:
-    """Write the ``line`` column in rank order; fails if ``output_dir`` exists."""
-    ranked.orderBy("rank").select("line").write.mode("errorifexists").text(output_dir)
+    """Write the ``line`` column in rank order; fails if ``output_dir`` exists.
+
+    The ranked rows are already range-partitioned by rank (partition i holds
+    the ranks after those of partition i - 1), so sorting inside each
+    partition gives part files in rank order without another shuffle.
+    """
+    ranked.sortWithinPartitions("rank").select("line").write.mode("errorifexists").text(output_dir)
 
 
 def run(

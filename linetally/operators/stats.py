@@ -1,10 +1,10 @@
 """Profiles of a numeric column: moments, extremes, medians, quantiles, summary.
 
-All moments come from one aggregation (Spark's variance aggregates merge
-partial results with a numerically stable update), exact medians come from
-:mod:`linetally.operators.ranks`, approximate quantiles from Spark's
-``percentile_approx`` sketch. Callers pass only the values that count; for
-the numeric series that means finite values.
+Single moments come from one aggregation (Spark's variance aggregates merge
+partial results with a numerically stable update); full profiles with exact
+medians come from the rank index of :mod:`linetally.operators.ranks`;
+approximate quantiles from Spark's ``percentile_approx`` sketch. Callers pass
+only the values that count; for the numeric series that means finite values.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.ranks import medians
-
-_ALL = "_all"
+from linetally.operators.ranks import median_pair, rank_index
 
 
 def moment_columns(value: str) -> list[Column]:
@@ -44,18 +42,57 @@ def moments(values: DataFrame, value: str = "value", group: Sequence[str] = ())
 
 
 def profile(values: DataFrame, value: str = "value", group: Sequence[str] = ()) -> DataFrame:
-    """Moments plus ``median_interpolated`` and ``median_discrete`` per group."""
+    """Moments, extremes and both exact medians per group, from one read of ``values``.
+
+    The values are read once into the checkpointed rank index (distinct
+    values with counts, sorted); the moments come from that index with the
+    two-pass formula (mean first, then the squared deviations), and the
+    medians are picked from it.
+    """
     group = list(group)
-    stats = moments(values, value, group)
-    mids = medians(values, value, group).select(
+    index = rank_index(values, value, group)
+    c, v = F.col("_c"), F.col(value)
+    sums = [
+        F.coalesce(F.sum(c), F.lit(0)).alias("n"),
+        F.sum(v * c).alias("total"),
+        F.min(v).alias("minimum"),
+        F.max(v).alias("maximum"),
+    ]
+    if group:
+        basic = index.counts.groupBy(*group).agg(*sums).withColumn("mean", F.col("total") / F.col("n"))
+        spread = index.counts.join(basic.select(*group, "mean"), group)
+        squares = spread.groupBy(*group).agg(F.sum(c * F.pow(v - F.col("mean"), 2)).alias("_ss"))
+        stats = basic.join(squares, group)
+    else:
+        basic = index.counts.agg(*sums)
+        mean = basic.select(F.col("total") / F.col("n")).scalar()
+        squares = index.counts.agg(F.sum(c * F.pow(v - mean, 2))).scalar()
+        stats = basic.select("*", mean.alias("mean"), squares.alias("_ss"))
+    n, ss = F.col("n"), F.col("_ss")
+    stats = stats.select(
+        *group,
+        "n",
+        "total",
+        "mean",
+        (ss / n).alias("var_pop"),
+        F.sqrt(ss / n).alias("stddev_pop"),
+        F.when(n > 1, F.sqrt(ss / (n - 1))).alias("stddev_samp"),
+        "minimum",
+        "maximum",
+        (F.col("maximum") - F.col("minimum")).alias("value_range"),
+    )
+    mids = median_pair(index).select(
         *group,
         ((F.col("median_low") + F.col("median_high")) / 2).alias("median_interpolated"),
         F.col("median_low").alias("median_discrete"),
     )
     if group:
         return stats.join(mids, group, "left")
-    one = stats.withColumn(_ALL, F.lit(0))
-    return one.join(mids.withColumn(_ALL, F.lit(0)), _ALL, "left").drop(_ALL)
+    return stats.select(
+        "*",
+        mids.select("median_interpolated").scalar().alias("median_interpolated"),
+        mids.select("median_discrete").scalar().alias("median_discrete"),
+    )
 
 
 def describe(values: DataFrame, value: str = "value") -> DataFrame:

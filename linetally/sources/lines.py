@@ -14,9 +14,23 @@ from pyspark.sql import functions as F
 LINE_COLUMNS = ("line_id", "source_file", "line_no", "line", "landed_at")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows round-robin over the cluster's cores if the scan has fewer splits.
+
+    Large inputs arrive as many files and keep their scan partitioning (no
+    shuffle). A table stored as a single large Parquet row group cannot be
+    split by the scan, and every per-line expression after it would run in
+    one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A line table stored as Parquet (one file or a folder of part files)."""
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
 
 
 def table_path(data_dir: str, name: str) -> str:

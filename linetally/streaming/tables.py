@@ -46,9 +46,14 @@ def merge_keyed(
     path: str,
     keys: Sequence[str],
     prefer: Sequence[str],
-    buckets: int = 16,
+    buckets: int = 64,
 ) -> None:
-    """Upsert ``batch`` into the keyed table at ``path``."""
+    """Upsert ``batch`` into the keyed table at ``path``.
+
+    Each bucket is written by one task, so a merge adds one file per touched
+    bucket. The first batch only writes; later ones read the touched buckets
+    back and checkpoint the merge before replacing them.
+    """
     spark = batch.sparkSession
     updates = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     existing = read_table(spark, path)
@@ -57,7 +62,9 @@ def merge_keyed(
         # At most ``buckets`` rows, so the broadcast is bounded.
         current = existing.join(F.broadcast(touched), BUCKET)
         updates = current.unionByName(updates)
-    merged = materialize(latest_per_key(updates, [*keys, BUCKET], prefer))
+    merged = latest_per_key(updates, [*keys, BUCKET], prefer).repartition(buckets, BUCKET)
+    if existing is not None:
+        merged = materialize(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
