@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.functions.export import pair_line
 from linetally.operators import words as W
-from linetally.sources.lines import read_lines
+from linetally.sources.lines import read_corpus
 
 
 def ranked_lines(lines: DataFrame, prefix: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def run(
     report: bool = True,
 ) -> DataFrame:
     """Count, report and export; returns ``rank, line`` for every exported line."""
-    ranked = ranked_lines(read_lines(spark, input_path, fmt), prefix)
+    ranked = ranked_lines(read_corpus(spark, input_path, fmt), prefix)
     if report:
         if prefix is None:
             print("Top 20 tokens")

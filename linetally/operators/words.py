@@ -10,9 +10,6 @@ is combined inside each task before anything is shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,32 +108,43 @@ def approx_top_words(tokens: DataFrame, k: int = 20, error: float = 0.001) -> Da
     shuffled instead of the task's whole vocabulary. Summaries merge by adding
     counters and subtracting the (capacity+1)-th largest sum (Agarwal et al.,
     *Mergeable Summaries*, 2012). Every estimate undercounts by less than
-    ``error`` times the number of tokens.
+    ``error`` times the number of tokens. The per-task summary runs on Arrow
+    batches with Arrow's compute kernels.
     """
     capacity = math.ceil(1.0 / error)
     prune_at = 10 * capacity
 
     # Defined inside so that it ships to the Python workers by value.
-    def _reduce_summary(counts: pd.Series, capacity: int) -> pd.Series:
-        """Misra-Gries reduction: subtract the (capacity+1)-th largest count."""
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: pd.Series | None = None
+    def summarize(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        def reduce(table: pa.Table) -> pa.Table:
+            """Misra-Gries reduction: subtract the (capacity+1)-th largest count."""
+            if table.num_rows <= capacity:
+                return table
+            counts = table.column("count")
+            cut = pc.select_k_unstable(counts, capacity + 1, [("", "descending")])
+            threshold = counts.take(cut)
+            floor_count = pc.min(threshold).as_py()
+            reduced = pc.subtract(counts, floor_count)
+            keep = pc.greater(reduced, 0)
+            return pa.table({"word": table.column("word").filter(keep), "count": reduced.filter(keep)})
+
+        acc = None
         for batch in batches:
-            counts = batch["token"].value_counts()
-            acc = counts if acc is None else acc.add(counts, fill_value=0)
-            if len(acc) > prune_at:
-                acc = _reduce_summary(acc, capacity)
-        if acc is not None and len(acc):
-            acc = _reduce_summary(acc, capacity)
-            yield pd.DataFrame({"word": acc.index.astype(str), "count": acc.values.astype("int64")})
-
-    summaries = tokens.select("token").mapInPandas(summarize, "word string, count bigint")
+            counted = pc.value_counts(batch.column(0))
+            part = pa.table(
+                {"word": counted.field("values"), "count": pc.cast(counted.field("counts"), pa.int64())}
+            )
+            if acc is not None:
+                part = pa.concat_tables([acc, part]).group_by("word").aggregate([("count", "sum")])
+                part = part.rename_columns(["word", "count"])
+            acc = reduce(part) if part.num_rows > prune_at else part
+        if acc is not None and acc.num_rows:
+            yield from reduce(acc).to_batches()
+
+    summaries = tokens.select("token").mapInArrow(summarize, "word string, count bigint")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
     head = merged.orderBy(F.desc("count"), F.asc("word")).limit(capacity + 1)
     everything = Window.partitionBy()

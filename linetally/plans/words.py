@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import words as W
 from linetally.plans.sqltext import TOKENS, WS
-from linetally.sources.lines import read_line_table, table_path
+from linetally.sources.lines import read_corpus, read_line_table, table_path
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_line_table(spark, table_path(data_dir, "corpus_lines"))
+    return read_corpus(spark, table_path(data_dir, "corpus_lines"))
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus line as stored, blank ones included: ``line_id, line``."""
-    return corpus(spark, data_dir).select("line_id", "line")
+    return read_line_table(spark, table_path(data_dir, "corpus_lines")).select("line_id", "line")
 
 
 TEXT_LINES_SQL = "SELECT line_id, line FROM corpus_lines"

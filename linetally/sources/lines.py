@@ -17,10 +17,10 @@ LINE_COLUMNS = ("line_id", "source_file", "line_no", "line", "landed_at")
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows round-robin over the cluster's cores if the scan has fewer splits.
 
-    Large inputs arrive as many files and keep their scan partitioning (no
-    shuffle). A table stored as a single large Parquet row group cannot be
-    split by the scan, and every per-line expression after it would run in
-    one task.
+    For CPU-heavy per-line work such as tokenizing. Large inputs arrive as
+    many files and keep their scan partitioning (no shuffle). A table stored
+    as a single large Parquet row group cannot be split by the scan, and the
+    work after it would run in one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -30,7 +30,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A line table stored as Parquet (one file or a folder of part files)."""
-    return spread(spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -67,3 +67,8 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     if fmt == "text":
         return read_text_lines(spark, path)
     raise ValueError(f"unknown line format {fmt!r}; use 'parquet' or 'text'")
+
+
+def read_corpus(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read text lines for tokenizing, spread over the cores if the scan is narrow."""
+    return spread(read_lines(spark, path, fmt))
