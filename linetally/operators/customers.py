@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linetally.functions.dates import calendar_month, month_token
 from linetally.functions.numbers import is_finite
 from linetally.operators.ordering import top_k, with_position
+from linetally.sources.tables import merge_keyed
 
 NAME_ORDER = ("name", "id", "start_date")
 
@@ -172,6 +173,25 @@ def latest_by_id(customers: DataFrame) -> DataFrame:
     )
 
 
+def merge_latest(customers: DataFrame, table: str) -> None:
+    """Merge the latest version of each id into the keyed customer table at ``table``.
+
+    New ids are inserted, an existing id is replaced only by a version that
+    landed later (ties by greater ``line_id``), so merging the same input
+    again leaves the table unchanged.
+    """
+    merge_keyed(latest_by_id(customers), table, ["id"], ["landed_at", "line_id"])
+
+
+def deduplicate_lines(lines: DataFrame) -> DataFrame:
+    """One row per ``line_id``: copies of a line loaded twice are dropped.
+
+    Rows that share a ``line_id`` are identical, so which copy stays does not
+    matter; equal text under different ids stays.
+    """
+    return lines.dropDuplicates(["line_id"])
+
+
 def top_customers_by_spend(customers: DataFrame, orders: DataFrame, k: int = 20) -> DataFrame:
     """``rank, id, name, total_sum``: the ``k`` ids with the largest finite spend.
 

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import customers as C
 from linetally.plans.sqltext import VALID_CUSTOMERS, VALID_ORDERS, finite, number, trimmed
+from linetally.session import new_location
 from linetally.sources import csv_scan, ingest
 from linetally.sources.lines import read_line_table, table_path
+from linetally.sources.tables import read_keyed
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,9 +238,15 @@ SELECT name, count(DISTINCT id) AS n_ids FROM cust GROUP BY name HAVING count(DI
 
 
 def latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest landed valid version of each customer id."""
+    """The latest landed valid version of each customer id, merged into a keyed table.
+
+    The table is a new one under the session's shared folder; merging into an
+    existing table works the same way (:func:`C.merge_latest`).
+    """
     lines = customer_lines(spark, data_dir)
-    return C.latest_by_id(ingest.valid_customer_rows(lines, keep=("landed_at",)))
+    table = new_location(spark, "customers-by-id")
+    C.merge_latest(ingest.valid_customer_rows(lines, keep=("landed_at",)), table)
+    return read_keyed(spark, table).select("id", "start_date", "name", "line_id", "landed_at")
 
 
 LATEST_CUSTOMER_VERSIONS_SQL = f"""
@@ -264,8 +272,13 @@ FROM s JOIN n ON s.id = n.id ORDER BY total_sum DESC, s.id LIMIT 20
 
 
 def order_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines with loaded-twice copies removed: one row per ``line_id``."""
-    return order_lines(spark, data_dir).dropDuplicates(["line_id"])
+    """Order lines with loaded-twice copies removed, written as a new table.
+
+    Returns the written table: one row per ``line_id``, all five columns.
+    """
+    table = new_location(spark, "order-lines-dedup")
+    C.deduplicate_lines(order_lines(spark, data_dir)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT line_id, source_file, line_no, line, landed_at FROM order_lines"

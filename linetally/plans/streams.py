@@ -15,7 +15,7 @@ from linetally.session import new_location
 from linetally.sources.lines import table_path
 from linetally.streaming import queries as Q
 from linetally.streaming.source import run_to_end
-from linetally.streaming.tables import read_keyed
+from linetally.sources.tables import read_keyed
 
 
 def _locations(spark: SparkSession, kind: str) -> tuple[str, str]:

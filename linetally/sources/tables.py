@@ -1,4 +1,4 @@
-"""Result tables that streams keep current: keyed upserts into Parquet.
+"""Keyed result tables in Parquet: upserts and additive merges.
 
 A keyed table is a Parquet folder partitioned by ``_bucket``, a hash of the
 key. Merging a micro-batch rewrites only the buckets the batch touches
@@ -30,8 +30,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a keyed table, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The current rows of a keyed table, without the bookkeeping columns."""
+    return spark.read.parquet(path).drop(BUCKET, "_batch")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
@@ -73,6 +73,49 @@ def merge_keyed(
     )
 
 
+def add_keyed(
+    batch: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    sums: Sequence[str],
+    batch_id: int,
+    buckets: int = 64,
+) -> None:
+    """Add the ``sums`` columns of ``batch`` into the keyed table at ``path``.
+
+    Every row remembers in ``_batch`` the last batch added into it; a key
+    whose row already carries ``batch_id`` (a replayed batch) keeps its row
+    unchanged, so retrying a batch never adds twice.
+    """
+    spark = batch.sparkSession
+    updates = batch.select(*keys, *sums).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+    updates = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    existing = read_table(spark, path)
+    if existing is None:
+        merged = updates.repartition(buckets, BUCKET)
+    else:
+        touched = updates.select(BUCKET).distinct()
+        # At most ``buckets`` rows, so the broadcast is bounded.
+        current = existing.join(F.broadcast(touched), BUCKET).withColumn("_new", F.lit(False))
+        rows = current.unionByName(updates.withColumn("_new", F.lit(True)))
+        applied = F.max(F.when(~F.col("_new"), F.col("_batch"))) >= batch_id
+        totals = [
+            F.when(applied, F.sum(F.when(~F.col("_new"), F.col(c)))).otherwise(F.sum(c)).alias(c)
+            for c in sums
+        ]
+        merged = materialize(
+            rows.groupBy(*keys, BUCKET)
+            .agg(*totals, F.max("_batch").alias("_batch"))
+            .repartition(buckets, BUCKET)
+        )
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
 def replace_table(batch: DataFrame, path: str) -> None:
     """Replace a small result table (one row, or a top-k) with ``batch``."""
     materialize(batch).write.mode("overwrite").parquet(path)

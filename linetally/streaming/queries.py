@@ -28,7 +28,7 @@ from linetally.operators.ordering import top_k
 from linetally.sources import ingest
 from linetally.sources.lines import read_line_table
 from linetally.streaming.source import line_stream
-from linetally.streaming.tables import merge_keyed, read_table, replace_table
+from linetally.sources.tables import add_keyed, merge_keyed, read_table, replace_table
 
 
 def _trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -136,12 +136,24 @@ def start_avg_order_by_name(
     """Running ``name, total_sum, n`` over arriving orders joined to ``customers``.
 
     ``customers`` (``id, name``, valid rows) is a static table read whole;
-    the mean per name is ``total_sum / n``.
+    the mean per name is ``total_sum / n``. Each micro-batch runs as a batch
+    job: its orders are reduced to one row per id (a very frequent id becomes
+    one row), that small table meets the customers, and the per-name sums and
+    counts are added into the result table, once per batch id.
     """
     orders = ingest.ingest_orders(line_stream(spark, orders_source, files_per_batch))
-    joined = orders.join(customers.select("id", "name"), "id")
-    sums = joined.groupBy("name").agg(F.sum("total").alias("total_sum"), F.count("total").alias("n"))
-    return _upsert_stream(sums, table, checkpoint, ["name"], ["n"], every)
+    names = customers.select("id", "name")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        per_id = C.order_totals_by_id(batch)
+        per_name = per_id.join(names, "id").groupBy("name").agg(
+            F.sum("total_sum").alias("total_sum"), F.sum("n_orders").alias("n")
+        )
+        add_keyed(per_name, table, ["name"], ["total_sum", "n"], batch_id)
+
+    writer = orders.writeStream.outputMode("append").foreachBatch(apply)
+    writer = writer.option("checkpointLocation", checkpoint)
+    return _trigger(writer, every).start()
 
 
 def start_count_by_month_token(

@@ -187,3 +187,29 @@ def test_average_joins_orders_reduced_per_id(spark):
     plan = P.avg_order_by_name(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [id" in plan[join_at:], plan
+
+
+def test_merge_latest_is_idempotent_and_keeps_newer_versions(spark, tmp_path):
+    import datetime
+
+    table = str(tmp_path / "customers")
+    first = ingest.valid_customer_rows(
+        line_table(spark, ["1,1/1/1990,OLD", "2,2/2/1992,TWO"], landed=datetime.datetime(2024, 5, 1)),
+        keep=("landed_at",),
+    )
+    C.merge_latest(first, table)
+    C.merge_latest(first, table)
+    def rows():
+        return {r.id: r.name for r in spark.read.parquet(table).collect()}
+
+    assert rows() == {"1": "OLD", "2": "TWO"}
+    later = ingest.valid_customer_rows(
+        line_table(spark, ["1,1/1/1990,NEW", "3,3/3/1993,THREE"], landed=datetime.datetime(2024, 6, 1)),
+        keep=("landed_at",),
+    )
+    C.merge_latest(later, table)
+    earlier = ingest.valid_customer_rows(
+        line_table(spark, ["2,2/2/1992,STALE"], landed=datetime.datetime(2024, 1, 1)), keep=("landed_at",)
+    )
+    C.merge_latest(earlier, table)
+    assert rows() == {"1": "NEW", "2": "TWO", "3": "THREE"}

@@ -14,7 +14,7 @@ from linetally.plans import words as PW
 from linetally.sources import ingest
 from linetally.streaming import queries as Q
 from linetally.streaming.source import run_to_end
-from linetally.streaming.tables import read_keyed
+from linetally.sources.tables import read_keyed
 
 
 def _split(spark, table, parts, folder):
@@ -92,3 +92,33 @@ def test_number_streams_match_batch(spark):
     want = values.agg(F.count("value"), F.sum("value"), F.min("value"), F.max("value")).first()
     assert profile.n == want[0] and abs(profile.total - want[1]) < 1e-6 * abs(want[1])
     assert (profile.minimum, profile.maximum) == (want[2], want[3])
+
+
+def test_average_per_name_adds_each_batch_once(spark):
+    work = tempfile.mkdtemp(prefix="stream-avg-")
+    df, chunks = _split(spark, "order_lines", 3, os.path.join(work, "chunks"))
+    customers_path = os.path.join(data_dir("sf0.01"), "customer_lines.parquet")
+    customers = Q.valid_customer_names(spark, customers_path)
+    source, table, checkpoint = (os.path.join(work, x) for x in ("source", "table", "checkpoint"))
+    _land(chunks[:1], source)
+    run_to_end(Q.start_avg_order_by_name(spark, source, customers, table, checkpoint, files_per_batch=1))
+    _land(chunks[1:], source)
+    run_to_end(Q.start_avg_order_by_name(spark, source, customers, table, checkpoint, files_per_batch=1))
+    got = read_keyed(spark, table).select("name", (F.col("total_sum") / F.col("n")).alias("avg_total"))
+    want = C.avg_order_by_name(
+        ingest.ingest_customers(spark.read.parquet(customers_path)), ingest.ingest_orders(df)
+    )
+    _same(got, want)
+
+
+def test_additive_merge_ignores_a_replayed_batch(spark, tmp_path):
+    from linetally.sources.tables import add_keyed
+
+    table = str(tmp_path / "sums")
+    one = spark.createDataFrame([("a", 1.0, 1), ("b", 2.0, 1)], "name string, total_sum double, n long")
+    two = spark.createDataFrame([("a", 10.0, 2)], "name string, total_sum double, n long")
+    add_keyed(one, table, ["name"], ["total_sum", "n"], 0)
+    add_keyed(two, table, ["name"], ["total_sum", "n"], 1)
+    add_keyed(two, table, ["name"], ["total_sum", "n"], 1)
+    got = {r.name: (r.total_sum, r.n) for r in read_keyed(spark, table).collect()}
+    assert got == {"a": (11.0, 3), "b": (2.0, 1)}
