@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import customers as C
-from linetally.plans.sqltext import VALID_CUSTOMERS, VALID_ORDERS, finite, number, trimmed
+from linetally.plans.sqltext import (
+    TYPED_CUSTOMERS,
+    TYPED_ORDERS,
+    VALID_CUSTOMERS,
+    VALID_ORDERS,
+    finite,
+    number,
+    trimmed,
+)
 from linetally.session import new_location
 from linetally.sources import csv_scan, ingest
 from linetally.sources.lines import read_line_table, table_path
@@ -43,11 +51,17 @@ def csv_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_scan.scan_customers(customer_lines(spark, data_dir))
 
 
+CUSTOMER_SCAN_SQL = f"WITH {TYPED_CUSTOMERS} SELECT line_id, id, start_date, name FROM tcust"
+
+
 def csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed scan: ``line_id, id, total`` for every non-empty line."""
     return csv_scan.scan_orders(order_lines(spark, data_dir))
 
 
+ORDER_SCAN_SQL = f"WITH {TYPED_ORDERS} SELECT line_id, id, total FROM tord"
+
+
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated ingest: ``line_id, id, start_date, name`` per valid line."""
     return valid_customers(spark, data_dir)
@@ -282,3 +296,28 @@ def order_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT line_id, source_file, line_no, line, landed_at FROM order_lines"
+
+
+# -- the typed-scan report, as the SQL forms answer it ---------------------------
+
+TYPED_CUSTOMERS_PER_CALENDAR_MONTH_SQL = f"""
+WITH {TYPED_CUSTOMERS}
+SELECT CAST({_calendar_month_sql('start_date')} AS INTEGER) AS month, count(*) AS n FROM tcust GROUP BY 1
+"""
+
+TYPED_CUSTOMER_LISTING_SQL = f"""
+WITH {TYPED_CUSTOMERS}
+SELECT row_number() OVER (ORDER BY name NULLS FIRST, id NULLS FIRST, start_date NULLS FIRST) AS pos,
+       id, start_date, name
+FROM tcust
+"""
+
+TYPED_JOINED_ORDERS_SQL = f"""
+WITH {TYPED_CUSTOMERS}, {TYPED_ORDERS}
+SELECT c.name, o.total FROM tcust c JOIN tord o ON c.id = o.id
+"""
+
+TYPED_MEAN_ORDER_PER_NAME_SQL = f"""
+WITH {TYPED_CUSTOMERS}, {TYPED_ORDERS}
+SELECT c.name, avg(o.total) AS avg_total FROM tcust c JOIN tord o ON c.id = o.id GROUP BY c.name
+"""

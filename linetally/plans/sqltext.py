@@ -70,3 +70,30 @@ nums AS (
 vals AS (
   SELECT line_id, source_file, value FROM nums WHERE value IS NOT NULL AND {finite('value')}
 )"""
+
+
+def _typed_fields(table: str) -> str:
+    """Fields of each non-empty line, split at commas outside double quotes.
+
+    Splitting at the quotes first puts the quoted parts at even positions;
+    their commas are protected, the parts are joined without the quotes and
+    the result is split at the remaining commas. This restates the typed
+    scan for lines whose quotes enclose whole fields.
+    """
+    protect = (
+        "list_transform(string_split(line, '\"'), "
+        "lambda p, i: CASE WHEN i % 2 = 0 THEN replace(p, ',', chr(1)) ELSE p END)"
+    )
+    return (
+        f"SELECT line_id, list_transform(string_split(array_to_string({protect}, ''), ','), "
+        f"lambda x: nullif(replace(x, chr(1), ','), '')) AS f FROM {table} WHERE line <> ''"
+    )
+
+
+TYPED_CUSTOMERS = f"""
+tcf AS ({_typed_fields('customer_lines')}),
+tcust AS (SELECT line_id, f[1] AS id, f[2] AS start_date, f[3] AS name FROM tcf)"""
+
+TYPED_ORDERS = f"""
+tof AS ({_typed_fields('order_lines')}),
+tord AS (SELECT line_id, f[1] AS id, {number(trimmed('f[2]'))} AS total FROM tof)"""

@@ -129,6 +129,23 @@ def test_matches_duckdb_statement(spark, name, sql, scale):
     assert_same(getattr(P, name)(spark, folder), duck(folder), sql)
 
 
+TYPED_SQL_CASES = [
+    (P.csv_customers, P.CUSTOMER_SCAN_SQL),
+    (P.csv_orders, P.ORDER_SCAN_SQL),
+    (sql_forms.sql_count_by_month, P.TYPED_CUSTOMERS_PER_CALENDAR_MONTH_SQL),
+    (sql_forms.sql_customers_by_name, P.TYPED_CUSTOMER_LISTING_SQL),
+    (sql_forms.sql_customer_orders, P.TYPED_JOINED_ORDERS_SQL),
+    (sql_forms.sql_avg_order_by_name, P.TYPED_MEAN_ORDER_PER_NAME_SQL),
+]
+
+
+@pytest.mark.parametrize("query, sql", TYPED_SQL_CASES)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_typed_scan_queries_match_duckdb_statement(spark, query, sql, scale):
+    folder = data_dir(scale)
+    assert_same(query(spark, folder), duck(folder), sql)
+
+
 def _python_scan(lines, width):
     """Brute-force typed scan with the standard csv module."""
     out = []
