@@ -37,6 +37,12 @@ def tokens_only(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return lines.select(*keep, F.explode(split_ws("line")).alias("token"))
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))
+
+
 def has_prefix(token: str | Column, prefix: str) -> Column:
     """True where the token's lower-case form starts with the lower-case prefix."""
     col = F.col(token) if isinstance(token, str) else token
@@ -48,6 +54,12 @@ def word_count(tokens: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return tokens.groupBy(*by, F.col("token").alias("word")).agg(F.count("*").alias("freq"))
 
 
+def daily_word_count(lines: DataFrame) -> DataFrame:
+    """``day, word, freq``: token counts per UTC landing day of the lines."""
+    tokens = tokens_only(lines, keep=("landed_at",))
+    return word_count(tokens.select(utc_day("landed_at").alias("day"), "token"), by=("day",))
+
+
 def prefix_word_count(tokens: DataFrame, prefix: str = "s") -> DataFrame:
     """``word, freq`` for tokens whose lower-case form starts with ``prefix``.
 

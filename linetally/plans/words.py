@@ -107,6 +107,21 @@ SELECT source_file, token AS word, count(*) AS freq FROM tok GROUP BY source_fil
 """
 
 
+def daily_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``day, word, freq``: token counts per UTC landing day, every line counted."""
+    return W.daily_word_count(corpus(spark, data_dir))
+
+
+DAILY_WORD_FREQUENCIES_SQL = f"""
+WITH tok AS (
+  SELECT landed_at, unnest(string_split_regex(s, '{WS}+')) AS token
+  FROM (SELECT landed_at, regexp_replace(line, '^{WS}+|{WS}+$', '', 'g') AS s FROM corpus_lines)
+  WHERE s <> ''
+)
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, token AS word, count(*) AS freq FROM tok GROUP BY 1, 2
+"""
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row ``n_words``: estimated number of distinct tokens (within 2 %)."""
     return W.approx_distinct_words(W.tokens_only(corpus(spark, data_dir)))

@@ -215,8 +215,7 @@ def start_daily_word_count(
         F.count("*").alias("freq")
     )
     # Windows are aligned to UTC days; name each by its UTC date.
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86400).cast("int"))
-    daily = counts.select(day.alias("day"), "word", "freq")
+    daily = counts.select(W.utc_day("w.start").alias("day"), "word", "freq")
     return _upsert_stream(daily, table, checkpoint, ["day", "word"], ["freq"], every)
 
 

@@ -122,3 +122,18 @@ def test_additive_merge_ignores_a_replayed_batch(spark, tmp_path):
     add_keyed(two, table, ["name"], ["total_sum", "n"], 1)
     got = {r.name: (r.total_sum, r.n) for r in read_keyed(spark, table).collect()}
     assert got == {"a": (11.0, 3), "b": (2.0, 1)}
+
+
+def test_daily_counts_drop_only_late_rows(spark):
+    work = tempfile.mkdtemp(prefix="stream-daily-")
+    df, chunks = _split(spark, "corpus_lines", 4, os.path.join(work, "chunks"))
+    source = os.path.join(work, "source")
+    _land(chunks, source)
+    batch = W.daily_word_count(df)
+    wide, narrow = os.path.join(work, "wide"), os.path.join(work, "narrow")
+    run_to_end(Q.start_daily_word_count(spark, source, wide, wide + "-cp", lateness="400 days", files_per_batch=1))
+    _same(read_keyed(spark, wide).select("day", "word", "freq"), batch)
+    run_to_end(Q.start_daily_word_count(spark, source, narrow, narrow + "-cp", lateness="1 hour", files_per_batch=1))
+    kept = read_keyed(spark, narrow).select("day", "word", F.col("freq").alias("kept"))
+    over = kept.join(batch, ["day", "word"], "left").where(F.col("freq").isNull() | (F.col("kept") > F.col("freq")))
+    assert over.count() == 0

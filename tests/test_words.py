@@ -63,6 +63,7 @@ def test_vocabulary_by_initial_totals(spark):
         ("prefix_vocabulary_size", P.PREFIX_VOCABULARY_SIZE_SQL),
         ("vocabulary_by_initial", P.VOCABULARY_BY_INITIAL_SQL),
         ("word_count_by_file", P.WORD_FREQUENCIES_BY_FILE_SQL),
+        ("daily_word_count", P.DAILY_WORD_FREQUENCIES_SQL),
         ("ranked_frequency_lines", P.RANKED_EXPORT_LINES_SQL),
     ],
 )
