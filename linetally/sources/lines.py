@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINE_COLUMNS = ("line_id", "source_file", "line_no", "line", "landed_at")
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows round-robin over the cluster's cores if the scan has fewer splits.
 
@@ -47,13 +44,13 @@ def read_text_lines(spark: SparkSession, path: str, encoding: str | None = None)
     """
     raw = spark.read.text(path)
     if encoding is None:
-        lines = raw.select(F.col("value").alias("line"))
+        lines = raw.select(F.col("value").alias("line"), "_metadata")
     else:
         # The text source keeps each line's bytes as read; decode them again.
-        lines = raw.select(F.decode(F.col("value").cast("binary"), encoding).alias("line"))
+        lines = raw.select(F.decode(F.col("value").cast("binary"), encoding).alias("line"), "_metadata")
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.input_file_name().alias("source_file"),
+        F.col("_metadata.file_path").alias("source_file"),
         F.lit(None).cast("bigint").alias("line_no"),
         "line",
         F.current_timestamp().alias("landed_at"),

@@ -109,3 +109,20 @@ def test_wordcount_job_exports_ranked_tuples_and_refuses_existing_folder(spark):
     assert [r.line for r in ranked.orderBy("rank").collect()] == lines
     with pytest.raises(Exception):
         wordcount.run(spark, source, out, report=False)
+
+
+def test_wordcount_job_reads_plain_text(spark, tmp_path):
+    source = tmp_path / "corpus.txt"
+    source.write_text("\n".join(FOUR_LINES) + "\n", encoding="utf-8")
+    ranked = wordcount.run(spark, str(source), str(tmp_path / "out"), fmt="text", prefix="S", report=False)
+    assert [r.line for r in ranked.orderBy("rank").collect()] == ["('sea', 2)", "('sun', 2)", "('Sun', 1)", "('sun,', 1)"]
+
+
+def test_text_lines_decode_latin1(spark, tmp_path):
+    from linetally.sources.lines import read_text_lines
+
+    source = tmp_path / "latin1.txt"
+    source.write_bytes("été déjà\nçà\n".encode("latin-1"))
+    lines = read_text_lines(spark, str(source), encoding="ISO-8859-1").orderBy("line_id").collect()
+    assert [r.line for r in lines] == ["été déjà", "çà"]
+    assert all(r.source_file.endswith("latin1.txt") for r in lines)
