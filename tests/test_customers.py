@@ -230,3 +230,31 @@ def test_merge_latest_is_idempotent_and_keeps_newer_versions(spark, tmp_path):
     )
     C.merge_latest(earlier, table)
     assert rows() == {"1": "NEW", "2": "TWO", "3": "THREE"}
+
+
+def _python_number(text):
+    try:
+        return float(text)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_validated_ingest_matches_plain_python(spark, scale):
+    folder = data_dir(scale)
+    customers, orders = [], []
+    for r in P.customer_lines(spark, folder).collect():
+        parts = r.line.strip().split(",")
+        if len(parts) == 3 and len(parts[1].strip().split("/")) == 3:
+            customers.append((r.line_id, *[p.strip() for p in parts]))
+    for r in P.order_lines(spark, folder).collect():
+        parts = r.line.strip().split(",")
+        # Python's float also reads "1_000" and non-ASCII digits; the grammar here does not.
+        if len(parts) == 2 and "_" not in parts[1] and parts[1].strip().isascii():
+            total = _python_number(parts[1].strip())
+            if total is not None:
+                orders.append((r.line_id, parts[0].strip(), total))
+    ok, why = rows_equal([tuple(r) for r in P.ingest_customers(spark, folder).collect()], customers)
+    assert ok, why
+    ok, why = rows_equal([tuple(r) for r in P.ingest_orders(spark, folder).collect()], orders)
+    assert ok, why

@@ -66,3 +66,33 @@ def test_export_quoting(spark):
     df = spark.createDataFrame([(w, 3) for w in words], "word string, freq bigint")
     got = [r.line for r in df.select(pair_line("word", "freq").alias("line")).collect()]
     assert got == [repr((w, 3)) for w in words]
+
+
+def _python_number(text):
+    try:
+        return float(text.strip())
+    except ValueError:
+        return None
+
+
+def test_tokens_and_numbers_agree_with_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = "ab,.'(-" + ALL_SPACE + "é​"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    number_alphabet = "0123456789.eE+- \tnaifty"
+    numbers = ["".join(rng.choice(number_alphabet) for _ in range(rng.randint(0, 6))) for _ in range(1500)]
+    numbers += ["inf", "-Infinity", "nan", "+NaN", "1e5", "-.5e-3", "5.", " 7 "]
+    df = spark.createDataFrame([(t, "") for t in texts] + [("", n) for n in numbers], "t string, n string")
+    got = df.select("t", "n", split_ws("t").alias("tokens"), parse_trimmed_number("n").alias("v")).collect()
+    for row in got[: len(texts)]:
+        assert row.tokens == row.t.split(), repr(row.t)
+    for row in got[len(texts):]:
+        want = _python_number(row.n)
+        if want is None:
+            assert row.v is None, repr(row.n)
+        elif math.isnan(want):
+            assert math.isnan(row.v), repr(row.n)
+        else:
+            assert row.v == want, repr(row.n)
