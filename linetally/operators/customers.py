@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linetally.functions.dates import calendar_month, month_token
 from linetally.functions.numbers import is_finite
 from linetally.operators.ordering import top_k, with_position
+from linetally.operators.skew import salted_join
 from linetally.sources.tables import merge_keyed
 
 NAME_ORDER = ("name", "id", "start_date")
@@ -56,9 +57,13 @@ def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """``name, total`` for every pair of customer and order rows with equal ids.
 
     Both sides keep their repeats, so a customer sent twice doubles its
-    orders. Rows with a NULL id never pair.
+    orders. Rows with a NULL id never pair. Every pair must appear, so the
+    orders cannot be reduced first; instead the ids that hold a large share
+    of the orders are split over several sub-keys (:mod:`skew`).
     """
-    return customers.select("id", "name").join(orders.select("id", "total"), "id").select("name", "total")
+    order_cols = [c for c in ("line_id", "id", "total") if c in orders.columns]
+    joined = salted_join(customers.select("id", "name"), orders.select(*order_cols), "id")
+    return joined.select("name", "total")
 
 
 def order_totals_by_id(orders: DataFrame) -> DataFrame:

@@ -258,3 +258,19 @@ def test_validated_ingest_matches_plain_python(spark, scale):
     assert ok, why
     ok, why = rows_equal([tuple(r) for r in P.ingest_orders(spark, folder).collect()], orders)
     assert ok, why
+
+
+def test_salted_join_splits_a_hot_key_and_keeps_every_pair(spark):
+    from collections import Counter
+
+    from linetally.operators.skew import hot_keys, salted_join
+
+    # A third of the orders belong to id 17, which two customer rows share.
+    orders = [(i, "17" if i % 3 == 0 else str(i % 50), float(i % 7)) for i in range(3000)]
+    customers = [("17", "HOT ONE"), ("17", "HOT TWO")] + [(str(i), f"N{i}") for i in range(1, 50)]
+    o = spark.createDataFrame(orders, "line_id long, id string, total double")
+    c = spark.createDataFrame(customers, "id string, name string")
+    assert [r.id for r in hot_keys(o, "id", 0.1).collect()] == ["17"]
+    got = Counter(tuple(r) for r in salted_join(c, o, "id", salts=8, hot_share=0.1).select("name", "total").collect())
+    want = Counter(tuple(r) for r in c.join(o, "id").select("name", "total").collect())
+    assert got == want
