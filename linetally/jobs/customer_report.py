@@ -92,7 +92,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--mode", default="validated", choices=sorted(RUNNERS))
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"])
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"linetally-customer-report-{args.mode}").getOrCreate()
+    # The job runs unattended, so it starts no web UI.
+    spark = (
+        SparkSession.builder.appName(f"linetally-customer-report-{args.mode}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     try:
         RUNNERS[args.mode](spark, args.customers, args.orders, args.format)
     finally:

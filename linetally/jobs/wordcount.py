@@ -66,7 +66,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"])
     parser.add_argument("--prefix", default=None)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("linetally-wordcount").getOrCreate()
+    # The job runs unattended, so it starts no web UI.
+    spark = (
+        SparkSession.builder.appName("linetally-wordcount")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     try:
         run(spark, args.input, args.output, args.format, args.prefix)
     finally:

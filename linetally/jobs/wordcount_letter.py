@@ -37,7 +37,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--prefix", default="s")
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"])
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("linetally-wordcount-letter").getOrCreate()
+    # The job runs unattended, so it starts no web UI.
+    spark = (
+        SparkSession.builder.appName("linetally-wordcount-letter")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     try:
         run(spark, args.input, args.output, args.prefix, args.format)
     finally:
