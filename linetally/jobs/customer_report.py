@@ -71,10 +71,12 @@ def run_sql(
     spark: SparkSession, customers_path: str, orders_path: str, fmt: str = "parquet", report: bool = True
 ) -> DataFrame:
     """The typed report as SQL over the views ``customer`` and ``orders``."""
-    sql_forms.register_scans(spark, read_lines(spark, customers_path, fmt), read_lines(spark, orders_path, fmt))
+    customer_lines = read_lines(spark, customers_path, fmt)
+    sql_forms.register_scans(spark, customer_lines, read_lines(spark, orders_path, fmt))
     if report:
         _show("Customers per calendar month", sql_forms.month_counts(spark).orderBy("month"))
-        _show("Customers by name", spark.sql(sql_forms.statement("customer_rows")).orderBy("name", "id", "start_date"))
+        rows = spark.sql(sql_forms.statement("customer_rows"))
+        _show("Customers by name", rows.orderBy("name", "id", "start_date"))
         _show("Orders with customer name", sql_forms.joined_orders(spark))
     result = sql_forms.mean_order_per_name(spark).orderBy("name")
     if report:

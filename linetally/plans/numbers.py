@@ -173,7 +173,8 @@ def histogram_fixed(spark: SparkSession, data_dir: str, width: int = 10) -> Data
 
 
 FIXED_WIDTH_HISTOGRAM_SQL = (
-    f"WITH {NUMBERS} SELECT CAST(floor(value / 10) AS BIGINT) * 10 AS lo, count(*) AS freq FROM vals GROUP BY 1"
+    f"WITH {NUMBERS} SELECT CAST(floor(value / 10) AS BIGINT) * 10 AS lo, count(*) AS freq "
+    "FROM vals GROUP BY 1"
 )
 
 

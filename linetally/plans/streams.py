@@ -33,7 +33,8 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_prefix_word_count(spark: SparkSession, data_dir: str, prefix: str = "s") -> DataFrame:
     """``word, freq`` of tokens starting with ``prefix``, maintained as lines arrive."""
     table, checkpoint = _locations(spark, "stream-prefix-word-count")
-    run_to_end(Q.start_word_count(spark, table_path(data_dir, "corpus_lines"), table, checkpoint, prefix=prefix))
+    source = table_path(data_dir, "corpus_lines")
+    run_to_end(Q.start_word_count(spark, source, table, checkpoint, prefix=prefix))
     return read_keyed(spark, table).select("word", "freq")
 
 
@@ -69,7 +70,8 @@ def streaming_avg_order_by_name(spark: SparkSession, data_dir: str) -> DataFrame
     """``name, avg_total`` maintained as order lines arrive; customers read whole."""
     table, checkpoint = _locations(spark, "stream-avg-order-by-name")
     customers = Q.valid_customer_names(spark, table_path(data_dir, "customer_lines"))
-    run_to_end(Q.start_avg_order_by_name(spark, table_path(data_dir, "order_lines"), customers, table, checkpoint))
+    source = table_path(data_dir, "order_lines")
+    run_to_end(Q.start_avg_order_by_name(spark, source, customers, table, checkpoint))
     return read_keyed(spark, table).select("name", (F.col("total_sum") / F.col("n")).alias("avg_total"))
 
 
