@@ -60,3 +60,23 @@ def top_k(df: DataFrame, order: Sequence[str | Column], k: int, name: str = "ran
     keys = _as_columns(order)
     head = df.orderBy(*keys).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("bigint"))
+
+
+def running_max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """``df`` plus ``name``: the largest ``value`` among rows earlier in ``order``.
+
+    NULL for the first row. Computed like :func:`with_position`: per range
+    partition the largest value, a running maximum over those few rows for
+    what lies before each partition, and a window inside each partition.
+    """
+    tagged = materialize(
+        df.repartitionByRange(order).sortWithinPartitions(order).withColumn("_part", F.spark_partition_id())
+    )
+    peaks = tagged.groupBy("_part").agg(F.max(value).alias("_peak"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = peaks.select("_part", F.max("_peak").over(before).alias("_carried"))
+    inside = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", F.max(value).over(inside))
+    joined = local.join(F.broadcast(carried), "_part")
+    best = F.greatest(F.col("_carried"), F.col("_local"))
+    return joined.select(*df.columns, best.alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.export import pair_line
 from linetally.functions.text import split_ws
-from linetally.operators.ordering import top_k, with_position
+from linetally.operators.ordering import running_max_before, top_k, with_position
 
 
 def tokenize(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -60,6 +60,45 @@ def daily_word_count(lines: DataFrame) -> DataFrame:
     return word_count(tokens.select(utc_day("landed_at").alias("day"), "token"), by=("day",))
 
 
+WATERMARK_DELAYS_HOURS = (1, 6, 24, 48, 168, 336)
+
+
+def lateness(lines: DataFrame) -> DataFrame:
+    """``line_id, landed_at, late_seconds`` for every line.
+
+    ``late_seconds`` is how far the line's landing time trails the latest
+    landing time among lines that arrived before it (smaller ``line_id``);
+    0 when nothing earlier landed later.
+    """
+    seen = running_max_before(lines.select("line_id", "landed_at"), "line_id", "landed_at", "_seen")
+    gap = F.unix_seconds("_seen") - F.unix_seconds("landed_at")
+    return seen.select("line_id", "landed_at", F.greatest(F.coalesce(gap, F.lit(0)), F.lit(0)).alias("late_seconds"))
+
+
+def watermark_lateness(lines: DataFrame, delays_hours=WATERMARK_DELAYS_HOURS) -> DataFrame:
+    """``delay_hours, n_lines, n_late, late_share`` for each candidate watermark delay.
+
+    ``n_late`` counts lines that trail an earlier arrival by more than the
+    delay: the lines an event-time stream with that watermark delay would
+    drop if it saw one line per batch. One aggregate over the lateness.
+    """
+    late = lateness(lines)
+    counts = late.agg(
+        F.count("*").alias("n_lines"),
+        *[F.count(F.when(F.col("late_seconds") > h * 3600, 1)).alias(f"d{h}") for h in delays_hours],
+    )
+    stacked = counts.select(
+        "n_lines",
+        F.explode(F.array(*[F.struct(F.lit(h).alias("h"), F.col(f"d{h}").alias("c")) for h in delays_hours])).alias("_d"),
+    )
+    return stacked.select(
+        F.col("_d.h").cast("int").alias("delay_hours"),
+        "n_lines",
+        F.col("_d.c").alias("n_late"),
+        (F.col("_d.c") / F.col("n_lines")).alias("late_share"),
+    )
+
+
 def prefix_word_count(tokens: DataFrame, prefix: str = "s") -> DataFrame:
     """``word, freq`` for tokens whose lower-case form starts with ``prefix``.
 

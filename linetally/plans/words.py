@@ -122,6 +122,26 @@ SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, token AS word, count(*)
 """
 
 
+def watermark_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``delay_hours, n_lines, n_late, late_share``: lines each watermark delay would drop."""
+    return W.watermark_lateness(read_line_table(spark, table_path(data_dir, "corpus_lines")))
+
+
+WATERMARK_LATENESS_SQL = """
+WITH l AS (
+  SELECT line_id, landed_at,
+         max(landed_at) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM corpus_lines
+),
+g AS (SELECT greatest(coalesce(epoch(seen) - epoch(landed_at), 0), 0) AS late FROM l),
+d AS (SELECT unnest([1, 6, 24, 48, 168, 336]) AS delay_hours)
+SELECT CAST(delay_hours AS INTEGER) AS delay_hours, (SELECT count(*) FROM g) AS n_lines,
+       (SELECT count(*) FROM g WHERE late > delay_hours * 3600) AS n_late,
+       (SELECT count(*) FROM g WHERE late > delay_hours * 3600) / (SELECT count(*) FROM g) AS late_share
+FROM d
+"""
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row ``n_words``: estimated number of distinct tokens (within 2 %)."""
     return W.approx_distinct_words(W.tokens_only(corpus(spark, data_dir)))

@@ -36,3 +36,16 @@ def test_top_k_plans_without_a_global_sort(spark):
     df = spark.range(1000).withColumn("g", F.col("id") % 10)
     plan = top_k(df, [F.desc("id")], 3)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_running_max_before_matches_a_loop(spark):
+    from linetally.operators.ordering import running_max_before
+
+    rng = random.Random(5)
+    rows = [(i, rng.randint(0, 1000)) for i in rng.sample(range(10_000), 2000)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(9)
+    got = {r.k: r.m for r in running_max_before(df, "k", "v", "m").collect()}
+    best = None
+    for k, v in sorted(rows):
+        assert got[k] == best
+        best = v if best is None else max(best, v)

@@ -64,6 +64,7 @@ def test_vocabulary_by_initial_totals(spark):
         ("vocabulary_by_initial", P.VOCABULARY_BY_INITIAL_SQL),
         ("word_count_by_file", P.WORD_FREQUENCIES_BY_FILE_SQL),
         ("daily_word_count", P.DAILY_WORD_FREQUENCIES_SQL),
+        ("watermark_lateness", P.WATERMARK_LATENESS_SQL),
         ("ranked_frequency_lines", P.RANKED_EXPORT_LINES_SQL),
     ],
 )
