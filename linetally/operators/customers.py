@@ -43,7 +43,11 @@ def customers_by_name(customers: DataFrame) -> DataFrame:
     Strings order by code point (upper case before lower case) and NULLs
     first; ``pos`` is the 1-based position in that order.
     """
-    listed = with_position(customers.select("id", "start_date", "name"), NAME_ORDER, "pos")
+    # Rows equal in every listed column (a line sent again) cannot be split by
+    # the range partitioner; the line id, when there is one, tells them apart.
+    tie = ["line_id"] if "line_id" in customers.columns else []
+    rows = customers.select("id", "start_date", "name", *tie)
+    listed = with_position(rows, [*NAME_ORDER, *tie], "pos")
     return listed.select("pos", "id", "start_date", "name")
 
 
