@@ -88,11 +88,9 @@ def profile(values: DataFrame, value: str = "value", group: Sequence[str] = ())
     )
     if group:
         return stats.join(mids, group, "left")
-    return stats.select(
-        "*",
-        mids.select("median_interpolated").scalar().alias("median_interpolated"),
-        mids.select("median_discrete").scalar().alias("median_discrete"),
-    )
+    # Both sides are one row; joining them on a constant picks the medians once.
+    one = F.lit(0).alias("_one")
+    return stats.select("*", one).join(mids.select("*", one), "_one", "left").drop("_one")
 
 
 def describe(values: DataFrame, value: str = "value") -> DataFrame:
