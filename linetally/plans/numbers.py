@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators import histogram as H
 from linetally.operators import stats as S
+from linetally.operators.ranks import medians
 from linetally.plans.sqltext import NUMBERS, VALID_ORDERS, finite, number, trimmed
 from linetally.sources import ingest
 from linetally.sources.lines import read_line_table, table_path
@@ -135,7 +136,11 @@ VALUE_RANGE_SQL = f"WITH {NUMBERS} SELECT max(value) - min(value) AS value_range
 
 def _median_row(values: DataFrame) -> DataFrame:
     """One row ``median_interpolated, median_discrete`` (NULL for no values)."""
-    return S.profile(values).select("median_interpolated", "median_discrete")
+    pair = medians(values, "value")
+    return pair.select(
+        ((F.col("median_low") + F.col("median_high")) / 2).alias("median_interpolated"),
+        F.col("median_low").alias("median_discrete"),
+    )
 
 
 def median_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
