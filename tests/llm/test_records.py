@@ -41,7 +41,7 @@ def test_urls_follow_rules_then_models(spark):
     good = [f"https://www.site{i}.org/articles/news-{i}" for i in range(150)]
     bad = [f"http://x{i}.net/casino/win?{i}" for i in range(150)]
     odd = [None, "", "no scheme", "HTTP://A.Example.NET/en/1", "http://net", "http://fornet/x", "http://example.net/EN/", "://#"]
-    free = ["http://one.com/articles/news-7", "http://two.com/casino/win"]
+    free = ["http://one.com/articles/news-7", "http://x77.com/casino/win"]
     urls = good + bad + odd + free + free
     rows = judge_urls(spark.createDataFrame([(i, url, "x") for i, url in enumerate(urls)], "page_id int, url string, host string"), rules).collect()
     assert len(rows) == len(urls)
