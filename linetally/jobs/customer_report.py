@@ -1,20 +1,21 @@
 """Customer and order report job, in three readings of the same two files.
 
-    python -m linetally.jobs.customer_report CUSTOMERS ORDERS [--mode validated|typed|sql] [--format parquet|text]
+    python -m linetally.jobs.customer_report CUSTOMERS ORDERS OUTPUT [--mode validated|typed|sql]
+        [--format parquet|text] [--encoding ISO-8859-1]
 
 ``validated``: parse both line files, dropping invalid lines; customers per
-month token; customers by name; joined orders; average order per name rounded
-to the even cent.
+month token; average order per name rounded to the even cent.
 
 ``typed``: permissive comma-separated scans with fixed schemas; customers per
-calendar month (NULL group for unreadable dates); customers by name; joined
-orders; average order per name (NULL names form one group).
+calendar month (NULL group for unreadable dates); average order per name (NULL
+names form one group).
 
 ``sql``: the typed report answered as SQL statements over the two scans
 registered as the views ``customer`` and ``orders``.
 
-Each run prints the first rows of the four reports and returns the average
-per name, ordered by name.
+Each run writes four Parquet tables into the new folder OUTPUT, all of them
+whole: ``month_counts``, ``customers_by_name``, ``joined_orders`` and
+``average_per_name``. The command prints the first rows of each.
 """
 
 from __future__ import annotations
@@ -24,84 +25,68 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linetally.jobs.reports import job_session, preview, write_reports
 from linetally.operators import customers as C
 from linetally.plans import sql_forms
 from linetally.sources import csv_scan, ingest
 from linetally.sources.lines import read_lines
 
+Reports = dict[str, DataFrame]
 
-def _show(title: str, df: DataFrame) -> None:
-    print(title)
-    df.show(20, False)
-
-
-def run_validated(
-    spark: SparkSession, customers_path: str, orders_path: str, fmt: str = "parquet", report: bool = True
-) -> DataFrame:
-    """``name, avg_total`` (to the even cent) from validated ingest."""
-    customers = ingest.ingest_customers(read_lines(spark, customers_path, fmt))
-    orders = ingest.ingest_orders(read_lines(spark, orders_path, fmt))
-    if report:
-        _show("Customers per month token", C.count_by_month_token(customers).orderBy("month"))
-        _show("Customers by name", C.customers_first_page(customers))
-        _show("Orders with customer name", C.customer_orders(customers, orders))
-    result = C.avg_order_by_name_rounded(customers, orders).orderBy("name")
-    if report:
-        _show("Average order per name", result)
-    return result
-
-
-def run_typed(
-    spark: SparkSession, customers_path: str, orders_path: str, fmt: str = "parquet", report: bool = True
-) -> DataFrame:
-    """``name, avg_total`` (unrounded, NULL names one group) from the typed scans."""
-    customers = csv_scan.scan_customers(read_lines(spark, customers_path, fmt))
-    orders = csv_scan.scan_orders(read_lines(spark, orders_path, fmt))
-    if report:
-        _show("Customers per calendar month", C.count_by_month(customers).orderBy("month"))
-        _show("Customers by name", C.customers_first_page(customers))
-        _show("Orders with customer name", C.customer_orders(customers, orders))
-    result = C.avg_order_by_name(customers, orders).orderBy("name")
-    if report:
-        _show("Average order per name", result)
-    return result
-
-
-def run_sql(
-    spark: SparkSession, customers_path: str, orders_path: str, fmt: str = "parquet", report: bool = True
-) -> DataFrame:
-    """The typed report as SQL over the views ``customer`` and ``orders``."""
-    customer_lines = read_lines(spark, customers_path, fmt)
-    sql_forms.register_scans(spark, customer_lines, read_lines(spark, orders_path, fmt))
-    if report:
-        _show("Customers per calendar month", sql_forms.month_counts(spark).orderBy("month"))
-        rows = spark.sql(sql_forms.statement("customer_rows"))
-        _show("Customers by name", rows.orderBy("name", "id", "start_date"))
-        _show("Orders with customer name", sql_forms.joined_orders(spark))
-    result = sql_forms.mean_order_per_name(spark).orderBy("name")
-    if report:
-        _show("Average order per name", result)
-    return result
-
-
-RUNNERS = {"validated": run_validated, "typed": run_typed, "sql": run_sql}
+
+def validated_reports(spark: SparkSession, customer_lines: DataFrame, order_lines: DataFrame) -> Reports:
+    customers, orders = ingest.ingest_customers(customer_lines), ingest.ingest_orders(order_lines)
+    return {
+        "month_counts": C.count_by_month_token(customers).orderBy("month"),
+        "customers_by_name": C.customers_by_name(customers),
+        "joined_orders": C.customer_orders(customers, orders),
+        "average_per_name": C.avg_order_by_name_rounded(customers, orders),
+    }
+
+
+def typed_reports(spark: SparkSession, customer_lines: DataFrame, order_lines: DataFrame) -> Reports:
+    customers, orders = csv_scan.scan_customers(customer_lines), csv_scan.scan_orders(order_lines)
+    return {
+        "month_counts": C.count_by_month(customers).orderBy("month"),
+        "customers_by_name": C.customers_by_name(customers),
+        "joined_orders": C.customer_orders(customers, orders),
+        "average_per_name": C.avg_order_by_name(customers, orders),
+    }
+
+
+def sql_reports(spark: SparkSession, customer_lines: DataFrame, order_lines: DataFrame) -> Reports:
+    sql_forms.register_scans(spark, customer_lines, order_lines)
+    return {
+        "month_counts": sql_forms.month_counts(spark).orderBy("month"),
+        "customers_by_name": sql_forms.name_listing(spark),
+        "joined_orders": sql_forms.joined_orders(spark),
+        "average_per_name": sql_forms.mean_order_per_name(spark),
+    }
+
+
+MODES = {"validated": validated_reports, "typed": typed_reports, "sql": sql_reports}
+
+
+def run(
+    spark: SparkSession, customers_path: str, orders_path: str, output_dir: str, mode: str = "validated", fmt: str = "parquet", encoding: str | None = None
+) -> Reports:
+    """Writes all reports under ``output_dir`` and returns the written tables by name."""
+    lines = [read_lines(spark, path, fmt, encoding) for path in (customers_path, orders_path)]
+    return write_reports(MODES[mode](spark, *lines), output_dir)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("customers")
     parser.add_argument("orders")
-    parser.add_argument("--mode", default="validated", choices=sorted(RUNNERS))
+    parser.add_argument("output")
+    parser.add_argument("--mode", default="validated", choices=sorted(MODES))
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"])
+    parser.add_argument("--encoding")
     args = parser.parse_args(argv)
-    # The job runs unattended, so it starts no web UI.
-    spark = (
-        SparkSession.builder.appName(f"linetally-customer-report-{args.mode}")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    spark = job_session(f"customer-report-{args.mode}")
     try:
-        RUNNERS[args.mode](spark, args.customers, args.orders, args.format)
+        preview(run(spark, args.customers, args.orders, args.output, args.mode, args.format, args.encoding))
     finally:
         spark.stop()
     return 0

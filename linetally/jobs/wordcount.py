@@ -1,6 +1,7 @@
 """Word count job: count every token of a corpus and export the ranked table.
 
     python -m linetally.jobs.wordcount INPUT OUTPUT [--format parquet|text] [--prefix s]
+        [--encoding ISO-8859-1] [--partitions N]
 
 INPUT is a line table (Parquet, the default) or plain text files; OUTPUT is a
 new folder that receives the whole ranked table as text part files, one
@@ -17,8 +18,10 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.functions.export import pair_line
+from linetally.jobs.reports import PREVIEW_ROWS, job_session, preview
 from linetally.operators import words as W
-from linetally.sources.lines import read_corpus
+from linetally.session import materialize
+from linetally.sources.lines import read_lines
 
 
 def ranked_lines(lines: DataFrame, prefix: str | None = None) -> DataFrame:
@@ -44,36 +47,32 @@ def run(
     output_dir: str,
     fmt: str = "parquet",
     prefix: str | None = None,
-    report: bool = True,
+    encoding: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Count, report and export; returns ``rank, line`` for every exported line."""
-    ranked = ranked_lines(read_corpus(spark, input_path, fmt), prefix)
-    if report:
-        if prefix is None:
-            print("Top 20 tokens")
-        else:
-            size = ranked.count()
-            print(f"Distinct tokens starting with {prefix!r} (any case): {size}")
-        ranked.where(ranked["rank"] <= 20).orderBy("rank").select("rank", "word", "freq").show(20, False)
+    """Count, preview and export; returns ``rank, line`` for every exported line."""
+    lines = read_lines(spark, input_path, fmt, encoding, partitions)
+    # The preview, the export and the caller share one count of the corpus.
+    ranked = materialize(ranked_lines(lines, prefix))
+    if prefix is not None:
+        print(f"Distinct tokens starting with {prefix!r} (any case): {ranked.count()}")
+    preview({"most_frequent_tokens": ranked.where(ranked["rank"] <= PREVIEW_ROWS).orderBy("rank").select("rank", "word", "freq")})
     export(ranked, output_dir)
     return ranked.select("rank", "line")
 
 
-def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+def main(argv: list[str] | None = None, prefix: str | None = None) -> int:
+    parser = argparse.ArgumentParser(description="Count every token of a corpus and export the ranked table.")
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"])
-    parser.add_argument("--prefix", default=None)
+    parser.add_argument("--prefix", default=prefix)
+    parser.add_argument("--encoding", help="charset of text files, such as ISO-8859-1")
+    parser.add_argument("--partitions", type=int, help="tasks to deal the lines to, for a few large files")
     args = parser.parse_args(argv)
-    # The job runs unattended, so it starts no web UI.
-    spark = (
-        SparkSession.builder.appName("linetally-wordcount")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    spark = job_session("wordcount")
     try:
-        run(spark, args.input, args.output, args.format, args.prefix)
+        run(spark, args.input, args.output, args.format, args.prefix, args.encoding, args.partitions)
     finally:
         spark.stop()
     return 0

@@ -10,7 +10,6 @@ grouping keeps case: ``Sun`` and ``sun`` are two rows.
 
 from __future__ import annotations
 
-import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,37 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.jobs import wordcount
 
 
-def run(
-    spark: SparkSession,
-    input_path: str,
-    output_dir: str,
-    prefix: str = "s",
-    fmt: str = "parquet",
-    report: bool = True,
-) -> DataFrame:
+def run(spark: SparkSession, input_path: str, output_dir: str, prefix: str = "s", fmt: str = "parquet", encoding: str | None = None) -> DataFrame:
     """Returns ``rank, line`` for every qualifying token, as exported."""
-    return wordcount.run(spark, input_path, output_dir, fmt, prefix, report)
-
-
-def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("input")
-    parser.add_argument("output")
-    parser.add_argument("--prefix", default="s")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "text"])
-    args = parser.parse_args(argv)
-    # The job runs unattended, so it starts no web UI.
-    spark = (
-        SparkSession.builder.appName("linetally-wordcount-letter")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
-    try:
-        run(spark, args.input, args.output, args.prefix, args.format)
-    finally:
-        spark.stop()
-    return 0
+    return wordcount.run(spark, input_path, output_dir, fmt, prefix, encoding)
 
 
 if __name__ == "__main__":
-    sys.exit(main())
+    sys.exit(wordcount.main(prefix="s"))

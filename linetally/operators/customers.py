@@ -12,14 +12,14 @@ when the runtime size is below its threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import calendar_month, month_token
 from linetally.functions.numbers import is_finite
 from linetally.operators.ordering import top_k, with_position
 from linetally.operators.skew import salted_join
-from linetally.sources.tables import merge_keyed
+from linetally.sources.tables import last_batch, read_latest, write_batch
 
 NAME_ORDER = ("name", "id", "start_date")
 
@@ -70,19 +70,24 @@ def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.select("name", "total")
 
 
+def _exact(total: Column) -> Column:
+    """The total as a decimal of six places; NULL for NaN, infinities and 10^14 or more."""
+    return F.when(is_finite(total), total.try_cast("decimal(20, 6)"))
+
+
 def order_totals_by_id(orders: DataFrame) -> DataFrame:
-    """``id, n_orders, total_sum, cents, n_nonfinite`` per order id.
+    """``id, n_orders, total_sum, exact_sum, n_inexact`` per order id.
 
     ``total_sum`` adds the non-NULL totals (IEEE rules for NaN and infinities),
-    ``n_orders`` counts them, ``cents`` is the exact sum of finite totals in
-    whole cents.
+    ``n_orders`` counts them. ``exact_sum`` adds them as decimals; ``n_inexact``
+    counts those that have no such value.
     """
     total = F.col("total")
     return orders.groupBy("id").agg(
         F.count(total).alias("n_orders"),
         F.sum(total).alias("total_sum"),
-        F.sum(F.when(is_finite(total), F.round(total * 100).cast("bigint"))).alias("cents"),
-        F.count(F.when(~is_finite(total), 1)).alias("n_nonfinite"),
+        F.sum(_exact(total)).alias("exact_sum"),
+        F.count(F.when(_exact(total).isNull(), total)).alias("n_inexact"),
     )
 
 
@@ -92,8 +97,8 @@ def _totals_by_name(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.groupBy("name").agg(
         F.sum("n_orders").alias("n"),
         F.sum("total_sum").alias("total_sum"),
-        F.sum("cents").alias("cents"),
-        F.sum("n_nonfinite").alias("n_nonfinite"),
+        F.sum("exact_sum").alias("exact_sum"),
+        F.sum("n_inexact").alias("n_inexact"),
     )
 
 
@@ -109,28 +114,28 @@ def avg_order_by_name(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return by_name.select("name", (F.col("total_sum") / F.col("n")).alias("avg_total"))
 
 
-def _round_half_even_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` rounded to an integer, halves to even, for longs, den > 0."""
-    q = F.floor(num / den).cast("bigint")
-    # Correct the floating quotient so that 0 <= rest < den exactly.
-    q = F.when(num - q * den < 0, q - 1).when(num - q * den >= den, q + 1).otherwise(q)
-    twice_rest = (num - q * den) * 2
-    up = F.when(twice_rest > den, 1).when((twice_rest == den) & (F.pmod(q, F.lit(2)) == 1), 1).otherwise(0)
-    return q + up
+def _mean_to_the_cent(total: Column, count: Column) -> Column:
+    """``total / count`` rounded to two places, halves to even, without rounding before."""
+    cents = (total * 100).cast("decimal(30, 6)")
+    whole = F.floor(cents / count).cast("decimal(24, 0)")
+    rest = cents - whole * count
+    # Decimal division rounds, so its floor can be one too high or too low.
+    whole = whole + F.when(rest < 0, -1).when(rest >= count, 1).otherwise(0)
+    twice = (cents - whole * count) * 2
+    up = (twice > count) | ((twice == count) & (whole % 2 != 0))
+    return ((whole + F.when(up, 1).otherwise(0)) / 100).cast("double")
 
 
 def avg_order_by_name_rounded(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """``name, avg_total`` rounded to the cent, halves to the even cent.
 
-    The mean is taken exactly on whole cents; a name with a NaN or infinite
-    total gets the IEEE mean instead.
+    The mean is exact for totals of up to six decimal places under 10^14. A name
+    with another total, such as NaN or an infinity, gets the mean of doubles.
     """
     by_name = _totals_by_name(customers, orders).where(F.col("n") > 0)
-    exact = _round_half_even_ratio(F.col("cents"), F.col("n")) / 100.0
+    exact = _mean_to_the_cent(F.col("exact_sum"), F.col("n").cast("decimal(14, 0)"))
     ieee = F.col("total_sum") / F.col("n")
-    return by_name.select(
-        "name", F.when(F.col("n_nonfinite") > 0, ieee).otherwise(exact).alias("avg_total")
-    )
+    return by_name.select("name", F.when(F.col("n_inexact") > 0, ieee).otherwise(exact).alias("avg_total"))
 
 
 def customer_ids(customers: DataFrame) -> DataFrame:
@@ -183,13 +188,20 @@ def latest_by_id(customers: DataFrame) -> DataFrame:
 
 
 def merge_latest(customers: DataFrame, table: str) -> None:
-    """Merge the latest version of each id into the keyed customer table at ``table``.
+    """Add the latest version of each id to the customer table at ``table``.
 
-    New ids are inserted, an existing id is replaced only by a version that
-    landed later (ties by greater ``line_id``), so merging the same input
-    again leaves the table unchanged.
+    Read back by greatest ``landed_at``, then ``line_id``, a version replaces only
+    older ones, so merging the same input again leaves the table unchanged.
     """
-    merge_keyed(latest_by_id(customers), table, ["id"], ["landed_at", "line_id"])
+    write_batch(latest_by_id(customers), table, last_batch(customers.sparkSession, table) + 1)
+
+
+CUSTOMER_VERSIONS = "id string, start_date string, name string, line_id bigint, landed_at timestamp"
+
+
+def current_customers(spark: SparkSession, table: str) -> DataFrame:
+    """The latest landed version of every id in the customer table at ``table``."""
+    return read_latest(spark, table, CUSTOMER_VERSIONS, ["id"], ["landed_at", "line_id"])
 
 
 def deduplicate_lines(lines: DataFrame) -> DataFrame:

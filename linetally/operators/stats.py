@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.ranks import median_pair, rank_index
+from linetally.operators.ranks import RankIndex, median_pair, rank_index
 
 
 def moment_columns(value: str) -> list[Column]:
@@ -59,18 +59,14 @@ def profile(values: DataFrame, value: str = "value", group: Sequence[str] = ())
         F.max(v).alias("maximum"),
     ]
     if group:
-        basic = index.counts.groupBy(*group).agg(*sums).withColumn("mean", F.col("total") / F.col("n"))
-        spread = index.counts.join(basic.select(*group, "mean"), group)
-        squares = spread.groupBy(*group).agg(F.sum(c * F.pow(v - F.col("mean"), 2)).alias("_ss"))
-        stats = basic.join(squares, group)
-    else:
-        basic = index.counts.agg(*sums)
-        mean = basic.select(F.col("total") / F.col("n")).scalar()
-        squares = index.counts.agg(F.sum(c * F.pow(v - mean, 2))).scalar()
-        stats = basic.select("*", mean.alias("mean"), squares.alias("_ss"))
+        # Spark's variance combines inside each task, so a large group moves as one row per task.
+        return moments(values, value, group).join(_median_columns(index, group), group, "left")
+    basic = index.counts.agg(*sums)
+    mean = basic.select(F.col("total") / F.col("n")).scalar()
+    squares = index.counts.agg(F.sum(c * F.pow(v - mean, 2))).scalar()
+    stats = basic.select("*", mean.alias("mean"), squares.alias("_ss"))
     n, ss = F.col("n"), F.col("_ss")
     stats = stats.select(
-        *group,
         "n",
         "total",
         "mean",
@@ -81,16 +77,17 @@ def profile(values: DataFrame, value: str = "value", group: Sequence[str] = ())
         "maximum",
         (F.col("maximum") - F.col("minimum")).alias("value_range"),
     )
-    mids = median_pair(index).select(
+    # Both sides are one row; joining them on a constant picks the medians once.
+    one = F.lit(0).alias("_one")
+    return stats.select("*", one).join(_median_columns(index, []).select("*", one), "_one", "left").drop("_one")
+
+
+def _median_columns(index: RankIndex, group: Sequence[str]) -> DataFrame:
+    return median_pair(index).select(
         *group,
         ((F.col("median_low") + F.col("median_high")) / 2).alias("median_interpolated"),
         F.col("median_low").alias("median_discrete"),
     )
-    if group:
-        return stats.join(mids, group, "left")
-    # Both sides are one row; joining them on a constant picks the medians once.
-    one = F.lit(0).alias("_one")
-    return stats.select("*", one).join(mids.select("*", one), "_one", "left").drop("_one")
 
 
 def describe(values: DataFrame, value: str = "value") -> DataFrame:

@@ -95,7 +95,7 @@ def watermark_lateness(lines: DataFrame, delays_hours=WATERMARK_DELAYS_HOURS) ->
         F.col("_d.h").cast("int").alias("delay_hours"),
         "n_lines",
         F.col("_d.c").alias("n_late"),
-        (F.col("_d.c") / F.col("n_lines")).alias("late_share"),
+        F.try_divide("_d.c", "n_lines").alias("late_share"),
     )
 
 
@@ -171,16 +171,14 @@ def approx_top_words(tokens: DataFrame, k: int = 20, error: float = 0.001) -> Da
         import pyarrow.compute as pc
 
         def reduce(table: pa.Table) -> pa.Table:
-            """Misra-Gries reduction: subtract the (capacity+1)-th largest count."""
+            """Misra-Gries reduction: subtract the (capacity+1)-th largest count; words at zero may stay."""
             if table.num_rows <= capacity:
                 return table
             counts = table.column("count")
-            cut = pc.select_k_unstable(counts, capacity + 1, [("", "descending")])
-            threshold = counts.take(cut)
-            floor_count = pc.min(threshold).as_py()
-            reduced = pc.subtract(counts, floor_count)
-            keep = pc.greater(reduced, 0)
-            return pa.table({"word": table.column("word").filter(keep), "count": reduced.filter(keep)})
+            first = pc.select_k_unstable(table, capacity + 1, [("count", "descending"), ("word", "ascending")])
+            floor_count = counts[first[capacity].as_py()]
+            kept = table.take(first[:capacity])
+            return pa.table({"word": kept.column("word"), "count": pc.subtract(kept.column("count"), floor_count)})
 
         acc = None
         for batch in batches:
@@ -201,6 +199,6 @@ def approx_top_words(tokens: DataFrame, k: int = 20, error: float = 0.001) -> Da
     everything = Window.partitionBy()
     cut = F.when(F.count("*").over(everything) > capacity, F.min("count").over(everything))
     estimated = head.select("word", (F.col("count") - F.coalesce(cut, F.lit(0))).alias("freq"))
-    return top_k(estimated.where(F.col("freq") > 0), [F.desc("freq"), F.asc("word")], k, "rank").select(
+    return top_k(estimated, [F.desc("freq"), F.asc("word")], k, "rank").select(
         "rank", "word", "freq"
     )

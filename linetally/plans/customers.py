@@ -24,7 +24,6 @@ from linetally.plans.sqltext import (
 from linetally.session import new_location
 from linetally.sources import csv_scan, ingest
 from linetally.sources.lines import read_line_table, table_path
-from linetally.sources.tables import read_keyed
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +259,7 @@ def latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = customer_lines(spark, data_dir)
     table = new_location(spark, "customers-by-id")
     C.merge_latest(ingest.valid_customer_rows(lines, keep=("landed_at",)), table)
-    return read_keyed(spark, table).select("id", "start_date", "name", "line_id", "landed_at")
+    return C.current_customers(spark, table)
 
 
 LATEST_CUSTOMER_VERSIONS_SQL = f"""

@@ -1,9 +1,8 @@
 """The stand-alone jobs run against a folder of line tables.
 
-Each function takes the session and the data folder, runs the job of
-:mod:`linetally.jobs` on the tables there without printing, and returns the
-job's result table. Jobs that export write into a new folder under the
-session's shared checkpoint folder.
+Each function takes the session and the data folder, runs a whole job of
+:mod:`linetally.jobs` on the tables there and returns its result table. The
+job writes all its reports into a new folder under the session's shared folder.
 """
 
 from __future__ import annotations
@@ -17,40 +16,40 @@ from linetally.sources.lines import table_path
 
 def wordcount_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rank, line``: the whole ranked word count, also exported as text."""
-    out = new_location(spark, "wordcount")
-    return wordcount.run(spark, table_path(data_dir, "corpus_lines"), out, report=False)
+    return wordcount.run(spark, table_path(data_dir, "corpus_lines"), new_location(spark, "wordcount"))
 
 
 def wordcount_letter_job(spark: SparkSession, data_dir: str, prefix: str = "s") -> DataFrame:
     """``rank, line``: ranked counts of tokens starting with ``prefix``, also exported."""
-    out = new_location(spark, "wordcount-letter")
-    return wordcount_letter.run(spark, table_path(data_dir, "corpus_lines"), out, prefix, report=False)
+    return wordcount_letter.run(spark, table_path(data_dir, "corpus_lines"), new_location(spark, "wordcount-letter"), prefix)
 
 
-def _paths(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "customer_lines"), table_path(data_dir, "order_lines")
+def _customer_report(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    paths = table_path(data_dir, "customer_lines"), table_path(data_dir, "order_lines")
+    reports = customer_report.run(spark, *paths, new_location(spark, "customer-report"), mode)
+    return reports["average_per_name"].orderBy("name")
 
 
 def customer_orders_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, avg_total`` to the even cent, from validated ingest."""
-    return customer_report.run_validated(spark, *_paths(data_dir), report=False)
+    return _customer_report(spark, data_dir, "validated")
 
 
 def customer_orders_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, avg_total`` from the typed comma-separated scans."""
-    return customer_report.run_typed(spark, *_paths(data_dir), report=False)
+    return _customer_report(spark, data_dir, "typed")
 
 
 def customer_orders_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, avg_total`` from SQL over the typed scans registered as views."""
-    return customer_report.run_sql(spark, *_paths(data_dir), report=False)
+    return _customer_report(spark, data_dir, "sql")
 
 
 def number_profile_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row strict profile; evaluating it fails if any line is not a number."""
-    return number_profile.run_strict(spark, table_path(data_dir, "number_lines"), report=False)
+    """One-row strict profile; fails if any line is not a number."""
+    return number_profile.run(spark, table_path(data_dir, "number_lines"), new_location(spark, "number-profile"), "strict")["profile"]
 
 
 def number_profile_lenient_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row lenient profile: count, mean, lower median, sample deviation, extremes."""
-    return number_profile.run_lenient(spark, table_path(data_dir, "number_lines"), report=False)
+    return number_profile.run(spark, table_path(data_dir, "number_lines"), new_location(spark, "number-profile"), "lenient")["profile"]

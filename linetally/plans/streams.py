@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.operators import customers as C
 from linetally.plans.sqltext import NUMBERS
 from linetally.session import new_location
 from linetally.sources.lines import table_path
 from linetally.streaming import queries as Q
 from linetally.streaming.source import run_to_end
-from linetally.sources.tables import read_keyed
+from linetally.sources.tables import read_last, read_latest, read_sums
 
 
 def _locations(spark: SparkSession, kind: str) -> tuple[str, str]:
@@ -27,7 +28,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, freq`` maintained as corpus lines arrive."""
     table, checkpoint = _locations(spark, "stream-word-count")
     run_to_end(Q.start_word_count(spark, table_path(data_dir, "corpus_lines"), table, checkpoint))
-    return read_keyed(spark, table).select("word", "freq")
+    return read_latest(spark, table, Q.WORD_COUNTS, ["word"])
 
 
 def streaming_prefix_word_count(spark: SparkSession, data_dir: str, prefix: str = "s") -> DataFrame:
@@ -35,14 +36,14 @@ def streaming_prefix_word_count(spark: SparkSession, data_dir: str, prefix: str
     table, checkpoint = _locations(spark, "stream-prefix-word-count")
     source = table_path(data_dir, "corpus_lines")
     run_to_end(Q.start_word_count(spark, source, table, checkpoint, prefix=prefix))
-    return read_keyed(spark, table).select("word", "freq")
+    return read_latest(spark, table, Q.WORD_COUNTS, ["word"])
 
 
 def streaming_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rank, word, freq``: the top 20 tokens, refreshed after every batch."""
     table, checkpoint = _locations(spark, "stream-top-words")
     run_to_end(Q.start_top_words(spark, table_path(data_dir, "corpus_lines"), table, checkpoint))
-    return spark.read.parquet(table).select("rank", "word", "freq")
+    return read_last(spark, table, Q.TOP_WORDS)
 
 
 def streaming_customer_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def streaming_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, start_date, name, line_id, landed_at``: latest valid version per id."""
     table, checkpoint = _locations(spark, "stream-customer-upsert")
     run_to_end(Q.start_customer_upsert(spark, table_path(data_dir, "customer_lines"), table, checkpoint))
-    return read_keyed(spark, table).select("id", "start_date", "name", "line_id", "landed_at")
+    return C.current_customers(spark, table)
 
 
 def streaming_avg_order_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,21 +73,21 @@ def streaming_avg_order_by_name(spark: SparkSession, data_dir: str) -> DataFrame
     customers = Q.valid_customer_names(spark, table_path(data_dir, "customer_lines"))
     source = table_path(data_dir, "order_lines")
     run_to_end(Q.start_avg_order_by_name(spark, source, customers, table, checkpoint))
-    return read_keyed(spark, table).select("name", (F.col("total_sum") / F.col("n")).alias("avg_total"))
+    return read_sums(spark, table, Q.NAME_TOTALS, ["name"]).select("name", (F.col("total_sum") / F.col("n")).alias("avg_total"))
 
 
 def streaming_count_by_month_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """``month, n`` maintained as customer lines arrive."""
     table, checkpoint = _locations(spark, "stream-count-by-month-token")
     run_to_end(Q.start_count_by_month_token(spark, table_path(data_dir, "customer_lines"), table, checkpoint))
-    return read_keyed(spark, table).select("month", "n")
+    return read_latest(spark, table, Q.MONTH_COUNTS, ["month"])
 
 
 def streaming_number_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row ``n, total, mean, minimum, maximum`` maintained as number lines arrive."""
     table, checkpoint = _locations(spark, "stream-number-profile")
     run_to_end(Q.start_number_profile(spark, table_path(data_dir, "number_lines"), table, checkpoint))
-    row = spark.read.parquet(table)
+    row = read_last(spark, table, Q.RUNNING_PROFILE)
     return row.select(
         "n",
         "total",
@@ -100,14 +101,14 @@ def streaming_histogram_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """``lo, freq`` of the width-10 histogram maintained as number lines arrive."""
     table, checkpoint = _locations(spark, "stream-histogram-fixed")
     run_to_end(Q.start_histogram_fixed(spark, table_path(data_dir, "number_lines"), table, checkpoint))
-    return read_keyed(spark, table).select("lo", "freq")
+    return read_latest(spark, table, Q.BUCKET_COUNTS, ["lo"])
 
 
 def streaming_daily_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``day, word, freq`` per landing day, late lines beyond the watermark dropped."""
     table, checkpoint = _locations(spark, "stream-daily-word-count")
     run_to_end(Q.start_daily_word_count(spark, table_path(data_dir, "corpus_lines"), table, checkpoint))
-    return read_keyed(spark, table).select("day", "word", "freq")
+    return read_latest(spark, table, Q.DAILY_COUNTS, ["day", "word"])
 
 
 RUNNING_PROFILE_SQL = f"""

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from linetally.functions.numbers import parse_trimmed_number
 
+#: Fields beyond this are cut off before parsing; the parser fails on more than its limit.
+MOST_FIELDS = 200_000
+OPTIONS = {"mode": "PERMISSIVE", "maxColumns": str(MOST_FIELDS)}
 _CUSTOMER_FIELDS = "id STRING, start_date STRING, name STRING"
 _ORDER_FIELDS = "id STRING, total STRING"
 
 
 def _records(lines: DataFrame, fields: str) -> DataFrame:
     return lines.where(F.col("line") != "").select(
-        "line_id", F.from_csv("line", fields, {"mode": "PERMISSIVE"}).alias("_rec")
+        "line_id", F.from_csv(F.substring_index("line", ",", MOST_FIELDS), fields, OPTIONS).alias("_rec")
     )
 
 

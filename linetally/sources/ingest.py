@@ -117,15 +117,15 @@ def numbers_lenient(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def numbers_strict(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``line_id, value`` for every non-blank line; the job fails on any other line.
 
-    The failure is raised by the executor that meets the bad line
-    (``raise_error``), so nothing is collected to check the input first.
+    The first bad line is looked for before any row is returned, and every row
+    passes a filter on the outcome. So each use of the result fails, whichever
+    columns or however few rows it takes.
     """
     text = trim_ws("line")
-    value = F.coalesce(
-        parse_number(text),
-        F.raise_error(F.concat(F.lit("not a number at line_id "), F.col("line_id").cast("string"))),
-    )
-    return lines.where(text != "").select("line_id", value.alias("value"), *keep)
+    first_bad = number_rejects(lines).agg(F.min("line_id")).scalar()
+    failure = F.raise_error(F.concat(F.lit("not a number at line_id "), first_bad.cast("string"))).cast("boolean")
+    good = lines.where(F.when(first_bad.isNotNull(), failure).otherwise(text != ""))
+    return good.select("line_id", parse_number(text).alias("value"), *keep)
 
 
 def number_rejects(lines: DataFrame) -> DataFrame:

@@ -11,19 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows round-robin over the cluster's cores if the scan has fewer splits.
-
-    For CPU-heavy per-line work such as tokenizing. Large inputs arrive as
-    many files and keep their scan partitioning (no shuffle). A table stored
-    as a single large Parquet row group cannot be split by the scan, and the
-    work after it would run in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A line table stored as Parquet (one file or a folder of part files)."""
@@ -57,15 +44,18 @@ def read_text_lines(spark: SparkSession, path: str, encoding: str | None = None)
     )
 
 
-def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a line table (``fmt='parquet'``) or plain text files (``fmt='text'``)."""
-    if fmt == "parquet":
-        return read_line_table(spark, path)
-    if fmt == "text":
-        return read_text_lines(spark, path)
-    raise ValueError(f"unknown line format {fmt!r}; use 'parquet' or 'text'")
-
+def read_lines(
+    spark: SparkSession, path: str, fmt: str = "parquet", encoding: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Read a line table (``fmt='parquet'``) or plain text files (``fmt='text'``, in ``encoding``).
 
-def read_corpus(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read text lines for tokenizing, spread over the cores if the scan is narrow."""
-    return spread(read_lines(spark, path, fmt))
+    ``partitions`` deals the lines to so many tasks, at the cost of a shuffle. That
+    pays off if few large files that cannot be split meet heavy work on each line.
+    """
+    if fmt == "parquet":
+        lines = read_line_table(spark, path)
+    elif fmt == "text":
+        lines = read_text_lines(spark, path, encoding)
+    else:
+        raise ValueError(f"unknown line format {fmt!r}; use 'parquet' or 'text'")
+    return lines.repartition(partitions) if partitions else lines

@@ -6,8 +6,9 @@ Structured Streaming query that keeps a result table current under
 under ``checkpoint``. Restarting with the same checkpoint resumes without
 losing or repeating rows. Aggregations keep their running totals in Spark's
 state store and emit, per micro-batch, only the keys that changed
-(``update`` mode); those rows are upserted into the keyed result table, so
-the final table never depends on how the input was cut into batches.
+(``update`` mode); those rows are added to the result table as a batch, so
+the final table never depends on how the input was cut into batches. A write
+that fails leaves the table as it was, and the restarted stream repeats it.
 
 By default a query processes everything available and stops
 (``availableNow``); pass ``every="1 minute"`` to keep it running.
@@ -25,26 +26,38 @@ from linetally.operators import customers as C
 from linetally.operators import words as W
 from linetally.operators.histogram import fixed_histogram
 from linetally.operators.ordering import top_k
+from linetally.session import materialize
 from linetally.sources import ingest
 from linetally.sources.lines import read_line_table
 from linetally.streaming.source import line_stream
-from linetally.sources.tables import add_keyed, merge_keyed, read_table, replace_table
+from linetally.sources.tables import compact, read_last, read_latest, read_sums, write_batch
 
 
 def _trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def _upsert_stream(
-    updates: DataFrame,
-    table: str,
-    checkpoint: str,
-    keys: list[str],
-    prefer: list[str],
-    every: str | None,
+#: A stream's table is compacted after so many batches.
+COMPACT_EVERY = 50
+
+WORD_COUNTS = "word string, freq bigint"
+TOP_WORDS = "rank bigint, word string, freq bigint"
+NAME_TOTALS = "name string, total_sum double, n bigint"
+MONTH_COUNTS = "month string, n bigint"
+RUNNING_PROFILE = "n bigint, total double, minimum double, maximum double"
+BUCKET_COUNTS = "lo bigint, freq bigint"
+DAILY_COUNTS = "day date, word string, freq bigint"
+
+
+def _keep_totals(
+    updates: DataFrame, table: str, checkpoint: str, schema: str, keys: list[str], every: str | None
 ) -> StreamingQuery:
+    """Writes the keys that changed, with their running totals; the last batch holds for each key."""
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch, table, keys, prefer)
+        write_batch(batch, table, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(read_latest(batch.sparkSession, table, schema, keys), table)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -60,7 +73,7 @@ def start_word_count(
     if prefix is not None:
         tokens = tokens.where(W.has_prefix("token", prefix))
     counts = W.word_count(tokens)
-    return _upsert_stream(counts, table, checkpoint, ["word"], ["freq"], every)
+    return _keep_totals(counts, table, checkpoint, WORD_COUNTS, ["word"], every)
 
 
 def start_top_words(
@@ -76,12 +89,11 @@ def start_top_words(
     counts = W.word_count(W.tokens_only(line_stream(spark, source, files_per_batch)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = read_table(batch.sparkSession, table)
-        candidates = batch.select("word", "freq")
-        if previous is not None:
-            candidates = candidates.unionByName(previous.select("word", "freq"))
+        previous = read_last(batch.sparkSession, table, TOP_WORDS, before=batch_id)
+        candidates = batch.select("word", "freq").unionByName(previous.select("word", "freq"))
         best = candidates.groupBy("word").agg(F.max("freq").alias("freq"))
-        replace_table(top_k(best, [F.desc("freq"), F.asc("word")], k, "rank"), table)
+        ranked = top_k(best, [F.desc("freq"), F.asc("word")], k, "rank")
+        write_batch(ranked.select("rank", "word", "freq"), table, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -122,7 +134,9 @@ def start_customer_upsert(
     rows = ingest.valid_customer_rows(lines, keep=("landed_at",))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(C.latest_by_id(batch), table, ["id"], ["landed_at", "line_id"])
+        write_batch(C.latest_by_id(batch), table, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(C.current_customers(batch.sparkSession, table), table)
 
     writer = rows.writeStream.outputMode("append").foreachBatch(apply)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -142,14 +156,17 @@ def start_avg_order_by_name(
     counts are added into the result table, once per batch id.
     """
     orders = ingest.ingest_orders(line_stream(spark, orders_source, files_per_batch))
-    names = customers.select("id", "name")
+    # Parsed once, not again in every batch.
+    names = materialize(customers.select("id", "name"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         per_id = C.order_totals_by_id(batch)
         per_name = per_id.join(names, "id").groupBy("name").agg(
             F.sum("total_sum").alias("total_sum"), F.sum("n_orders").alias("n")
         )
-        add_keyed(per_name, table, ["name"], ["total_sum", "n"], batch_id)
+        write_batch(per_name, table, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(read_sums(batch.sparkSession, table, NAME_TOTALS, ["name"]), table)
 
     writer = orders.writeStream.outputMode("append").foreachBatch(apply)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -163,7 +180,7 @@ def start_count_by_month_token(
     """Running ``month, n``: valid customers per raw month text of the start date."""
     rows = ingest.ingest_customers(line_stream(spark, source, files_per_batch))
     counts = rows.groupBy(month_token("start_date").alias("month")).agg(F.count("*").alias("n"))
-    return _upsert_stream(counts, table, checkpoint, ["month"], ["n"], every)
+    return _keep_totals(counts, table, checkpoint, MONTH_COUNTS, ["month"], every)
 
 
 def start_number_profile(
@@ -181,7 +198,7 @@ def start_number_profile(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, table)
+        write_batch(batch, table, batch_id)
 
     writer = running.writeStream.outputMode("complete").foreachBatch(apply)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -195,7 +212,7 @@ def start_histogram_fixed(
     """Running ``lo, freq`` per bucket of ``width`` over the finite values."""
     values = ingest.numbers_lenient(line_stream(spark, source, files_per_batch))
     buckets = fixed_histogram(values.where(is_finite("value")), width=width)
-    return _upsert_stream(buckets, table, checkpoint, ["lo"], ["freq"], every)
+    return _keep_totals(buckets, table, checkpoint, BUCKET_COUNTS, ["lo"], every)
 
 
 def start_daily_word_count(
@@ -216,7 +233,7 @@ def start_daily_word_count(
     )
     # Windows are aligned to UTC days; name each by its UTC date.
     daily = counts.select(W.utc_day("w.start").alias("day"), "word", "freq")
-    return _upsert_stream(daily, table, checkpoint, ["day", "word"], ["freq"], every)
+    return _keep_totals(daily, table, checkpoint, DAILY_COUNTS, ["day", "word"], every)
 
 
 def valid_customer_names(spark: SparkSession, customer_lines_path: str) -> DataFrame:

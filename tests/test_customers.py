@@ -217,7 +217,7 @@ def test_merge_latest_is_idempotent_and_keeps_newer_versions(spark, tmp_path):
     C.merge_latest(first, table)
     C.merge_latest(first, table)
     def rows():
-        return {r.id: r.name for r in spark.read.parquet(table).collect()}
+        return {r.id: r.name for r in C.current_customers(spark, table).collect()}
 
     assert rows() == {"1": "OLD", "2": "TWO"}
     later = ingest.valid_customer_rows(

@@ -1,10 +1,12 @@
 """Streams: batch boundaries do not matter, and a restart neither loses nor repeats rows."""
 
+import datetime
 import os
 import tempfile
 
+import pytest
 from compare import rows_equal
-from conftest import data_dir
+from conftest import data_dir, line_table
 from pyspark.sql import functions as F
 
 from linetally.operators import customers as C
@@ -14,7 +16,7 @@ from linetally.plans import words as PW
 from linetally.sources import ingest
 from linetally.streaming import queries as Q
 from linetally.streaming.source import run_to_end
-from linetally.sources.tables import read_keyed
+from linetally.sources.tables import compact, read_last, read_latest, read_sums, write_batch
 
 
 def _split(spark, table, parts, folder):
@@ -53,11 +55,11 @@ def test_word_count_survives_restart_and_small_batches(spark):
     run_to_end(Q.start_word_count(spark, source, table, checkpoint, files_per_batch=1))
     _land(chunks[2:], source)
     run_to_end(Q.start_word_count(spark, source, table, checkpoint, files_per_batch=1))
-    _same(read_keyed(spark, table).select("word", "freq"), W.word_count(W.tokens_only(df)))
+    _same(read_latest(spark, table, Q.WORD_COUNTS, ["word"]), W.word_count(W.tokens_only(df)))
 
     top_table, top_checkpoint = os.path.join(work, "top"), os.path.join(work, "top-checkpoint")
     run_to_end(Q.start_top_words(spark, source, top_table, top_checkpoint, files_per_batch=1))
-    _same(spark.read.parquet(top_table).select("rank", "word", "freq"), PW.top_words(spark, data_dir("sf0.01")))
+    _same(read_last(spark, top_table, Q.TOP_WORDS), PW.top_words(spark, data_dir("sf0.01")))
 
 
 def test_customer_streams_resume(spark):
@@ -76,7 +78,7 @@ def test_customer_streams_resume(spark):
         run_to_end(start(os.path.join(work, name), os.path.join(work, name + "-cp")))
     _same(spark.read.parquet(os.path.join(work, "ingest")), ingest.ingest_customers(df))
     latest = C.latest_by_id(ingest.valid_customer_rows(df, keep=("landed_at",)))
-    _same(read_keyed(spark, os.path.join(work, "upsert")).select(*latest.columns), latest)
+    _same(C.current_customers(spark, os.path.join(work, "upsert")).select(*latest.columns), latest)
 
 
 def test_number_streams_match_batch(spark):
@@ -87,8 +89,8 @@ def test_number_streams_match_batch(spark):
     run_to_end(Q.start_histogram_fixed(spark, source, os.path.join(work, "h"), os.path.join(work, "h-cp"), files_per_batch=1))
     run_to_end(Q.start_number_profile(spark, source, os.path.join(work, "p"), os.path.join(work, "p-cp"), files_per_batch=1))
     values = ingest.finite_values(ingest.numbers_lenient(df))
-    _same(read_keyed(spark, os.path.join(work, "h")).select("lo", "freq"), H.fixed_histogram(values))
-    profile = spark.read.parquet(os.path.join(work, "p")).first()
+    _same(read_latest(spark, os.path.join(work, "h"), Q.BUCKET_COUNTS, ["lo"]), H.fixed_histogram(values))
+    profile = read_last(spark, os.path.join(work, "p"), Q.RUNNING_PROFILE).first()
     want = values.agg(F.count("value"), F.sum("value"), F.min("value"), F.max("value")).first()
     assert profile.n == want[0] and abs(profile.total - want[1]) < 1e-6 * abs(want[1])
     assert (profile.minimum, profile.maximum) == (want[2], want[3])
@@ -104,36 +106,57 @@ def test_average_per_name_adds_each_batch_once(spark):
     run_to_end(Q.start_avg_order_by_name(spark, source, customers, table, checkpoint, files_per_batch=1))
     _land(chunks[1:], source)
     run_to_end(Q.start_avg_order_by_name(spark, source, customers, table, checkpoint, files_per_batch=1))
-    got = read_keyed(spark, table).select("name", (F.col("total_sum") / F.col("n")).alias("avg_total"))
+    got = read_sums(spark, table, Q.NAME_TOTALS, ["name"]).select("name", (F.col("total_sum") / F.col("n")).alias("avg_total"))
     want = C.avg_order_by_name(
         ingest.ingest_customers(spark.read.parquet(customers_path)), ingest.ingest_orders(df)
     )
     _same(got, want)
 
 
-def test_additive_merge_ignores_a_replayed_batch(spark, tmp_path):
-    from linetally.sources.tables import add_keyed
-
-    table = str(tmp_path / "sums")
-    one = spark.createDataFrame([("a", 1.0, 1), ("b", 2.0, 1)], "name string, total_sum double, n long")
-    two = spark.createDataFrame([("a", 10.0, 2)], "name string, total_sum double, n long")
-    add_keyed(one, table, ["name"], ["total_sum", "n"], 0)
-    add_keyed(two, table, ["name"], ["total_sum", "n"], 1)
-    add_keyed(two, table, ["name"], ["total_sum", "n"], 1)
-    got = {r.name: (r.total_sum, r.n) for r in read_keyed(spark, table).collect()}
-    assert got == {"a": (11.0, 3), "b": (2.0, 1)}
-
-
-def test_daily_counts_drop_only_late_rows(spark):
-    work = tempfile.mkdtemp(prefix="stream-daily-")
-    df, chunks = _split(spark, "corpus_lines", 4, os.path.join(work, "chunks"))
-    source = os.path.join(work, "source")
-    _land(chunks, source)
-    batch = W.daily_word_count(df)
-    wide, narrow = os.path.join(work, "wide"), os.path.join(work, "narrow")
-    run_to_end(Q.start_daily_word_count(spark, source, wide, wide + "-cp", lateness="400 days", files_per_batch=1))
-    _same(read_keyed(spark, wide).select("day", "word", "freq"), batch)
-    run_to_end(Q.start_daily_word_count(spark, source, narrow, narrow + "-cp", lateness="1 hour", files_per_batch=1))
-    kept = read_keyed(spark, narrow).select("day", "word", F.col("freq").alias("kept"))
-    over = kept.join(batch, ["day", "word"], "left").where(F.col("freq").isNull() | (F.col("kept") > F.col("freq")))
-    assert over.count() == 0
+def test_batches_count_once_and_only_when_complete(spark, tmp_path):
+    table, keys = str(tmp_path / "sums"), ["name"]
+    assert read_sums(spark, table, Q.NAME_TOTALS, keys).count() == 0
+    one = spark.createDataFrame([("a", 1.0, 1), ("b", 2.0, 1)], Q.NAME_TOTALS)
+    two = spark.createDataFrame([("a", 10.0, 2)], Q.NAME_TOTALS)
+    write_batch(one, table, 0)
+    write_batch(two, table, 1)
+    write_batch(two, table, 1)
+    failing = two.withColumn("total_sum", F.raise_error(F.lit("made to fail")).cast("double"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_batch(failing, table, 2)
+    want = {"a": (11.0, 3), "b": (2.0, 1)}
+    assert {r.name: (r.total_sum, r.n) for r in read_sums(spark, table, Q.NAME_TOTALS, keys).collect()} == want
+    compact(read_sums(spark, table, Q.NAME_TOTALS, keys), table)
+    assert {r.name: (r.total_sum, r.n) for r in read_sums(spark, table, Q.NAME_TOTALS, keys).collect()} == want
+    write_batch(one, table, 2)
+    assert read_sums(spark, table, Q.NAME_TOTALS, keys).where("name = 'a'").first().n == 4
+    assert read_last(spark, table, Q.NAME_TOTALS).count() == 2
+
+
+def test_top_words_survive_a_failed_write(spark, tmp_path, monkeypatch):
+    source, table, checkpoint = (str(tmp_path / name) for name in ("source", "top", "checkpoint"))
+    line_table(spark, ["often " * 100]).coalesce(1).write.parquet(source)
+    run_to_end(Q.start_top_words(spark, source, table, checkpoint))
+    line_table(spark, ["rare"]).coalesce(1).write.mode("append").parquet(source)
+
+    def fail(*_):
+        raise OSError("made to fail")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(Q, "write_batch", fail)
+        with pytest.raises(Exception, match="made to fail"):
+            run_to_end(Q.start_top_words(spark, source, table, checkpoint))
+    run_to_end(Q.start_top_words(spark, source, table, checkpoint))
+    assert [tuple(row) for row in read_last(spark, table, Q.TOP_WORDS).orderBy("rank").collect()] == [(1, "often", 100), (2, "rare", 1)]
+
+
+def test_daily_counts_drop_late_rows_and_only_those(spark, tmp_path):
+    source = str(tmp_path / "source")
+    day = datetime.datetime(2024, 5, 10, 12)
+    # Each file is a batch. A watermark drops rows that land a day behind what earlier batches saw.
+    for lag, word in ((0, "first"), (0, "second"), (3, "late"), (0, "third")):
+        line_table(spark, [word], landed=day - datetime.timedelta(days=lag)).coalesce(1).write.mode("append").parquet(source)
+    for lateness, words in (("10 days", {"first", "second", "late", "third"}), ("1 day", {"first", "second", "third"})):
+        table = str(tmp_path / lateness.replace(" ", "-"))
+        run_to_end(Q.start_daily_word_count(spark, source, table, f"{table}-checkpoint", lateness=lateness, files_per_batch=1))
+        assert {row.word for row in read_latest(spark, table, Q.DAILY_COUNTS, ["day", "word"]).collect()} == words

@@ -103,19 +103,19 @@ def test_wordcount_job_exports_ranked_tuples_and_refuses_existing_folder(spark):
     source = os.path.join(folder, "lines.parquet")
     line_table(spark, FOUR_LINES).write.parquet(source)
     out = os.path.join(tempfile.mkdtemp(prefix="wc-out-"), "export")
-    ranked = wordcount.run(spark, source, out, report=False)
+    ranked = wordcount.run(spark, source, out)
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines[:3] == ["('sea', 2)", "('sun', 2)", "('(sea)', 1)"]
     assert "(\"l'eau\", 1)" in lines
     assert [r.line for r in ranked.orderBy("rank").collect()] == lines
     with pytest.raises(Exception):
-        wordcount.run(spark, source, out, report=False)
+        wordcount.run(spark, source, out)
 
 
 def test_wordcount_job_reads_plain_text(spark, tmp_path):
     source = tmp_path / "corpus.txt"
     source.write_text("\n".join(FOUR_LINES) + "\n", encoding="utf-8")
-    ranked = wordcount.run(spark, str(source), str(tmp_path / "out"), fmt="text", prefix="S", report=False)
+    ranked = wordcount.run(spark, str(source), str(tmp_path / "out"), fmt="text", prefix="S")
     assert [r.line for r in ranked.orderBy("rank").collect()] == ["('sea', 2)", "('sun', 2)", "('Sun', 1)", "('sun,', 1)"]
 
 
