@@ -7,7 +7,8 @@ enough. How many are enough is measured, not guessed: for some queries the true
 neighbours are found by comparing all vectors, and visits widen until the wanted
 share of them lies in visited leaves.
 
-Equal vectors are filed once, with their smallest ids, and full leaves are split
+The sample also tells how near a query's neighbours are at least, so that leaves
+return only what can be among them. Equal vectors are filed once, with their smallest ids, and full leaves are split
 into blocks, so that neither a common vector nor a dense region meets in one task.
 """
 
@@ -31,7 +32,7 @@ class TreeSettings:
 
     sample_values: int = 1_500_000
     branches: int = 8
-    leaf_sample: int = 64
+    leaf_sample: int = 256
     rounds: int = 8
     calibration_queries: int = 200
     recall: float = 0.97
@@ -106,28 +107,41 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def best(scores: np.ndarray, first_ids: np.ndarray, count: int) -> np.ndarray:
-    """Columns of the ``count`` highest scores, ties to the smaller id."""
-    if len(scores) > count:
-        least = np.partition(scores, len(scores) - count)[len(scores) - count]
-        found = np.flatnonzero(scores >= least)
-    else:
-        found = np.arange(len(scores))
-    return found[np.lexsort((first_ids[found], -scores[found]))][:count]
+def score_floor(scores: np.ndarray, count: int) -> float:
+    """What ``count`` of these scores reach at least, were one of them the query's own, and less a little for rounding."""
+    if len(scores) <= count:
+        return -np.inf
+    least = np.partition(scores, -count - 1)[-count - 1]
+    return least - 1e-9 * abs(least)
 
 
 def nearest_in(queries: pa.Table | pa.RecordBatch, vectors: pa.Table | pa.RecordBatch, count: int) -> list[np.ndarray]:
-    """Query id, vector id and inner product of each query's best ``count`` among ``vectors``, itself excluded."""
-    query_ids, sought = queries.column("query_id").to_numpy(), as_matrix(queries.column("vector"))
+    """Query id, vector id and inner product of each query's best ``count`` among ``vectors``, itself excluded.
+
+    What stays below the query's ``floor`` is left out.
+    """
+    query_ids, sought, floor = queries.column("query_id").to_numpy(), as_matrix(queries.column("vector")), queries.column("floor").to_numpy()
     filed, ids = as_matrix(vectors.column("vector")), vectors.column("ids").to_pylist()
-    first = np.array([own[0] for own in ids])
-    found: list[tuple] = []
+    sizes = np.array(list(map(len, ids)))
+    starts, ids = np.cumsum(sizes) - sizes, np.concatenate(ids)
+    found: list[tuple[np.ndarray, ...]] = []
     for start in range(0, len(sought), 256):
-        for query, scores in zip(query_ids[start : start + 256], sought[start : start + 256] @ filed.T):
-            hits = [(-scores[at], vec) for at in best(scores, first, count + 1) for vec in ids[at] if vec != query]
-            found += [(query, vec, -score) for score, vec in sorted(hits)[:count]]
-    columns = list(zip(*found)) or [(), (), ()]
-    return [np.array(columns[0], dtype=np.int64), np.array(columns[1], dtype=np.int64), np.array(columns[2], dtype=np.float64)]
+        scores = sought[start : start + 256] @ filed.T
+        least = floor[start : start + 256]
+        if len(filed) > count:
+            least = np.maximum(least, np.partition(scores, -count - 1, axis=1)[:, -count - 1])
+        row, hit = np.nonzero(scores >= least[:, None])
+        score, copies = scores[row, hit], sizes[hit]
+        # Every id that a filed vector stands for is a neighbour of its own.
+        place = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        own, query, score = ids[np.repeat(starts[hit], copies) + place], query_ids[start + np.repeat(row, copies)], np.repeat(score, copies)
+        other = own != query
+        found.append((query[other], own[other], score[other]))
+    query, own, score = map(np.concatenate, zip(*found))
+    order = np.lexsort((own, -score, query))
+    query, own, score = query[order], own[order], score[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < count
+    return [query[kept], own[kept], score[kept]]
 
 
 def usable(vector: Column, size: int) -> Column:
@@ -163,7 +177,9 @@ def search_neighbours(
 
     wanted = settings.sample_values // size
     chosen = F.pmod(F.xxhash64("ids", F.lit(settings.seed)), F.lit(1 << 30)) < int(min(1.0, wanted / present) * (1 << 30))
-    tree = grow_tree(as_matrix(filed.where(chosen | (F.lit(present) <= wanted)).select("vector").limit(2 * wanted).toArrow().column("vector")), settings)
+    sample = as_matrix(filed.where(chosen | (F.lit(present) <= wanted)).select("vector").limit(2 * wanted).toArrow().column("vector"))
+    tree = grow_tree(sample, settings)
+    sample_leaf = tree.leaf_of(sample)
 
     def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +190,7 @@ def search_neighbours(
     filed = materialize(filed.mapInArrow(file, f"vector {element}, ids array<bigint>, leaf bigint"))
     queries = rows.where("asks").select(F.col("id").alias("query_id"), "vector")
     leaves = {row["leaf"]: (row["rows"], row["ids"]) for row in filed.groupBy("leaf").agg(F.count("*").alias("rows"), F.sum(F.size("ids")).alias("ids")).collect()}
-    enough = calibrated_visits(queries, filed, tree, count, settings)
+    enough = calibrated_visits(queries, filed, tree, sample, count, settings)
     blocks = {leaf: -(-held // settings.block_rows) for leaf, (held, _) in leaves.items()}
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,17 +198,24 @@ def search_neighbours(
             if not batch.num_rows:
                 continue
             asked: list[tuple[int, int, int]] = []
-            for row, products in enumerate(as_matrix(batch.column("vector")) @ tree.centres.T):
-                seen = 0
+            floor = np.empty(batch.num_rows)
+            vectors = as_matrix(batch.column("vector"))
+            for row, products in enumerate(vectors @ tree.centres.T):
+                if row % 256 == 0:
+                    known = vectors[row : row + 256] @ sample.T
+                seen, visited = 0, np.zeros(len(tree.centres), dtype=bool)
                 for visit, leaf in enumerate(tree.visits(products)):
                     if visit >= enough and seen > count:
                         break
                     seen += leaves.get(leaf, (0, 0))[1]
+                    visited[leaf] = True
                     asked += [(row, leaf, block) for block in range(blocks.get(leaf, 0))]
+                # Only vectors that the visited leaves hold, so that enough are found above it.
+                floor[row] = score_floor(known[row % 256][visited[sample_leaf]], count)
             place, leaf, block = (np.array(column, dtype=np.int64) for column in zip(*asked))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(leaf), pa.array(block), *(batch.column(name).take(pa.array(place)) for name in ("query_id", "vector"))],
-                names=["leaf", "block", "query_id", "vector"],
+                [pa.array(leaf), pa.array(block), *(batch.column(name).take(pa.array(place)) for name in ("query_id", "vector")), pa.array(floor[place])],
+                names=["leaf", "block", "query_id", "vector", "floor"],
             )
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -202,18 +225,19 @@ def search_neighbours(
     per_leaf = F.create_map(*(F.lit(int(x)) for pair in blocks.items() if pair[1] > 1 for x in pair)) if max(blocks.values()) > 1 else None
     of_leaf = F.coalesce(F.try_element_at(per_leaf, F.col("leaf").cast("int")), F.lit(1)) if per_leaf is not None else F.lit(1)
     held = filed.withColumn("block", F.pmod(F.xxhash64("ids"), of_leaf).cast("bigint"))
-    asked = queries.mapInArrow(ask, f"leaf bigint, block bigint, query_id bigint, vector {element}")
+    asked = queries.mapInArrow(ask, f"leaf bigint, block bigint, query_id bigint, vector {element}, floor double")
     pairs = asked.groupBy("leaf", "block").cogroup(held.groupBy("leaf", "block")).applyInArrow(compare, "query_id bigint, id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
 
 
-def calibrated_visits(queries: DataFrame, filed: DataFrame, tree: Tree, count: int, settings: TreeSettings) -> int:
+def calibrated_visits(queries: DataFrame, filed: DataFrame, tree: Tree, known: np.ndarray, count: int, settings: TreeSettings) -> int:
     """Fewest leaves to visit so that the sampled queries' true neighbours are found at the wanted recall."""
     sample = queries.orderBy(F.xxhash64("query_id", F.lit(settings.seed))).limit(settings.calibration_queries).toArrow()
     if not sample.num_rows:
         return 1
+    sample = sample.append_column("floor", pa.array([score_floor(known @ vector, count) for vector in as_matrix(sample.column("vector"))]))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
