@@ -22,8 +22,10 @@ from __future__ import annotations
 
 import argparse
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linetally.jobs.reports import job_session, preview, write_reports
 from linetally.operators import customers as C
@@ -40,7 +42,7 @@ def validated_reports(spark: SparkSession, customer_lines: DataFrame, order_line
         "month_counts": C.count_by_month_token(customers).orderBy("month"),
         "customers_by_name": C.customers_by_name(customers),
         "joined_orders": C.customer_orders(customers, orders),
-        "average_per_name": C.avg_order_by_name_rounded(customers, orders),
+        "average_per_name": C.avg_order_by_name_rounded(customers, orders).orderBy("name"),
     }
 
 
@@ -50,7 +52,7 @@ def typed_reports(spark: SparkSession, customer_lines: DataFrame, order_lines: D
         "month_counts": C.count_by_month(customers).orderBy("month"),
         "customers_by_name": C.customers_by_name(customers),
         "joined_orders": C.customer_orders(customers, orders),
-        "average_per_name": C.avg_order_by_name(customers, orders),
+        "average_per_name": C.avg_order_by_name(customers, orders).orderBy("name"),
     }
 
 
@@ -60,7 +62,7 @@ def sql_reports(spark: SparkSession, customer_lines: DataFrame, order_lines: Dat
         "month_counts": sql_forms.month_counts(spark).orderBy("month"),
         "customers_by_name": sql_forms.name_listing(spark),
         "joined_orders": sql_forms.joined_orders(spark),
-        "average_per_name": sql_forms.mean_order_per_name(spark),
+        "average_per_name": sql_forms.mean_order_per_name(spark).orderBy("name"),
     }
 
 
@@ -75,6 +77,23 @@ def run(
     return write_reports(MODES[mode](spark, *lines), output_dir)
 
 
+def in_sections(reports: Reports) -> DataFrame:
+    """The validated reports as one table: ``section, month, n, id, start_date, name, total``.
+
+    ``section`` is ``month``, ``customer``, ``order`` or ``average``; columns that a
+    section lacks are NULL.
+    """
+    parts = {
+        "month": reports["month_counts"].select("month", "n"),
+        "customer": reports["customers_by_name"].select("id", "start_date", "name"),
+        "order": reports["joined_orders"].select("name", "total"),
+        "average": reports["average_per_name"].select("name", F.col("avg_total").alias("total")),
+    }
+    named = [part.withColumn("section", F.lit(section)) for section, part in parts.items()]
+    whole = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+    return whole.select("section", "month", "n", "id", "start_date", "name", "total")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("customers")

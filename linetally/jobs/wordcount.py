@@ -50,7 +50,7 @@ def run(
     encoding: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Count, preview and export; returns ``rank, line`` for every exported line."""
+    """Count, preview and export; returns ``rank, word, freq, line`` for every exported line."""
     lines = read_lines(spark, input_path, fmt, encoding, partitions)
     # The preview, the export and the caller share one count of the corpus.
     ranked = materialize(ranked_lines(lines, prefix))
@@ -58,7 +58,7 @@ def run(
         print(f"Distinct tokens starting with {prefix!r} (any case): {ranked.count()}")
     preview({"most_frequent_tokens": ranked.where(ranked["rank"] <= PREVIEW_ROWS).orderBy("rank").select("rank", "word", "freq")})
     export(ranked, output_dir)
-    return ranked.select("rank", "line")
+    return ranked
 
 
 def main(argv: list[str] | None = None, prefix: str | None = None) -> int:

@@ -18,7 +18,7 @@ from linetally.jobs import wordcount
 
 
 def run(spark: SparkSession, input_path: str, output_dir: str, prefix: str = "s", fmt: str = "parquet", encoding: str | None = None) -> DataFrame:
-    """Returns ``rank, line`` for every qualifying token, as exported."""
+    """Returns ``rank, word, freq, line`` for every qualifying token, as exported."""
     return wordcount.run(spark, input_path, output_dir, fmt, prefix, encoding)
 
 

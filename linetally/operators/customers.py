@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.dates import calendar_month, month_token
+from linetally.functions.dates import calendar_month, calendar_year, month_token
 from linetally.functions.numbers import is_finite
 from linetally.operators.ordering import top_k, with_position
 from linetally.operators.skew import salted_join
+from linetally.session import materialize
 from linetally.sources.tables import last_batch, read_latest, write_batch
 
 NAME_ORDER = ("name", "id", "start_date")
@@ -225,3 +226,57 @@ def top_customers_by_spend(customers: DataFrame, orders: DataFrame, k: int = 20)
     return top_k(ranked, [F.desc("total_sum"), F.asc("id")], k, "rank").select(
         "rank", "id", "name", "total_sum"
     )
+
+
+def customer_versions(customers: DataFrame) -> DataFrame:
+    """``id, version, start_date, name, valid_from, valid_to``: all versions of every customer.
+
+    An id's rows are taken by landing time, then line id. One whose date and name
+    equal those just before it starts no version. ``valid_to`` is when the next
+    version landed, NULL for the current one. Rows meet their neighbours by their
+    position in one global order, so an id with very many rows is spread like any other.
+    """
+    order = ["id", "landed_at", "line_id"]
+    placed = with_position(customers.select(*order, "start_date", "name"), order, "_at")
+    before = placed.select((F.col("_at") + 1).alias("_at"), F.col("id").alias("_id"), F.struct("start_date", "name").alias("_before"))
+    compared = placed.join(before, "_at", "left").withColumn("_opens", ~F.col("id").eqNullSafe(F.col("_id")))
+    changed = compared.where(F.col("_opens") | ~F.struct("start_date", "name").eqNullSafe(F.col("_before")))
+    versions = with_position(changed.drop("_at", "_id", "_before"), order, "_at")
+    after = versions.where(~F.col("_opens")).select((F.col("_at") - 1).alias("_at"), F.col("landed_at").alias("valid_to"))
+    first = versions.where("_opens").select("id", F.col("_at").alias("_start"))
+    numbered = salted_join(first, versions, "id").join(after, "_at", "left")
+    return numbered.select(
+        "id", (F.col("_at") - F.col("_start") + 1).alias("version"), "start_date", "name", F.col("landed_at").alias("valid_from"), "valid_to"
+    )
+
+
+def judge_orders(customers: DataFrame, checked: DataFrame) -> DataFrame:
+    """``line_id, status, id, name, total, line`` for every line of ``checked``, repeated loads once.
+
+    ``checked`` comes from :func:`linetally.sources.ingest.checked_order_rows` and
+    ``customers`` has one row per id. ``status`` is the reason why a line is
+    invalid, ``customer`` if no customer has its id, else ``loaded``.
+    """
+    orders = materialize(deduplicate_lines(checked))
+    names = customers.select("id", "name", F.lit("loaded").alias("_found"))
+    valid = salted_join(names, orders.where("reason is null"), "id", keep_unmatched=True)
+    judged = valid.withColumn("status", F.coalesce("_found", F.lit("customer"))).drop("_found", "reason")
+    invalid = orders.where("reason is not null").withColumnRenamed("reason", "status")
+    return judged.unionByName(invalid, allowMissingColumns=True).select("line_id", "status", "id", "name", "total", "line")
+
+
+def spend_by_start_year(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """``start_year, n_customers, n_buyers, n_orders, total_sum`` per year in which customers started.
+
+    ``customers`` has one row per id. Dates that are not real day-first dates form
+    one NULL group. ``total_sum`` adds finite totals only.
+    """
+    spent = F.sum(F.when(is_finite("total"), F.col("total")))
+    per_id = orders.groupBy("id").agg(F.count("*").alias("n"), spent.alias("spent"))
+    years = customers.select("id", calendar_year("start_date").alias("start_year")).join(per_id, "id", "left")
+    return years.groupBy("start_year").agg(
+        F.count("*").alias("n_customers"),
+        F.count("n").alias("n_buyers"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_orders"),
+        F.coalesce(F.sum("spent"), F.lit(0.0)).alias("total_sum"),
+    )

@@ -4,8 +4,9 @@ A join that must emit every matching pair cannot pre-aggregate, so a key
 that carries a third of the big side would put a third of the work in one
 task. Keys holding more than ``hot_share`` of the big side's rows are found
 first by a partial aggregation; there are at most ``1 / hot_share`` of them,
-so that key set has a proven size bound and is broadcast. Rows of hot keys on
-the big side are spread over ``salts`` sub-keys by a hash of the whole row
+so that key set has a proven size bound and is broadcast. Each hot key gets as
+many sub-keys as its rows need for none to hold more than about ``hot_share``.
+Its rows on the big side are spread over them by a hash of the whole row
 (deterministic, so a retried task sends every row to the same place again);
 the other side's rows for hot keys are repeated once per sub-key. Every pair
 still meets exactly once. Keys that are not hot keep sub-key 0 and join as
@@ -17,32 +18,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.session import materialize
+
 _SALT = "_salt"
-_HOT = "_hot"
+_PARTS = "_parts"
 
 
 def hot_keys(big: DataFrame, key: str, hot_share: float) -> DataFrame:
-    """``key`` values holding more than ``hot_share`` of the rows of ``big``."""
+    """``key`` values holding more than ``hot_share`` of the rows of ``big``, and their number of sub-keys ``_parts``."""
     counts = big.groupBy(key).agg(F.count("*").alias("_rows"))
     # The total comes from the same per-key counts, so both reuse one aggregation.
-    total = counts.agg(F.sum("_rows")).scalar()
-    return counts.where(F.col("_rows") > total * hot_share).select(key, F.lit(True).alias(_HOT))
-
-
-def salted_join(
-    small: DataFrame,
-    big: DataFrame,
-    key: str,
-    salts: int = 32,
-    hot_share: float = 0.001,
-) -> DataFrame:
-    """Inner equi-join of ``small`` and ``big`` on ``key``, hot keys split ``salts`` ways."""
-    hot = F.broadcast(hot_keys(big, key, hot_share))
-    spread_big = big.join(hot, key, "left").withColumn(
-        _SALT,
-        F.when(F.col(_HOT), F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
-    )
-    copies = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    spread_small = small.join(hot, key, "left").withColumn(_SALT, F.explode(copies))
-    joined = spread_small.drop(_HOT).join(spread_big.drop(_HOT), [key, _SALT])
-    return joined.drop(_SALT)
+    limit = counts.agg(F.sum("_rows") * hot_share).scalar()
+    return counts.where(F.col("_rows") > limit).select(key, F.ceil(F.col("_rows") / limit).cast("int").alias(_PARTS))
+
+
+def salted_join(small: DataFrame, big: DataFrame, key: str, hot_share: float = 0.0002, keep_unmatched: bool = False) -> DataFrame:
+    """Equi-join of ``small`` and ``big`` on ``key`` with hot keys split.
+
+    Inner, unless ``keep_unmatched``: then rows of ``big`` without a partner stay, too.
+    """
+    # Written once, since both sides of the join use it.
+    hot = F.broadcast(materialize(hot_keys(big, key, hot_share)))
+    salt = F.when(F.col(_PARTS).isNotNull(), F.pmod(F.xxhash64(*big.columns), F.col(_PARTS))).otherwise(F.lit(0))
+    spread_big = big.join(hot, key, "left").withColumn(_SALT, salt.cast("int")).drop(_PARTS)
+    copies = F.sequence(F.lit(0), F.coalesce(F.col(_PARTS), F.lit(1)) - 1)
+    spread_small = small.join(hot, key, "left").withColumn(_SALT, F.explode(copies)).drop(_PARTS)
+    return spread_small.join(spread_big, [key, _SALT], "right" if keep_unmatched else "inner").drop(_SALT)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from linetally.functions.export import pair_line
 from linetally.functions.text import split_ws
 from linetally.operators.ordering import running_max_before, top_k, with_position
+from linetally.operators.skew import salted_join
+from linetally.session import materialize
 
 
 def tokenize(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -202,3 +204,59 @@ def approx_top_words(tokens: DataFrame, k: int = 20, error: float = 0.001) -> Da
     return top_k(estimated, [F.desc("freq"), F.asc("word")], k, "rank").select(
         "rank", "word", "freq"
     )
+
+
+def distinctive_words(tokens: DataFrame, k: int = 10) -> DataFrame:
+    """``source_file, rank, word, freq, n_files, score``: the ``k`` words that best tell each file from the others.
+
+    ``score`` is the word's count in the file times the logarithm of all files
+    over those that hold it, to 6 places; ties go to the smaller word. Each task
+    keeps at most ``k`` words of a file before they are shuffled.
+    """
+    counts = materialize(word_count(tokens, by=("source_file",)))
+    holders = counts.groupBy("word").agg(F.count("*").alias("n_files"))
+    files = counts.select(F.count_distinct("source_file")).scalar()
+    score = F.round(F.col("freq") * F.ln(files / F.col("n_files")), 6)
+    scored = salted_join(holders, counts, "word").withColumn("score", score)
+    best = Window.partitionBy("source_file").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("source_file", F.col("rank").cast("bigint").alias("rank"), "word", "freq", "n_files", "score")
+
+
+def current_lines(lines: DataFrame) -> DataFrame:
+    """The line table with each line of each file once, from its latest delivery, and ``n_deliveries``.
+
+    Rows with equal ``source_file`` and ``line_no`` are deliveries of one line. The
+    latest has the greatest ``landed_at``, then ``line_id``.
+    """
+    latest = F.max_by(F.struct("line_id", "line", "landed_at"), F.struct("landed_at", "line_id"))
+    found = lines.groupBy("source_file", "line_no").agg(latest.alias("_last"), F.count("*").alias("n_deliveries"))
+    return found.select("_last.line_id", "source_file", "line_no", "_last.line", "_last.landed_at", "n_deliveries")
+
+
+def late_files(lines: DataFrame) -> DataFrame:
+    """How late each file's lines arrived behind lines of other files.
+
+    Returns ``source_file, n_lines, first_landed_at, last_landed_at, late,
+    n_late_lines, max_delay_s``. Lines arrive in ``line_id`` order. A line's delay is
+    how far it trails the latest landing among earlier lines of other files.
+
+    Two running maxima give that landing: the latest so far with its file, and the
+    latest so far of any other file than that one.
+    """
+    rows = lines.select("line_id", "source_file", "landed_at").withColumn("_own", F.struct("landed_at", "source_file"))
+    rows = running_max_before(rows, "line_id", "_own", "_top")
+    elsewhere = F.col("_top.source_file") != F.col("source_file")
+    # Whether or not this line takes the lead, the earlier of the two is then the best of the others.
+    rows = rows.withColumn("_other", F.when(elsewhere, F.least("landed_at", "_top.landed_at")))
+    rows = running_max_before(rows, "line_id", "_other", "_second")
+    ahead = F.when(elsewhere, F.col("_top.landed_at")).otherwise(F.col("_second"))
+    delay = F.greatest(F.coalesce(F.unix_micros(ahead) - F.unix_micros("landed_at"), F.lit(0)), F.lit(0))
+    return rows.withColumn("_delay", delay).groupBy("source_file").agg(
+        F.count("*").alias("n_lines"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        (F.max("_delay") > 0).alias("late"),
+        F.count_if(F.col("_delay") > 0).alias("n_late_lines"),
+        (F.max("_delay") / 1_000_000).alias("max_delay_s"),
+    )

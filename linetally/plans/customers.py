@@ -284,6 +284,27 @@ FROM s JOIN n ON s.id = n.id ORDER BY total_sum DESC, s.id LIMIT 20
 """
 
 
+def spend_by_start_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``start_year, n_customers, n_buyers, n_orders, total_sum`` over current customers."""
+    current = C.latest_by_id(ingest.valid_customer_rows(customer_lines(spark, data_dir), keep=("landed_at",)))
+    orders = ingest.ingest_orders(C.deduplicate_lines(order_lines(spark, data_dir)))
+    return C.spend_by_start_year(current, orders)
+
+
+SPEND_PER_START_YEAR_SQL = f"""
+WITH {VALID_CUSTOMERS}, {VALID_ORDERS},
+latest AS (
+  SELECT id, CASE WHEN {_calendar_month_sql('start_date')} IS NOT NULL
+             THEN CAST(string_split(start_date, '/')[3] AS INTEGER) END AS start_year
+  FROM cust QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) = 1
+),
+once AS (SELECT DISTINCT line_id, id, total FROM ord)
+SELECT start_year, count(DISTINCT c.id) AS n_customers, count(DISTINCT o.id) AS n_buyers, count(o.id) AS n_orders,
+       coalesce(sum(CASE WHEN {finite('total')} THEN total END), 0) AS total_sum
+FROM latest c LEFT JOIN once o ON c.id = o.id GROUP BY start_year
+"""
+
+
 def order_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with loaded-twice copies removed, written as a new table.
 

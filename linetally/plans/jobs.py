@@ -8,41 +8,57 @@ job writes all its reports into a new folder under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from linetally.jobs import customer_report, number_profile, wordcount, wordcount_letter
+from pyspark.sql import functions as F
+
+from linetally.jobs import (
+    current_lines,
+    customer_history,
+    customer_report,
+    number_outliers,
+    number_profile,
+    order_load,
+    wordcount,
+    wordcount_letter,
+)
+from linetally.plans.customers import MEAN_ORDER_PER_NAME_TO_THE_CENT_SQL
+from linetally.plans.sqltext import NUMBERS, VALID_CUSTOMERS, VALID_ORDERS, number, trimmed
 from linetally.session import new_location
 from linetally.sources.lines import table_path
 
 
 def wordcount_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rank, line``: the whole ranked word count, also exported as text."""
-    return wordcount.run(spark, table_path(data_dir, "corpus_lines"), new_location(spark, "wordcount"))
+    return wordcount.run(spark, table_path(data_dir, "corpus_lines"), new_location(spark, "wordcount")).select("rank", "line")
 
 
 def wordcount_letter_job(spark: SparkSession, data_dir: str, prefix: str = "s") -> DataFrame:
     """``rank, line``: ranked counts of tokens starting with ``prefix``, also exported."""
-    return wordcount_letter.run(spark, table_path(data_dir, "corpus_lines"), new_location(spark, "wordcount-letter"), prefix)
+    return wordcount_letter.run(spark, table_path(data_dir, "corpus_lines"), new_location(spark, "wordcount-letter"), prefix).select("rank", "line")
 
 
-def _customer_report(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+def _customer_report(spark: SparkSession, data_dir: str, mode: str) -> dict[str, DataFrame]:
     paths = table_path(data_dir, "customer_lines"), table_path(data_dir, "order_lines")
-    reports = customer_report.run(spark, *paths, new_location(spark, "customer-report"), mode)
-    return reports["average_per_name"].orderBy("name")
+    return customer_report.run(spark, *paths, new_location(spark, "customer-report"), mode)
+
+
+def customer_report_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four reports of validated ingest in one table, told apart by ``section``."""
+    return customer_report.in_sections(_customer_report(spark, data_dir, "validated"))
 
 
 def customer_orders_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, avg_total`` to the even cent, from validated ingest."""
-    return _customer_report(spark, data_dir, "validated")
+    return _customer_report(spark, data_dir, "validated")["average_per_name"].orderBy("name")
 
 
 def customer_orders_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, avg_total`` from the typed comma-separated scans."""
-    return _customer_report(spark, data_dir, "typed")
+    return _customer_report(spark, data_dir, "typed")["average_per_name"].orderBy("name")
 
 
 def customer_orders_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, avg_total`` from SQL over the typed scans registered as views."""
-    return _customer_report(spark, data_dir, "sql")
+    return _customer_report(spark, data_dir, "sql")["average_per_name"].orderBy("name")
 
 
 def number_profile_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +69,89 @@ def number_profile_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_profile_lenient_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row lenient profile: count, mean, lower median, sample deviation, extremes."""
     return number_profile.run(spark, table_path(data_dir, "number_lines"), new_location(spark, "number-profile"), "lenient")["profile"]
+
+
+WHOLE_CUSTOMER_REPORT_SQL = f"""
+WITH {VALID_CUSTOMERS}, {VALID_ORDERS},
+pairs AS (SELECT c.name, o.total FROM cust c JOIN ord o ON c.id = o.id),
+means AS ({MEAN_ORDER_PER_NAME_TO_THE_CENT_SQL})
+SELECT 'month' AS section, string_split(start_date, '/')[2] AS month, count(*) AS n,
+       NULL AS id, NULL AS start_date, NULL AS name, NULL AS total
+FROM cust GROUP BY 2
+UNION ALL SELECT 'customer', NULL, NULL, id, start_date, name, NULL FROM cust
+UNION ALL SELECT 'order', NULL, NULL, NULL, NULL, name, total FROM pairs
+UNION ALL SELECT 'average', NULL, NULL, NULL, NULL, name, avg_total FROM means
+"""
+
+
+def order_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, status, id, name, total``: every order line once, loaded or quarantined."""
+    paths = table_path(data_dir, "customer_lines"), table_path(data_dir, "order_lines")
+    tables = order_load.run(spark, *paths, new_location(spark, "order-load"))
+    loaded = tables["loaded"].withColumn("status", F.lit("loaded"))
+    whole = loaded.unionByName(tables["quarantine"].drop("line"), allowMissingColumns=True)
+    return whole.select("line_id", "status", "id", "name", "total")
+
+
+ORDER_LINE_STATUS_SQL = f"""
+WITH {VALID_CUSTOMERS},
+latest AS (
+  SELECT id, name FROM cust QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) = 1
+),
+parts AS (SELECT DISTINCT line_id, string_split({trimmed('line')}, ',') AS f FROM order_lines),
+checked AS (
+  SELECT line_id, {trimmed('f[1]')} AS id, {number(trimmed('f[2]'))} AS total,
+         CASE WHEN len(f) <> 2 THEN 'fields' WHEN {number(trimmed('f[2]'))} IS NULL THEN 'total' END AS reason
+  FROM parts
+)
+SELECT o.line_id, coalesce(reason, CASE WHEN c.id IS NULL THEN 'customer' ELSE 'loaded' END) AS status,
+       CASE WHEN reason IS NULL THEN o.id END AS id, CASE WHEN reason IS NULL THEN c.name END AS name,
+       CASE WHEN reason IS NULL THEN total END AS total
+FROM checked o LEFT JOIN latest c ON o.id = c.id
+"""
+
+
+def customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, version, start_date, name, valid_from, valid_to``: every version of every customer."""
+    return customer_history.run(spark, table_path(data_dir, "customer_lines"), new_location(spark, "customer-history"))["history"]
+
+
+CUSTOMER_VERSION_SPANS_SQL = f"""
+WITH {VALID_CUSTOMERS},
+compared AS (
+  SELECT *, lag([start_date, name]) OVER (PARTITION BY id ORDER BY landed_at, line_id) AS previous FROM cust
+),
+changed AS (SELECT * FROM compared WHERE previous IS DISTINCT FROM [start_date, name])
+SELECT id, row_number() OVER w AS version, start_date, name, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to
+FROM changed WINDOW w AS (PARTITION BY id ORDER BY landed_at, line_id)
+"""
+
+
+def current_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus with every line of every file once, from its latest delivery, and ``n_deliveries``."""
+    return current_lines.run(spark, table_path(data_dir, "corpus_lines"), new_location(spark, "current-lines"))["current_lines"]
+
+
+LATEST_DELIVERIES_SQL = """
+SELECT line_id, source_file, line_no, line, landed_at, count(*) OVER (PARTITION BY source_file, line_no) AS n_deliveries
+FROM corpus_lines
+QUALIFY row_number() OVER (PARTITION BY source_file, line_no ORDER BY landed_at DESC, line_id DESC) = 1
+"""
+
+
+def number_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, value, side`` for values far outside the middle half of the series."""
+    return number_outliers.run(spark, table_path(data_dir, "number_lines"), new_location(spark, "number-outliers"))["outliers"]
+
+
+OUTLYING_VALUES_SQL = f"""
+WITH {NUMBERS},
+ranked AS (SELECT value, row_number() OVER (ORDER BY value) AS r, count(*) OVER () AS n FROM vals),
+q AS (
+  SELECT max(CASE WHEN r = (n + 3) // 4 THEN value END) AS q1, max(CASE WHEN r = (3 * n + 3) // 4 THEN value END) AS q3
+  FROM ranked
+)
+SELECT line_id, value, CASE WHEN value < q1 THEN 'low' ELSE 'high' END AS side
+FROM vals, q
+WHERE value < q1 - 1.5::DOUBLE * (q3 - q1) OR value > q3 + 1.5::DOUBLE * (q3 - q1)
+"""

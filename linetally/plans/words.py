@@ -175,3 +175,41 @@ FROM c
 
 RANKED_EXPORT_LINES_SQL = _export_lines_sql("")
 PREFIX_RANKED_EXPORT_LINES_SQL = _export_lines_sql("WHERE starts_with(lower(token), 's')")
+
+
+def distinctive_words_by_file(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``source_file, rank, word, freq, n_files, score``: the words that best tell each file from the others."""
+    return W.distinctive_words(W.tokens_only(corpus(spark, data_dir), keep=("source_file",)), k)
+
+
+DISTINCTIVE_WORDS_PER_FILE_SQL = f"""
+WITH {TOKENS},
+c AS (SELECT source_file, token AS word, count(*) AS freq FROM tok GROUP BY source_file, token),
+h AS (SELECT word, count(*) AS n_files FROM c GROUP BY word),
+s AS (
+  SELECT source_file, word, freq, n_files,
+         round(freq * ln((SELECT count(DISTINCT source_file) FROM c) / n_files), 6) AS score
+  FROM c JOIN h USING (word)
+)
+SELECT source_file, row_number() OVER (PARTITION BY source_file ORDER BY score DESC, word) AS rank, word, freq, n_files, score
+FROM s QUALIFY rank <= 10
+"""
+
+
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file, its lines, landing span and how late it arrived behind other files."""
+    return W.late_files(corpus(spark, data_dir))
+
+
+LATE_FILES_SQL = """
+WITH d AS (
+  SELECT a.line_id, a.source_file, a.landed_at,
+         coalesce(epoch_us(max(b.landed_at)) - epoch_us(a.landed_at), 0) / 1e6 AS delay
+  FROM corpus_lines a LEFT JOIN corpus_lines b
+    ON b.line_id < a.line_id AND b.source_file <> a.source_file AND b.landed_at > a.landed_at
+  GROUP BY a.line_id, a.source_file, a.landed_at
+)
+SELECT source_file, count(*) AS n_lines, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       max(delay) > 0 AS late, count(*) FILTER (delay > 0) AS n_late_lines, CAST(max(delay) AS DOUBLE) AS max_delay_s
+FROM d GROUP BY source_file
+"""

@@ -97,12 +97,19 @@ def order_rejects(lines: DataFrame) -> DataFrame:
     ``reason`` is ``fields`` when the trimmed line does not have exactly two
     comma fields, else ``total``.
     """
-    parts = _order_parts(lines)
-    return parts.where(~(F.col("_ok_fields") & F.col("_total").isNotNull())).select(
-        "line_id",
-        F.when(~F.col("_ok_fields"), F.lit("fields")).otherwise(F.lit("total")).alias("reason"),
-        "line",
-    )
+    return checked_order_rows(lines).where("reason is not null").select("line_id", "reason", "line")
+
+
+def checked_order_rows(lines: DataFrame) -> DataFrame:
+    """``line_id, line, reason, id, total`` for every order line.
+
+    ``reason`` is that of :func:`order_rejects`, NULL for a valid line. ``id`` and
+    ``total`` are NULL for an invalid one.
+    """
+    reason = F.when(~F.col("_ok_fields"), "fields").when(F.col("_total").isNull(), "total")
+    checked = _order_parts(lines).withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    return checked.select("line_id", "line", "reason", F.when(valid, F.col("_id")).alias("id"), F.when(valid, F.col("_total")).alias("total"))
 
 
 def numbers_lenient(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH = "_batch"
 #: Ends the names of folders that hold everything up to their batch.
@@ -67,7 +68,7 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows
 
 
-def read_last(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+def read_last(spark: SparkSession, path: str, schema: str | StructType, before: int | None = None) -> DataFrame:
     """Rows of the last complete batch, or of the last one before number ``before``."""
     batches = _complete_batches(spark, path)
     number = max((n for n in batches if before is None or n < before), default=None)

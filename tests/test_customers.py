@@ -119,6 +119,7 @@ SQL_CASES = [
     ("latest_customers", P.LATEST_CUSTOMER_VERSIONS_SQL),
     ("top_customers_by_spend", P.TOP_SPENDING_CUSTOMERS_SQL),
     ("order_lines_dedup", P.DISTINCT_ORDER_LINES_SQL),
+    ("spend_by_start_year", P.SPEND_PER_START_YEAR_SQL),
 ]
 
 
@@ -136,6 +137,7 @@ TYPED_SQL_CASES = [
     (sql_forms.sql_customers_by_name, P.TYPED_CUSTOMER_LISTING_SQL),
     (sql_forms.sql_customer_orders, P.TYPED_JOINED_ORDERS_SQL),
     (sql_forms.sql_avg_order_by_name, P.TYPED_MEAN_ORDER_PER_NAME_SQL),
+    (sql_forms.order_total_by_customer_name, P.MEAN_ORDER_PER_NAME_TO_THE_CENT_SQL),
 ]
 
 
@@ -271,6 +273,20 @@ def test_salted_join_splits_a_hot_key_and_keeps_every_pair(spark):
     o = spark.createDataFrame(orders, "line_id long, id string, total double")
     c = spark.createDataFrame(customers, "id string, name string")
     assert [r.id for r in hot_keys(o, "id", 0.1).collect()] == ["17"]
-    got = Counter(tuple(r) for r in salted_join(c, o, "id", salts=8, hot_share=0.1).select("name", "total").collect())
+    got = Counter(tuple(r) for r in salted_join(c, o, "id", hot_share=0.1).select("name", "total").collect())
     want = Counter(tuple(r) for r in c.join(o, "id").select("name", "total").collect())
     assert got == want
+    # Id 0 has orders but no customer.
+    kept = salted_join(c, o, "id", hot_share=0.1, keep_unmatched=True)
+    assert Counter(tuple(r) for r in kept.where("name is not null").select("name", "total").collect()) == want
+    assert kept.where("name is null").count() == o.where("id = '0'").count() > 0
+
+
+def test_sql_form_rounds_like_the_dataframe_form(spark, tmp_path):
+    line_table(spark, [f"{i},1/1/2001,N{i}" for i in range(8)]).write.parquet(str(tmp_path / "customer_lines.parquet"))
+    orders = ["0,0.006", "0,0.006", "0,0", "1,1e30", "2,0.005", "3,0.015", "4,-0.015", "5,-0.005", "5,-0.006", "6,nan", "7,inf", "7,-inf"]
+    line_table(spark, orders).write.parquet(str(tmp_path / "order_lines.parquet"))
+    got = [tuple(r) for r in sql_forms.order_total_by_customer_name(spark, str(tmp_path)).collect()]
+    ok, why = rows_equal(got, [tuple(r) for r in P.avg_order_by_name_rounded(spark, str(tmp_path)).collect()])
+    assert ok, why
+    assert dict(got)["N3"] == 0.02 and dict(got)["N4"] == -0.02

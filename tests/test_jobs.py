@@ -1,12 +1,14 @@
 """Whole jobs: every report is written in full and read back."""
 
 import pytest
-from conftest import line_table
+from compare import assert_same
+from conftest import data_dir, duck, line_table
 
-from linetally.jobs import customer_report, number_profile, wordcount
+from linetally.jobs import customer_history, customer_report, number_outliers, number_profile, order_load, wordcount
 from linetally.operators import customers as C
 from linetally.operators import histogram as H
 from linetally.operators import words as W
+from linetally.plans import jobs as J
 from linetally.sources import csv_scan, ingest
 
 
@@ -79,3 +81,73 @@ def test_percentages_are_exact_for_huge_counts(spark):
         twice, total = 2 * 10_000 * row.freq, sum(counts)
         assert abs(round(row.pct * 100) * 2 * total - twice) <= total
         assert len(row.bar) == 30 * row.freq // max(counts)
+
+
+SQL_CASES = [
+    (J.customer_report_full_job, J.WHOLE_CUSTOMER_REPORT_SQL),
+    (J.order_load_job, J.ORDER_LINE_STATUS_SQL),
+    (J.customer_history_job, J.CUSTOMER_VERSION_SPANS_SQL),
+    (J.current_lines_job, J.LATEST_DELIVERIES_SQL),
+    (J.number_outliers_job, J.OUTLYING_VALUES_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", SQL_CASES)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_duckdb_statement(spark, job, sql, scale):
+    folder = data_dir(scale)
+    assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_order_load_quarantines_the_rest_and_can_run_again(spark, tmp_path):
+    people, orders, out = (str(tmp_path / name) for name in ("people", "orders", "out"))
+    line_table(spark, ["1,1/1/2001,OLD", "1,1/1/2001,NEW", "2,1/1/2001,TWO"]).write.parquet(people)
+    lines = line_table(spark, ["1,5", "01,6", "2,x", "2", "2,nan"])
+    lines.union(lines).write.parquet(orders)
+    for _ in range(2):
+        tables = order_load.run(spark, people, orders, out)
+        assert sorted((row.line_id, row.name, str(row.total)) for row in tables["loaded"].collect()) == [(1, "NEW", "5.0"), (5, "TWO", "nan")]
+        rejected = sorted((row.line_id, row.status, row.line) for row in tables["quarantine"].collect())
+        assert rejected == [(2, "customer", "01,6"), (3, "total", "2,x"), (4, "fields", "2")]
+
+
+def test_customer_history_skips_unchanged_lines_but_keeps_returns(spark, tmp_path):
+    people, out = str(tmp_path / "people"), str(tmp_path / "out")
+    names = ["A", "A", "B", "A"]
+    line_table(spark, [f"7,1/1/2001,{name}" for name in names] + ["8,1/1/2001,A"]).write.parquet(people)
+    for _ in range(2):
+        found = customer_history.run(spark, people, out)["history"].orderBy("id", "version").collect()
+        assert [(row.id, row.version, row.name) for row in found] == [("7", 1, "A"), ("7", 2, "B"), ("7", 3, "A"), ("8", 1, "A")]
+        assert [row.valid_to for row in found] == [found[1].valid_from, found[2].valid_from, None, None]
+
+
+def test_outliers_stay_out_of_the_profile(spark, tmp_path):
+    numbers = str(tmp_path / "numbers")
+    # Eight finite values with quartiles 2 and 6, so the limits are -4 and 12; a value at a limit is no outlier.
+    line_table(spark, ["-4.5", "2", "2", "5", "6", "6", "12", "1e9", "inf"]).write.parquet(numbers)
+    tables = number_outliers.run(spark, numbers, str(tmp_path / "out"))
+    assert sorted((row.value, row.side) for row in tables["outliers"].collect()) == [(-4.5, "low"), (1e9, "high")]
+    assert tables["profile"].first().n == 6 == sum(row.freq for row in tables["histogram"].collect())
+
+
+def test_outliers_of_no_values(spark, tmp_path):
+    numbers = str(tmp_path / "numbers")
+    line_table(spark, ["", "x"]).write.parquet(numbers)
+    tables = number_outliers.run(spark, numbers, str(tmp_path / "out"))
+    assert tables["outliers"].count() == tables["histogram"].count() == 0 and tables["profile"].first().n == 0
+
+
+def test_lateness_counts_only_other_files(spark):
+    rows = [(1, "a", 50), (2, "a", 10), (3, "b", 20), (4, "a", 60), (5, "a", 30), (6, "b", 60), (7, "c", 70)]
+    lines = spark.createDataFrame(rows, "line_id bigint, source_file string, seconds bigint").selectExpr(
+        "line_id", "source_file", "timestamp_seconds(seconds) AS landed_at"
+    )
+    found = {row.source_file: (row.n_lines, row.late, row.n_late_lines, row.max_delay_s) for row in W.late_files(lines).collect()}
+    # Line 2 trails only its own file; line 3 trails line 1 by 30; line 5 is later than all lines of b.
+    assert found == {"a": (4, False, 0, 0.0), "b": (2, True, 1, 30.0), "c": (1, False, 0, 0.0)}
+
+
+def test_distinctive_words_rank_common_ones_last(spark):
+    lines = line_table(spark, ["the sun the sun sun"], "a").union(line_table(spark, ["the sea the"], "b"))
+    found = [(row.source_file, row.rank, row.word, row.score) for row in W.distinctive_words(W.tokens_only(lines, ("source_file",))).collect()]
+    assert sorted(found) == [("a", 1, "sun", 2.079442), ("a", 2, "the", 0.0), ("b", 1, "sea", 0.693147), ("b", 2, "the", 0.0)]

@@ -66,6 +66,8 @@ def test_vocabulary_by_initial_totals(spark):
         ("daily_word_count", P.DAILY_WORD_FREQUENCIES_SQL),
         ("watermark_lateness", P.WATERMARK_LATENESS_SQL),
         ("ranked_frequency_lines", P.RANKED_EXPORT_LINES_SQL),
+        ("distinctive_words_by_file", P.DISTINCTIVE_WORDS_PER_FILE_SQL),
+        ("late_file_report", P.LATE_FILES_SQL),
     ],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
