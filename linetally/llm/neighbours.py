@@ -8,8 +8,9 @@ neighbours are found by comparing all vectors, and visits widen until the wanted
 share of them lies in visited leaves.
 
 The sample also tells how near a query's neighbours are at least, so that leaves
-return only what can be among them. Equal vectors are filed once, with their smallest ids, and full leaves are split
-into blocks, so that neither a common vector nor a dense region meets in one task.
+return only what can be among them. Equal vectors are filed once, with their
+smallest ids. Full leaves are split into blocks, and queries into parts that meet
+each block separately, so that no task holds more of either than a set number.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ from linetally.session import materialize
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """``sample_values`` bounds the fitting sample, in numbers; ``recall`` is what calibration must reach."""
+    """``sample_values`` bounds the fitting sample, in numbers; ``recall`` is what calibration must reach.
+
+    About ``block_rows`` vectors of a leaf and as many queries at most are compared in one group.
+    """
 
     sample_values: int = 1_500_000
     branches: int = 8
@@ -157,9 +161,10 @@ def search_neighbours(
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's ``key`` and ``score``, ties to the
     smaller key. Keys are integers; rows that share the query's key are not its
-    neighbours. Vectors that are null, zero, of another length than most, or with
-    null or non-finite components take no part; rows with a null key neither. Other
-    columns are ignored. No usable rows give no rows.
+    neighbours. Repeated rows count once, and a key with several vectors asks with
+    the smallest of them. Vectors that are null, zero, of another length than most,
+    or with null or non-finite components take no part; rows with a null key
+    neither. Other columns are ignored. No usable rows give no rows.
     """
     settings = settings or TreeSettings()
     rows = vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks")).where("id is not null")
@@ -169,7 +174,7 @@ def search_neighbours(
     rows = rows.where(usable(F.col("vector"), size))
 
     equal = Window.partitionBy("vector").orderBy("id")
-    smallest = rows.select("id", "vector").withColumn("place", F.row_number().over(equal)).where(F.col("place") <= count + 1)
+    smallest = rows.select("id", "vector").distinct().withColumn("place", F.row_number().over(equal)).where(F.col("place") <= count + 1)
     filed = materialize(smallest.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     present = filed.count()
     if not present:
@@ -188,35 +193,41 @@ def search_neighbours(
 
     element = rows.schema["vector"].dataType.simpleString()
     filed = materialize(filed.mapInArrow(file, f"vector {element}, ids array<bigint>, leaf bigint"))
-    queries = rows.where("asks").select(F.col("id").alias("query_id"), "vector")
+    queries = materialize(rows.where("asks").groupBy(F.col("id").alias("query_id")).agg(F.min("vector").alias("vector")))
+    parts = max(1, -(-queries.count() // settings.block_rows))
     leaves = {row["leaf"]: (row["rows"], row["ids"]) for row in filed.groupBy("leaf").agg(F.count("*").alias("rows"), F.sum(F.size("ids")).alias("ids")).collect()}
     enough = calibrated_visits(queries, filed, tree, sample, count, settings)
     blocks = {leaf: -(-held // settings.block_rows) for leaf, (held, _) in leaves.items()}
 
+    # Queries handled at once, so that their copies for all blocks stay few.
+    step = max(1, min(256, settings.block_rows // sum(blocks.values())))
+
+    def visit(asking: pa.RecordBatch) -> pa.RecordBatch:
+        """Each query once for every block of the leaves that it visits."""
+        asked: list[tuple[int, int, int]] = []
+        floor = np.empty(asking.num_rows)
+        vectors = as_matrix(asking.column("vector"))
+        for row, (products, known) in enumerate(zip(vectors @ tree.centres.T, vectors @ sample.T)):
+            seen, visited = 0, np.zeros(len(tree.centres), dtype=bool)
+            for visits, leaf in enumerate(tree.visits(products)):
+                if visits >= enough and seen > count:
+                    break
+                seen += leaves.get(leaf, (0, 0))[1]
+                visited[leaf] = True
+                asked += [(row, leaf, block) for block in range(blocks.get(leaf, 0))]
+            # Only vectors that the visited leaves hold, so that enough are found above it.
+            floor[row] = score_floor(known[visited[sample_leaf]], count)
+        place, leaf, block = (np.array(column, dtype=np.int64) for column in zip(*asked))
+        names = ("part", "query_id", "vector")
+        return pa.RecordBatch.from_arrays(
+            [pa.array(leaf), pa.array(block), *(asking.column(name).take(pa.array(place)) for name in names), pa.array(floor[place])],
+            names=["leaf", "block", *names, "floor"],
+        )
+
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            asked: list[tuple[int, int, int]] = []
-            floor = np.empty(batch.num_rows)
-            vectors = as_matrix(batch.column("vector"))
-            for row, products in enumerate(vectors @ tree.centres.T):
-                if row % 256 == 0:
-                    known = vectors[row : row + 256] @ sample.T
-                seen, visited = 0, np.zeros(len(tree.centres), dtype=bool)
-                for visit, leaf in enumerate(tree.visits(products)):
-                    if visit >= enough and seen > count:
-                        break
-                    seen += leaves.get(leaf, (0, 0))[1]
-                    visited[leaf] = True
-                    asked += [(row, leaf, block) for block in range(blocks.get(leaf, 0))]
-                # Only vectors that the visited leaves hold, so that enough are found above it.
-                floor[row] = score_floor(known[row % 256][visited[sample_leaf]], count)
-            place, leaf, block = (np.array(column, dtype=np.int64) for column in zip(*asked))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(leaf), pa.array(block), *(batch.column(name).take(pa.array(place)) for name in ("query_id", "vector")), pa.array(floor[place])],
-                names=["leaf", "block", "query_id", "vector", "floor"],
-            )
+            for start in range(0, batch.num_rows, step):
+                yield visit(batch.slice(start, step))
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         columns = nearest_in(asked, held, count) if asked.num_rows and held.num_rows else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
@@ -225,8 +236,11 @@ def search_neighbours(
     per_leaf = F.create_map(*(F.lit(int(x)) for pair in blocks.items() if pair[1] > 1 for x in pair)) if max(blocks.values()) > 1 else None
     of_leaf = F.coalesce(F.try_element_at(per_leaf, F.col("leaf").cast("int")), F.lit(1)) if per_leaf is not None else F.lit(1)
     held = filed.withColumn("block", F.pmod(F.xxhash64("ids"), of_leaf).cast("bigint"))
-    asked = queries.mapInArrow(ask, f"leaf bigint, block bigint, query_id bigint, vector {element}, floor double")
-    pairs = asked.groupBy("leaf", "block").cogroup(held.groupBy("leaf", "block")).applyInArrow(compare, "query_id bigint, id bigint, score double")
+    held = held.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+    asking = queries.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("bigint"))
+    asked = asking.mapInArrow(ask, f"leaf bigint, block bigint, part bigint, query_id bigint, vector {element}, floor double")
+    group = ("leaf", "block", "part")
+    pairs = asked.groupBy(*group).cogroup(held.groupBy(*group)).applyInArrow(compare, "query_id bigint, id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")

@@ -19,7 +19,7 @@ def test_neighbours_reach_calibrated_recall(spark):
     vectors[1000:2000] = vectors[1000]
     rows = [(i, vector.tolist(), "x") for i, vector in enumerate(vectors)]
     odd = [(5000, None, "x"), (5020, [0.0] * 16, "x"), (5040, [float("nan")] + [1.0] * 15, "x"), (5060, [1.0], "x"), (None, [1.0] * 16, "x"), (5080, [None] + [1.0] * 15, "x")]
-    table = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>, score string")
+    table = spark.createDataFrame(rows + rows[:40] * 30 + odd, "vec_id bigint, embedding array<float>, score string")
     settings = TreeSettings(sample_values=16_000, leaf_sample=40, block_rows=60)
     found = search_neighbours(table, F.col("vec_id") % 20 == 0, settings=settings).toPandas()
     assert found.groupby("query_id").size().to_dict() == {i: 20 for i in range(0, 3000, 20)}
