@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from linetally.session import materialize
 
 
+#: Rows of a query and a block to visit that one task makes.
+ASKED_ROWS = 50_000
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """``sample_values`` bounds the fitting sample, in numbers; ``recall`` is what calibration must reach.
@@ -194,7 +198,8 @@ def search_neighbours(
     element = rows.schema["vector"].dataType.simpleString()
     filed = materialize(filed.mapInArrow(file, f"vector {element}, ids array<bigint>, leaf bigint"))
     queries = materialize(rows.where("asks").groupBy(F.col("id").alias("query_id")).agg(F.min("vector").alias("vector")))
-    parts = max(1, -(-queries.count() // settings.block_rows))
+    n_queries = queries.count()
+    parts = max(1, -(-n_queries // settings.block_rows))
     leaves = {row["leaf"]: (row["rows"], row["ids"]) for row in filed.groupBy("leaf").agg(F.count("*").alias("rows"), F.sum(F.size("ids")).alias("ids")).collect()}
     enough = calibrated_visits(queries, filed, tree, sample, count, settings)
     blocks = {leaf: -(-held // settings.block_rows) for leaf, (held, _) in leaves.items()}
@@ -237,7 +242,9 @@ def search_neighbours(
     of_leaf = F.coalesce(F.try_element_at(per_leaf, F.col("leaf").cast("int")), F.lit(1)) if per_leaf is not None else F.lit(1)
     held = filed.withColumn("block", F.pmod(F.xxhash64("ids"), of_leaf).cast("bigint"))
     held = held.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
-    asking = queries.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("bigint"))
+    # A few queries become many rows here, so tasks are numbered by those.
+    tasks = max(1, -(-n_queries * sum(blocks.values()) // ASKED_ROWS))
+    asking = queries.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("bigint")).repartition(tasks, "query_id")
     asked = asking.mapInArrow(ask, f"leaf bigint, block bigint, part bigint, query_id bigint, vector {element}, floor double")
     group = ("leaf", "block", "part")
     pairs = asked.groupBy(*group).cogroup(held.groupBy(*group)).applyInArrow(compare, "query_id bigint, id bigint, score double")
