@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm.batches import text_bytes, text_slices
 from linetally.llm.components import connected_components
+from linetally.operators.skew import salted_join
 from linetally.session import materialize
 
 SEED = 42
@@ -210,7 +211,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     links = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link, "a bigint, b bigint")
     components = connected_components(links)
     reached = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(reached, "fingerprint", "left").select(F.col("_key").alias(key), "fingerprint", "component_id")
+    # A large group of copies shares one fingerprint.
+    return salted_join(reached, prints, "fingerprint").select(F.col("_key").alias(key), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = MOST_BITS) -> DataFrame:
