@@ -46,8 +46,8 @@ def tempered_targets(cells: DataFrame, margins: Sequence[str], power: float) ->
     parts = []
     for margin in margins:
         sums = cells.groupBy(F.col(margin).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
-        total = sums.agg(F.sum("part").alias("total"))
-        parts.append(sums.join(F.broadcast(total)).select(F.lit(margin).alias("margin"), "value", (F.col("part") / F.col("total")).alias("share")))
+        total = sums.agg(F.sum("part")).scalar()
+        parts.append(sums.select(F.lit(margin).alias("margin"), "value", (F.col("part") / total).alias("share")))
     return reduce(DataFrame.unionByName, parts)
 
 
