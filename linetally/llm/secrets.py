@@ -1,7 +1,8 @@
 """Finds credentials in texts and tells live ones from copied examples.
 
 Three kinds of strings always count: assignments to names like ``password``,
-access keys, and long hexadecimal strings. Other opaque strings are candidates.
+access keys, and long hexadecimal strings. Other opaque strings are candidates
+if they look drawn at random; links, paths, slugs and UUIDs do not.
 The whole corpus decides about them: an example from a manual turns up under
 many owners, a live credential only under its own. So every value is counted by
 distinct owners and repositories, and candidates that few owners hold are added.
@@ -43,6 +44,16 @@ KINDS = (
 OPAQUE = SecretKind("opaque", "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 #: Different characters that an opaque string needs, besides a letter and a digit.
 OPAQUE_VARIETY = 10
+#: Between these an opaque string has parts, as paths and slugs do.
+SEPARATORS = "[+/_=-]+"
+#: A change between letters and digits, or from a small letter to a capital. Random characters change often, words seldom.
+CHANGE = "(?<=[a-z])[A-Z]|(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]"
+#: Characters that an opaque string needs in parts that look random.
+RANDOM_CHARACTERS = 16
+#: UUIDs name things and open nothing by themselves.
+UUID = "(?i)(?<![0-9a-z])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
+#: Beginnings that services give to their keys.
+KEY_PREFIX = "(?<![A-Za-z0-9])(gh[opusr]_|github_pat_|glpat-|xox[abeprs]-|[rs]k_live_|AIza|eyJ)[A-Za-z0-9_-]{16}"
 #: A value under more owners is a copied example.
 MOST_OWNERS = 2
 MASK = "[secret]"
@@ -72,14 +83,28 @@ def _spans(text: Column, kind: SecretKind, rank: int) -> Column:
 def _opaque_spans(text: Column, base: Column) -> Column:
     """Opaque strings of enough variety that no span of ``base`` touches."""
     separate = lambda span: ~F.exists(base, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-    various = lambda span: _is_various(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
-    return F.filter(_spans(text, OPAQUE, len(KINDS)), lambda span: separate(span) & various(span))
+    value = lambda span: F.substring(text, span["start"] + 1, span["end"] - span["start"])
+    return F.filter(_spans(text, OPAQUE, len(KINDS)), lambda span: separate(span) & _is_various(value(span)) & _is_random(value(span)))
 
 
 def _is_various(value: Column) -> Column:
     return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(value, ""))) >= OPAQUE_VARIETY)
 
 
+def _is_random(value: Column) -> Column:
+    """Whether enough of ``value`` lies in parts without words, or it begins like a known key."""
+
+    def random_characters(part: Column) -> Column:
+        changes, size = F.regexp_count(part, F.lit(CHANGE)), F.length(part)
+        # Fewer kinds of characters leave fewer changes to see.
+        every = F.when(part.rlike("[a-z]") & part.rlike("[A-Z]"), 4).when(part.rlike("[a-z]"), 5).otherwise(7)
+        return F.when((changes >= 2) & (changes * every >= size), size).otherwise(0)
+
+    parts = F.split(F.regexp_replace(value, UUID, "-"), SEPARATORS)
+    found = F.aggregate(parts, F.lit(0), lambda total, part: total + random_characters(part))
+    return (found >= RANDOM_CHARACTERS) | value.rlike(KEY_PREFIX)
+
+
 def ownership(spans: DataFrame) -> DataFrame:
     """Per value: distinct owners, and distinct repositories summed over them. A null owner counts as one."""
     per_owner = spans.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("held"))

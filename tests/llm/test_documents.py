@@ -154,6 +154,25 @@ def test_secrets_match_regular_expressions(spark):
     assert hashlib.sha256(texts_after[10].encode()).digest() == hashlib.sha256(texts[10].encode()).digest()
 
 
+def test_links_paths_and_slugs_are_no_secrets(spark):
+    clean = [
+        "see https://www.example.com/en/some-article-2024 and https://www.youtube.com/embed/dQw4w9WgXcQ",
+        "edit src/main/utils/parser2 or lib/getHttpResponseCode200Ok",
+        "state-of-the-art-results-in-2023, doi.org/10.1038/nature/s41586-020-2649-2",
+        "uploads/550e8400-e29b-41d4-a716-446655440000/IMG_20240102_123456",
+    ]
+    keys = [
+        "Zk39aQ7xLmW2bT5u8RfY",
+        "q7Rk/2LmX9v+Tb4Wz8Ns1Yc6/Hd3Jf5Gp0KuVaEi",
+        "services/T01/B02/x8Kq2Lw9Zr4Tn6Vb1Ym3",
+        "ghp_abcdefghijklmnopqrstuvwxyzabcdefghi1",
+        "JBSW4Y3DPE2HPK3PXP5QZ7RT",
+    ]
+    texts = [*clean, *(f"use {key} now" for key in keys)]
+    docs = documents(spark, texts)
+    assert [row["text"] for row in mask_secrets(docs).orderBy("doc_id").collect()] == [*clean, *[f"use {MASK} now"] * len(keys)]
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, "x" * 40, f"s{min(i % 10, 3)}" if i % 50 else None, ("en", "fr")[i % 3 == 0], "x", 0) for i in range(20000)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("probability", F.lit(9))
