@@ -4,8 +4,10 @@ Three kinds of strings always count: assignments to names like ``password``,
 access keys, and long hexadecimal strings. Other opaque strings are candidates
 if they look drawn at random; links, paths, slugs and UUIDs do not.
 The whole corpus decides about them: an example from a manual turns up under
-many owners, a live credential only under its own. So every value is counted by
-distinct owners and repositories, and candidates that few owners hold are added.
+many owners or in many different texts, a live credential only in few of its own.
+Copies of one text say nothing about that, so uses are told apart by the words
+around the value. Every value is counted by the owners and repositories of its
+distinct uses, and candidates that few of them hold are added.
 
 Everything is DataFrame expressions. Texts are read once and never shuffled;
 only positions and value hashes move. Values under a hot hash are spread.
@@ -40,7 +42,7 @@ KINDS = (
     SecretKind("access", "AKIA[A-Z0-9]{16,}"),
     SecretKind("hex", "[0-9a-f]{24,}"),
 )
-#: Opaque strings that count if few owners hold them.
+#: Opaque strings that count if few owners and repositories hold them.
 OPAQUE = SecretKind("opaque", "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 #: Different characters that an opaque string needs, besides a letter and a digit.
 OPAQUE_VARIETY = 10
@@ -54,8 +56,12 @@ RANDOM_CHARACTERS = 16
 UUID = "(?i)(?<![0-9a-z])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
 #: Beginnings that services give to their keys.
 KEY_PREFIX = "(?<![A-Za-z0-9])(gh[opusr]_|github_pat_|glpat-|xox[abeprs]-|[rs]k_live_|AIza|eyJ)[A-Za-z0-9_-]{16}"
-#: A value under more owners is a copied example.
+#: A value that more owners, or more repositories, use in different surroundings is a copied example.
 MOST_OWNERS = 2
+MOST_REPOSITORIES = 20
+#: Characters on each side of a value that tell its uses apart, and words compared at a time.
+SURROUNDINGS = 500
+PHRASE = 3
 MASK = "[secret]"
 
 
@@ -105,9 +111,26 @@ def _is_random(value: Column) -> Column:
     return (found >= RANDOM_CHARACTERS) | value.rlike(KEY_PREFIX)
 
 
+def _use(text: Column, span: Column) -> Column:
+    """The least hash of the phrases around a span.
+
+    Equal for copies of a text, and nearly always where a few words of a copy
+    differ; seldom equal for different texts that share only a short passage.
+    """
+    before = F.greatest(F.lit(0), span["start"] - SURROUNDINGS)
+    around = F.concat_ws(" ", F.substring(text, before + 1, span["start"] - before), F.substring(text, span["end"] + 1, F.lit(SURROUNDINGS)))
+    words = F.split(F.trim(F.lower(around)), r"\s+")
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - PHRASE + 1))
+    return F.array_min(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, PHRASE))))
+
+
 def ownership(spans: DataFrame) -> DataFrame:
-    """Per value: distinct owners, and distinct repositories summed over them. A null owner counts as one."""
-    per_owner = spans.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("held"))
+    """Per value: distinct owners of its uses, and distinct repositories summed over them. A null owner counts as one.
+
+    A use that several rows share counts for one of them.
+    """
+    uses = spans.groupBy("value", "use").agg(F.min(F.struct("owner", "repository")).alias("first"))
+    per_owner = uses.select("value", "first.*").distinct().groupBy("value", "owner").agg(F.count("*").alias("held"))
     return per_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("held").alias("repositories"))
 
 
@@ -116,8 +139,8 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner
 
     Spans are sorted structs of ``start``, ``rank`` (place in ``KINDS``; opaque
     strings come after them), ``end``, ``value`` (hash), ``owners``,
-    ``repositories`` and ``copied``: whether more than ``MOST_OWNERS`` owners hold
-    the value. Spans of ``KINDS`` are reported either way, opaque strings only if
+    ``repositories`` and ``copied``: whether more than ``MOST_OWNERS`` owners or
+    ``MOST_REPOSITORIES`` repositories use the value in different texts. Spans of ``KINDS`` are reported either way, opaque strings only if
     not copied. Null and empty texts have no spans; repeated rows each get a row
     but count once; other columns are ignored; no rows give no rows.
     """
@@ -126,13 +149,11 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner
         F.col(key).alias("_key"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.col(text).alias("_text")
     )
     base = rows.withColumn("base", F.concat(*(_spans(body, kind, rank) for rank, kind in enumerate(KINDS))))
-    found = base.select(
-        F.monotonically_increasing_id().alias("_row"), "_key", "owner", "repository", F.concat("base", _opaque_spans(body, F.col("base"))).alias("spans")
-    )
-    found = materialize(found)
+    spans = F.transform(F.concat("base", _opaque_spans(body, F.col("base"))), lambda span: span.withField("use", _use(body, span)))
+    found = materialize(base.select(F.monotonically_increasing_id().alias("_row"), "_key", "owner", "repository", spans.alias("spans")))
     spans = found.select("_row", "_key", "owner", "repository", F.inline("spans"))
-    judged = salted_join(ownership(spans), spans.drop("owner", "repository"), "value")
-    judged = judged.withColumn("copied", F.col("owners") > MOST_OWNERS).where((F.col("rank") < len(KINDS)) | ~F.col("copied"))
+    judged = salted_join(ownership(spans), spans.drop("owner", "repository", "use"), "value")
+    judged = judged.withColumn("copied", (F.col("owners") > MOST_OWNERS) | (F.col("repositories") > MOST_REPOSITORIES)).where((F.col("rank") < len(KINDS)) | ~F.col("copied"))
     span = F.struct("start", "rank", "end", "value", "owners", "repositories", "copied")
     listed = judged.groupBy("_row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     touched = found.where(F.size("spans") > 0).select("_row", "_key").join(listed, "_row", "left")

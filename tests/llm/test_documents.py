@@ -127,7 +127,7 @@ def test_secrets_match_regular_expressions(spark):
         *ODD,
         'é password: "hunter22" API_KEY=abc secret=token: abcdefgh',
         "AKIA" + "B7" * 8 + " deadbeef" * 4 + " " + "0f" * 14,
-        *[f"example {key} here"] * 5,
+        *[f"example {key} here {prose(seed, 20)}" for seed in range(70, 75)],
         f"only mine {key[::-1]} x",
         "token=" + "ab12" * 6,
     ]
@@ -173,6 +173,16 @@ def test_links_paths_and_slugs_are_no_secrets(spark):
     assert [row["text"] for row in mask_secrets(docs).orderBy("doc_id").collect()] == [*clean, *[f"use {MASK} now"] * len(keys)]
 
 
+def test_copied_texts_hide_no_secret_and_one_owner_can_copy_an_example(spark):
+    live, example = "Zk39aQ7xLmW2bT5u8RfY", "x8Kq2Lw9Zr4Tn6Vb1Ym3"
+    copy = f"{prose(80, 60)} {live} {prose(81, 60)}"
+    texts = [*[copy] * 9, *(f"{prose(seed, 30)} set {example} here" for seed in range(100, 130))]
+    rows = [(i, text, "s0" if i >= 9 else f"s{i}", "en", "x", 0) for i, text in enumerate(texts)]
+    found = scan_secrets(spark.createDataFrame(rows, SCHEMA)).select("doc_id", span_list(F.col("spans")).alias("listed")).collect()
+    start = copy.index(live)
+    assert {row["doc_id"]: row["listed"] for row in found} == {i: f"opaque:{start}:{start + 20}" if i < 9 else "" for i in range(len(texts))}
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, "x" * 40, f"s{min(i % 10, 3)}" if i % 50 else None, ("en", "fr")[i % 3 == 0], "x", 0) for i in range(20000)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("probability", F.lit(9))
