@@ -39,15 +39,13 @@ class RepetitionLimits:
 
     ``min_words``: shorter repeats are ordinary language and are ignored.
     ``max_fraction``: largest part of the words that may lie in repeats.
-    ``max_repeat``: longest single repeat allowed, in words, if repeats also
-    cover ``long_fraction`` of the text: one quoted passage in a long text is fine.
+    ``max_repeat``: longest single repeat allowed, in words, however long the text is.
     ``few_words``, ``base_fraction``: the basic rule, too short or mostly repeated.
     """
 
     min_words: int = 8
     max_fraction: float = 0.3
     max_repeat: int = 50
-    long_fraction: float = 0.1
     few_words: int = 20
     base_fraction: float = 0.3
 
@@ -159,8 +157,7 @@ def score_repetition(docs: DataFrame, key: str = "doc_id", text: str = "text", l
             words, counts = encode_words(texts)
             repeated, longest, spans = repeat_cover(words, counts, limits.min_words)
             failed = (counts < limits.few_words) | (100 * repeated > round(100 * limits.base_fraction) * counts)
-            long_repeat = (longest > limits.max_repeat) & (repeated > limits.long_fraction * counts)
-            kept = ~failed & (repeated <= limits.max_fraction * counts) & ~long_repeat
+            kept = ~failed & (repeated <= limits.max_fraction * counts) & (longest <= limits.max_repeat)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("_key"),

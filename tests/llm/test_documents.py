@@ -57,6 +57,13 @@ def test_repetition_matches_window_search(spark):
     assert rows[9]["n_dup_lines"] == 1 and rows[9]["kept"]
 
 
+def test_long_repeat_is_rejected_in_a_text_of_any_length(spark):
+    passage, short = prose(7, 990), prose(8, 40)
+    texts = [f"{prose(9, 9000)} {again} {prose(10, 9000)} {again}" for again in (passage, short)]
+    rows = {row["doc_id"]: row for row in score_repetition(documents(spark, texts)).collect()}
+    assert [(rows[i]["longest_repeat"], rows[i]["base_failed"], rows[i]["kept"]) for i in (0, 1)] == [(990, False, False), (40, False, True)]
+
+
 def simhash(text: str) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
     if not words:
