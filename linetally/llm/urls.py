@@ -1,7 +1,7 @@
 """Filters URLs by rules, and by character language models where no rule fits.
 
 URLs that a rule allows or blocks teach two Markov models over characters. A
-URL without a rule is judged by the difference of its log-likelihoods under
+URL without a rule is judged, query and all, by the difference of its log-likelihoods under
 both, divided by its length. Each probability mixes all context lengths: counts
 after a long context are smoothed by the estimate after the next shorter one.
 The limit is calibrated on ruled URLs that were kept out of the counts.
@@ -56,6 +56,13 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_address(url: Column) -> Column:
+    """The whole URL, scheme and host in lower case; a null is empty."""
+    whole = F.coalesce(url, F.lit(""))
+    site = F.regexp_extract(whole, r"^(?:[^/?#:]*://)?[^/?#]*", 0)
+    return F.concat(F.translate(site, UPPER, LOWER), F.substring(whole, F.length(site) + 1, F.length(whole)))
+
+
 def fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
     """Name of the longest rule that fits, or null."""
     fits = [
@@ -114,17 +121,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], key: str = "page_id",
     """A verdict on every URL.
 
     Returns the key, ``host``, ``path``, ``rule`` (name, or null), ``verdict`` (``allow`` or
-    ``block``) and ``score``, null where a rule decides or the address is empty. A null
-    URL or one without ``://`` has empty host and path. An address without a
-    character to score, and any where no rule taught both models, is allowed at a
-    score of 0 or more. Repeated rows each get a row; other columns are ignored.
+    ``block``) and ``score``, null where a rule decides or the URL is empty. A null
+    URL or one without ``://`` has empty host and path. Rules look at host and path,
+    the models at the whole URL. One without a character to score, and any where no
+    rule taught both models, is allowed at a score of 0 or more. Repeated rows each get a row; other columns are ignored.
     """
     host, path = url_host(F.col(url)), url_path(F.col(url))
-    rows = pages.select(F.monotonically_increasing_id().alias("_row"), F.col(key).alias("_key"), host.alias("host"), path.alias("path"))
+    rows = pages.select(F.col(key).alias("_key"), host.alias("host"), path.alias("path"), url_address(F.col(url)).alias("address"))
     allowed = F.array(*(F.lit(rule.name) for rule in rules if rule.allow)).cast("array<string>")
     rows = materialize(rows.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("allowed", F.array_contains(allowed, F.col("rule"))))
     # Equal addresses are scored once; a fifth of them stays out of the counts, to calibrate.
-    addresses = rows.groupBy(F.concat("host", "path").alias("address")).agg(
+    addresses = rows.groupBy("address").agg(
         F.count_if("allowed").alias("accepted"), F.count_if(~F.col("allowed")).alias("rejected")
     )
     calibrates = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
@@ -140,7 +147,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], key: str = "page_id",
     ruled = addresses.where(calibrates & (F.col("accepted") + F.col("rejected") > 0)).select("address", (F.col("accepted") > 0).alias("allowed"))
     limit = calibrated_limit(scored.join(ruled, "address"))
 
-    free = rows.where("rule is null").withColumn("address", F.concat("host", "path"))
+    free = rows.where("rule is null")
     judged = salted_join(scored, free.where("address != ''"), "address").select("_key", "host", "path", "rule", F.col("score") >= limit, "score")
     decided = rows.where("rule is not null").select("_key", "host", "path", "rule", "allowed", F.lit(None).cast("double"))
     empty = free.where("address = ''").select("_key", "host", "path", "rule", F.lit(limit <= 0), F.lit(None).cast("double"))

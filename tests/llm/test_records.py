@@ -57,6 +57,17 @@ def test_urls_follow_rules_then_models(spark):
     assert judge_urls(spark.createDataFrame([], "page_id int, url string"), rules).count() == 0
 
 
+def test_whole_urls_are_scored(spark):
+    rules = [UrlRule(False, "net", "/"), UrlRule(True, "org", "/")]
+    good = [f"https://site{i}.org/go?to=news-{i}" for i in range(150)]
+    bad = [f"https://site{i}.net/go?to=cheap-pills-{i}" for i in range(150)]
+    free = ["https://one.com/go?to=news", "https://one.com/go?to=cheap-pills", "one.com/go?to=news", "WWW.one.com/cheap-pills"]
+    pages = spark.createDataFrame(list(enumerate(good + bad + free)), "page_id int, url string")
+    rows = judge_urls(pages, rules).where("page_id >= 300").orderBy("page_id").collect()
+    assert [row["verdict"] for row in rows] == ["allow", "block", "allow", "block"]
+    assert [(row["host"], row["path"]) for row in rows] == [("one.com", "/go")] * 2 + [("", "")] * 2
+
+
 # Made-up chat turns, some of which imitate the template's own marks.
 TURNS = [
     (1, 0, "user", "hi"),
