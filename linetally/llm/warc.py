@@ -21,11 +21,17 @@ from pyspark.sql import functions as F
 
 from linetally.llm.batches import text_slices
 
+#: What ends a tag's name. A hyphen does not: <title-bar> is an element of its own.
+NAME_END = r"(?=[\s/>]|\Z)"
 #: Parts of a page that are not text. An unclosed one runs to the end.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
+HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title){NAME_END}.*?(?:</\1\s*>|\Z)", re.S | re.I)
+TITLE = re.compile(rf"<title{NAME_END}[^>]*>(.*?)</title\s*>", re.S | re.I)
 #: Tags that end a line of text.
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|main|blockquote|pre|hr|body)\b[^>]*>", re.I)
+BREAK = re.compile(
+    r"</?(?:p|div|br|li|ul|ol|dl|dt|dd|tr|td|th|caption|table|h[1-6]|section|article|header|footer|nav|main|blockquote|pre|hr|body)"
+    rf"{NAME_END}[^>]*>",
+    re.I,
+)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 FIELDS = ("_key", "record_id", "target_uri", "date", "payload_digest")

@@ -115,3 +115,10 @@ def test_records_refer_to_their_response(spark):
     assert made[1, "conversion"]["record_id"] in metadata
     assert visible_text("a<!-- never closed") == "a" and visible_text("") == ""
     assert derive_records(spark.createDataFrame([], schema), "page_id").count() == 0
+
+
+def test_custom_elements_hide_nothing_and_cells_stay_apart():
+    for name in ("title-bar", "template-card", "style-switcher"):
+        assert visible_text(f"<p>a</p><{name}>Hi</{name}><p>whole article</p>") == "a\nHi\nwhole article"
+    assert visible_text("<title\n>no</title><style/>no</style><p>yes</p><script") == "yes"
+    assert visible_text("<table><tr><th>a</th><td>b</td></tr></table><dl><dt>c</dt><dd>d</dd></dl>") == "a\nb\nc\nd"
