@@ -33,8 +33,8 @@ from linetally.llm.batches import text_slices
 #: How the vocabulary's byte pairs expect texts to be split.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
-#: Longer white space can exceed the stack of the splitting pattern.
-LONG_SPACE = re.compile(r"[ \t\n\r\f\v]{10000,}")
+#: Longer white space can exceed the stack of the splitting pattern. These are the characters that its ``\s`` matches.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Id that ends every text.
 END = 0
 #: Windows dealt at a time. Merging costs grow with it, padding shrinks with it.

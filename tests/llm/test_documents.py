@@ -108,6 +108,26 @@ def test_packing_is_gapless_and_whole(spark):
     assert sum(sequences.values()) > 0.97 * 256 * len(sequences)
 
 
+def test_long_white_space_gets_the_ids_of_the_splitting_pattern(spark):
+    encoder = vocabulary(spark).encoder()
+    endless = " \xa0" * 600_000
+    assert encoder.decode(token_ids(encoder, endless)[:-1].tolist()) == endless
+    texts = [f"a{space * 12000}{end}" for space in ("\u3000", " \xa0", "\x85\u2003", "\n") for end in ("", "b", " b", "\xa0!")]
+
+    class Shallow:
+        """An encoder whose pattern fails on long white space."""
+
+        _encode_single_piece = encoder._encode_single_piece
+
+        def encode_to_numpy(self, text, **options):
+            if len(text) > 5000:
+                raise ValueError
+            return encoder.encode_to_numpy(text, **options)
+
+    for text in texts:
+        assert token_ids(Shallow(), text).tolist() == token_ids(encoder, text).tolist()
+
+
 def test_quality_is_learned_and_calibrated(spark):
     # Made up: shouted lines stand for bad documents.
     texts = [prose(seed, 50 + seed % 90) if seed % 3 else (prose(seed, 40).upper() + "!! ") * 3 for seed in range(400)] + ODD
