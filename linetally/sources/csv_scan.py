@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 
 from linetally.functions.numbers import parse_trimmed_number
 
-#: Fields beyond this are cut off before parsing; the parser fails on more than its limit.
+#: The parser fails on more fields. Lines with more commas are parsed without what follows their first three fields.
 MOST_FIELDS = 200_000
+#: A field: from an opening quote to the comma after the next quote that no backslash escapes, or to the line's end without one; else to the comma.
+_FIELD = r'(?>"(?s:.*?)(?<!\\)(?:\\\\)*+"[^,]*+|"(?s:.*+)|[^,]*+)'
+_FIRST_FIELDS = f"^{_FIELD}(?:,{_FIELD}){{0,2}}"
 OPTIONS = {"mode": "PERMISSIVE", "maxColumns": str(MOST_FIELDS)}
 _CUSTOMER_FIELDS = "id STRING, start_date STRING, name STRING"
 _ORDER_FIELDS = "id STRING, total STRING"
 
 
 def _records(lines: DataFrame, fields: str) -> DataFrame:
-    return lines.where(F.col("line") != "").select(
-        "line_id", F.from_csv(F.substring_index("line", ",", MOST_FIELDS), fields, OPTIONS).alias("_rec")
-    )
+    short = F.substring_index("line", ",", MOST_FIELDS) == F.col("line")
+    parsed = F.when(short, F.col("line")).otherwise(F.regexp_extract("line", _FIRST_FIELDS, 0))
+    return lines.where(F.col("line") != "").select("line_id", F.from_csv(parsed, fields, OPTIONS).alias("_rec"))
 
 
 def scan_customers(lines: DataFrame) -> DataFrame:

@@ -67,6 +67,14 @@ def test_typed_scan_has_no_field_limit_in_reach(spark):
     assert [tuple(row)[1:] for row in rows] == [("1", "a", "b"), ("2", "x,y", "n"), ('O"NEIL', " JR", "z")]
 
 
+def test_typed_scan_keeps_quoted_fields_with_very_many_commas(spark):
+    many = "," * 250_000
+    lines = [f'1,"a{many}b",n,x', f'2,d,"open{many}', f'3,"a \\"{many}\\" b",n{many}', f'"4" x,d,n{many}', f'"5",,"n" {many}']
+    rows = csv_scan.scan_customers(line_table(spark, lines)).orderBy("line_id").collect()
+    expected = [("1", f"a{many}b", "n"), ("2", "d", f"open{many}"), ("3", f'a "{many}" b', "n"), ('"4" x', "d", "n"), ("5", None, "n")]
+    assert [tuple(row)[1:] == fields for row, fields in zip(rows, expected, strict=True)] == [True] * 5
+
+
 def test_rounded_means_are_exact(spark):
     people = ingest.ingest_customers(line_table(spark, [f"{i},1/1/2001,N{i}" for i in range(4)]))
     orders = ["0,0.006", "0,0.006", "0,0", "1,1e30", "2,0.005", "3,0.015", "3,0.015"]
