@@ -73,10 +73,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of the credentials in every document."""
     found = scan_secrets(table(spark, folder, "documents"))
     base = F.filter("spans", lambda span: span["rank"] < len(KINDS))
-    counts = [
-        F.size(F.filter("spans", lambda span, rank=rank: span["rank"] == rank)).cast("bigint").alias(f"n_{kind.name}")
-        for rank, kind in enumerate(KINDS)
-    ]
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("spans", lambda span: span["rank"] == rank)).cast("bigint")
+
+    counts = [count(rank).alias(f"n_{kind.name}") for rank, kind in enumerate(KINDS)]
     copied = F.size(F.filter("spans", lambda span: span["copied"])).cast("bigint")
     return found.select(
         "doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"), copied.alias("n_copied")
