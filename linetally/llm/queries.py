@@ -15,6 +15,7 @@ from linetally.llm.repetition import score_repetition
 from linetally.llm.secrets import KINDS, scan_secrets, span_list
 from linetally.llm.simhash import near_duplicates
 from linetally.llm.urls import UrlRule, judge_urls
+from linetally.llm.whitening import whitened_components
 from linetally.session import materialize
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -97,6 +98,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return search_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every vector."""
+    return whitened_components(table(spark, folder, "embeddings"), components=8)
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
     return judge_urls(table(spark, folder, "pages"), URL_RULES)
