@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.llm.language import score_language
 from linetally.llm.mixing import byte_tokens, sample_to_targets, topic
 from linetally.llm.neighbours import search_neighbours
 from linetally.llm.packing import Vocabulary, pack_documents
@@ -103,6 +104,15 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return whitened_components(table(spark, folder, "embeddings"), components=8)
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability, by a model that never saw a seventh of them."""
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    docs = table(spark, folder, "documents")
+    # A document without an id belongs to no part, so nothing is learned from it.
+    found = score_language(docs, ~held)
+    return found.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
     return judge_urls(table(spark, folder, "pages"), URL_RULES)
