@@ -49,7 +49,10 @@ def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
 
 
 def _total(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], kind: str) -> np.ndarray:
-    """The sum over all batches of the matrix that ``measure`` gives; each task adds its own first."""
+    """The sum over all batches of the matrix that ``measure`` gives.
+
+    Each task adds its own first, then the matrices' rows are added by number.
+    """
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -60,9 +63,18 @@ def _total(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], kin
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total.tolist())], names=["i", "entries"])
 
-    entries = rows.mapInArrow(add, f"i int, entries array<{kind}>").select("i", F.posexplode("entries").alias("j", "entry"))
-    summed = entries.groupBy("i", "j").agg(F.sum("entry").alias("entry")).toPandas()
-    return summed.pivot(index="i", columns="j", values="entry").to_numpy()
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows:
+                for i, entries in zip(batch["i"].to_pylist(), _matrix(batch, "entries")):
+                    sums[i] = sums[i] + entries if i in sums else entries
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([row.tolist() for row in sums.values()])], names=["i", "entries"])
+
+    schema = f"i int, entries array<{kind}>"
+    summed = rows.mapInArrow(add, schema).repartition("i").mapInArrow(merge, schema).toPandas()
+    return np.stack(summed.sort_values("i")["entries"])
 
 
 def _main_directions(covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
