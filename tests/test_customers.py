@@ -8,6 +8,8 @@ import pytest
 from compare import assert_same, rows_equal
 from conftest import data_dir, duck, line_table
 
+from pyspark.sql import functions as F
+
 from linetally.operators import customers as C
 from linetally.plans import customers as P
 from linetally.plans import sql_forms
@@ -195,6 +197,26 @@ def test_sql_forms_equal_dataframe_forms(spark, scale):
         assert ok, why
 
 
+def test_comma_join_splits_a_hot_id_without_adaptive_execution(spark):
+    people = line_table(spark, [f"{i},1/1/2001,N{i}" for i in range(50)] + ["7,1/1/2001,TWICE"])
+    orders = line_table(spark, ["7,5"] * 6000 + [f"{i % 60},{i}" for i in range(6000)] + [",1"])
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        sql_forms.register_scans(spark, people, orders)
+        joined = sql_forms.joined_orders(spark)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 2 * 6100 + 49 * 100
+    assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
+    assert "SortMergeJoin [id" in plan and "part" in plan and "CartesianProduct" not in plan
+
+
 def test_comma_join_plans_as_equi_join(spark):
     sql_forms.register_tables(spark, data_dir("sf0.001"))
     plan = sql_forms.joined_orders(spark)._jdf.queryExecution().executedPlan().toString()

@@ -1,5 +1,7 @@
 """Whole jobs: every report is written in full and read back."""
 
+from random import Random
+
 import pytest
 from compare import assert_same
 from conftest import data_dir, duck, line_table
@@ -75,6 +77,43 @@ def test_typed_scan_keeps_quoted_fields_with_very_many_commas(spark):
     assert [tuple(row)[1:] == fields for row, fields in zip(rows, expected, strict=True)] == [True] * 5
 
 
+def fields_by_character(line):
+    """The first three fields, read one character at a time."""
+    fields, at = [], 0
+    while len(fields) < 3:
+        start, text = at, []
+        if line[at : at + 1] == '"':
+            at += 1
+            while at < len(line) and line[at] != '"':
+                at += line[at] == "\\" and line[at + 1 : at + 2] in ('"', "\\")
+                text.append(line[at])
+                at += 1
+            after = line[at + 1 :].lstrip(" \t")
+            if after[:1] not in ("", ","):
+                at = (line + ",").index(",", at)
+                text = [line[start:at]]
+            else:
+                at = len(line) - len(after)
+        else:
+            at = (line + ",").index(",", at)
+            text = [line[start:at]]
+        fields.append("".join(text) or None)
+        if at >= len(line):
+            return (*fields, None, None)[:3]
+        at += 1
+    return tuple(fields)
+
+
+def test_typed_scan_follows_the_quoting_rule(spark):
+    # Made-up lines, corrupted on purpose.
+    random = Random(11)
+    lines = ['"a"",b,c', '1,"open\\', '"A ""B"" C",x', '"A \\"B, C\\" D" \t,x', '""', '"', '"\\\\",x']
+    lines += ["".join(random.choice('"",,\\\\ab \t') for _ in range(random.randint(1, 15))) for _ in range(3000)]
+    found = [tuple(row)[1:] for row in csv_scan.scan_customers(line_table(spark, lines)).orderBy("line_id").collect()]
+    assert found[:5] == [('"a""', "b", "c"), ("1", "open\\", None), ('"A ""B"" C"', "x", None), ('A "B, C" D', "x", None), (None,) * 3]
+    assert found == [fields_by_character(line) for line in lines]
+
+
 def test_rounded_means_are_exact(spark):
     people = ingest.ingest_customers(line_table(spark, [f"{i},1/1/2001,N{i}" for i in range(4)]))
     orders = ["0,0.006", "0,0.006", "0,0", "1,1e30", "2,0.005", "3,0.015", "3,0.015"]
