@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.dates import calendar_month, calendar_year, month_token
 from linetally.functions.numbers import is_finite
-from linetally.operators.ordering import top_k, with_position
+from linetally.operators.ordering import running_max_before, top_k, with_position
 from linetally.operators.skew import salted_join
 from linetally.session import materialize
 from linetally.sources.tables import last_batch, read_latest, write_batch
@@ -280,3 +280,58 @@ def spend_by_start_year(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_orders"),
         F.coalesce(F.sum("spent"), F.lit(0.0)).alias("total_sum"),
     )
+
+
+def orders_with_versions(versions: DataFrame, orders: DataFrame) -> DataFrame:
+    """``line_id, id, total, version, start_date, name``: each order with the version current when it landed.
+
+    ``versions`` come from :func:`customer_versions`. An order that landed before its
+    id's first version, or whose id no customer has, keeps NULLs. Versions and orders
+    are put in one order by id and time, in which the last version so far is the one
+    wanted. So neither a frequent id nor one with very many versions costs more than others.
+    """
+    record = F.struct("id", "version", "start_date", "name")
+    started = versions.select(F.struct("id", F.col("valid_from").alias("at"), F.lit(0).alias("kind"), F.col("version").alias("tie")).alias("_at"), record.alias("_record"))
+    placed = orders.select(F.struct("id", F.col("landed_at").alias("at"), F.lit(1).alias("kind"), F.col("line_id").alias("tie")).alias("_at"), "line_id", "id", "total")
+    known = running_max_before(started.unionByName(placed, allowMissingColumns=True), "_at", "_record", "_last")
+    own = F.when(F.col("_last.id") == F.col("id"), F.col("_last"))
+    return known.where("_at.kind = 1").withColumn("_own", own).select("line_id", "id", "total", "_own.version", "_own.start_date", "_own.name")
+
+
+def near_names(customers: DataFrame) -> DataFrame:
+    """``name_a, name_b, n_ids_a, n_ids_b`` for all pairs of lower-case names that differ by one typing error.
+
+    ``customers`` has one row per id. An error adds, drops or replaces a character, or
+    swaps two neighbours. Names are not compared with each other. Each gives the texts
+    that remain without one of its characters, and those with two neighbours swapped.
+    Names that differ by a replacement leave the same text at the same place; in the
+    other cases the text is the other name itself. So every match is a pair.
+    """
+    names = customers.groupBy(F.lower("name").alias("name")).agg(F.count("*").alias("n_ids"))
+    names = materialize(names.where("name is not null").withColumn("_id", F.monotonically_increasing_id()))
+    places = names.withColumn("_i", F.explode(F.sequence(F.lit(0), F.length("name"))))
+
+    def key(kind: Column, text: Column) -> Column:
+        # Two independent hashes, so that no two texts meet by chance.
+        return F.struct(F.xxhash64(kind, text), F.xxhash64(text, kind)).alias("_key")
+
+    def part(start: Column | int, length: Column | int) -> Column:
+        return F.substring("name", F.lit(start) if isinstance(start, int) else start, F.lit(length) if isinstance(length, int) else length)
+
+    at, whole = F.col("_i"), F.lit(-1)
+    rest = part(at + 2, 2**31 - 1)
+    without = F.concat(part(1, at), rest)
+    swapped = F.concat(part(1, at), part(at + 2, 1), part(at + 1, 1), part(at + 3, 2**31 - 1))
+    inside = places.where(at < F.length("name"))
+    replaced = inside.select("_id", key(at, without))
+    changed = inside.select("_id", F.explode(F.array(key(whole, without), key(whole, swapped))).alias("_key"))
+    found = replaced.unionByName(changed).withColumnRenamed("_id", "_a").join(
+        replaced.unionByName(names.select("_id", key(whole, F.col("name")))).withColumnRenamed("_id", "_b"), "_key"
+    )
+    pairs = found.where("_a != _b").select(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b")).distinct()
+    first = names.select(F.col("_id").alias("_a"), F.struct("name", "n_ids").alias("_x"))
+    second = names.select(F.col("_id").alias("_b"), F.struct("name", "n_ids").alias("_y"))
+    both = pairs.join(first, "_a").join(second, "_b").select(F.least("_x", "_y").alias("_x"), F.greatest("_x", "_y").alias("_y"))
+    return both.select(
+        F.col("_x.name").alias("name_a"), F.col("_y.name").alias("name_b"), F.col("_x.n_ids").alias("n_ids_a"), F.col("_y.n_ids").alias("n_ids_b")
+    )

@@ -305,6 +305,30 @@ FROM latest c LEFT JOIN once o ON c.id = o.id GROUP BY start_year
 """
 
 
+def near_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``name_a, name_b, n_ids_a, n_ids_b``: current names that differ by one typing error."""
+    return C.near_names(C.latest_by_id(ingest.valid_customer_rows(customer_lines(spark, data_dir), keep=("landed_at",))))
+
+
+NAMES_ONE_ERROR_APART_SQL = f"""
+WITH {VALID_CUSTOMERS},
+latest AS (SELECT name FROM cust QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) = 1),
+n AS (SELECT lower(name) AS name, count(*) AS n_ids FROM latest GROUP BY 1),
+-- DuckDB measures edits in bytes, so its distance only narrows the pairs down.
+p AS (
+  SELECT a.name AS x, b.name AS y, a.n_ids AS n_ids_a, b.n_ids AS n_ids_b,
+         list_filter(range(1, length(x) + 1), lambda i: x[i] <> y[i]) AS apart
+  FROM n a JOIN n b ON a.name < b.name AND abs(length(a.name) - length(b.name)) <= 1 AND damerau_levenshtein(a.name, b.name) <= 8
+)
+SELECT x AS name_a, y AS name_b, n_ids_a, n_ids_b FROM p
+WHERE CASE length(x) - length(y)
+  WHEN 1 THEN len(list_filter(range(1, length(x) + 1), lambda i: x[:i - 1] || x[i + 1:] = y)) > 0
+  WHEN -1 THEN len(list_filter(range(1, length(y) + 1), lambda i: y[:i - 1] || y[i + 1:] = x)) > 0
+  ELSE len(apart) = 1 OR len(apart) = 2 AND apart[2] = apart[1] + 1 AND x[apart[1]] = y[apart[2]] AND x[apart[2]] = y[apart[1]]
+END
+"""
+
+
 def order_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with loaded-twice copies removed, written as a new table.
 

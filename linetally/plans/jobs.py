@@ -14,9 +14,12 @@ from linetally.jobs import (
     current_lines,
     customer_history,
     customer_report,
+    delivery_check,
     number_outliers,
     number_profile,
     order_load,
+    order_versions,
+    vocabulary,
     wordcount,
     wordcount_letter,
 )
@@ -155,3 +158,39 @@ SELECT line_id, value, CASE WHEN value < q1 THEN 'low' ELSE 'high' END AS side
 FROM vals, q
 WHERE value < q1 - 1.5::DOUBLE * (q3 - q1) OR value > q3 + 1.5::DOUBLE * (q3 - q1)
 """
+
+
+def delivery_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``delivery_id, source_file, n_sent, n_landed, n_repeated, status`` per delivery and file of the sender's log."""
+    paths = table_path(data_dir, "corpus_lines"), table_path(data_dir, "corpus_deliveries")
+    return delivery_check.run(spark, *paths, new_location(spark, "delivery-check"))["deliveries"]
+
+
+DELIVERY_STATES_SQL = """
+WITH landed AS (
+  SELECT line_id, row_number() OVER (PARTITION BY source_file, line_no, line ORDER BY line_id) > 1 AS repeated FROM corpus_lines
+),
+counted AS (
+  SELECT d.delivery_id, d.source_file, count(*) AS n_sent, count(l.line_id) AS n_landed, count(CASE WHEN repeated THEN 1 END) AS n_repeated
+  FROM corpus_deliveries d LEFT JOIN landed l ON d.line_id = l.line_id GROUP BY 1, 2
+)
+SELECT *, CASE WHEN n_landed < n_sent THEN 'short' WHEN n_repeated = n_sent THEN 'repeat' ELSE 'complete' END AS status FROM counted
+"""
+
+
+def order_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, id, total, version, start_date, name``: orders with the customer record of their time."""
+    paths = table_path(data_dir, "customer_lines"), table_path(data_dir, "order_lines")
+    return order_versions.run(spark, *paths, new_location(spark, "order-versions"))["orders"]
+
+
+ORDERS_WITH_VERSIONS_SQL = f"""
+WITH {VALID_ORDERS}, versions AS ({CUSTOMER_VERSION_SPANS_SQL})
+SELECT DISTINCT o.line_id, o.id, o.total, v.version, v.start_date, v.name
+FROM ord o LEFT JOIN versions v ON o.id = v.id AND v.valid_from <= o.landed_at AND (v.valid_to > o.landed_at OR v.valid_to IS NULL)
+"""
+
+
+def vocabulary_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``day, n_tokens, n_words, n_words_7d, n_words_30d``, the distinct words within 5 %."""
+    return vocabulary.run(spark, table_path(data_dir, "corpus_lines"), new_location(spark, "vocabulary"))["by_period"]

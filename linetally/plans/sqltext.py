@@ -55,10 +55,10 @@ cust AS (
 
 VALID_ORDERS = f"""
 oparts AS (
-  SELECT line_id, string_split({trimmed('line')}, ',') AS f FROM order_lines
+  SELECT line_id, landed_at, string_split({trimmed('line')}, ',') AS f FROM order_lines
 ),
 ord AS (
-  SELECT line_id, {trimmed('f[1]')} AS id, {number(trimmed('f[2]'))} AS total
+  SELECT line_id, landed_at, {trimmed('f[1]')} AS id, {number(trimmed('f[2]'))} AS total
   FROM oparts
   WHERE len(f) = 2 AND {number(trimmed('f[2]'))} IS NOT NULL
 )"""

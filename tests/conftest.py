@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("corpus_lines", "customer_lines", "order_lines", "number_lines")
+TABLES = ("corpus_lines", "corpus_deliveries", "customer_lines", "order_lines", "number_lines")
 
 
 def data_dir(scale: str) -> str:

@@ -136,6 +136,8 @@ SQL_CASES = [
     (J.customer_history_job, J.CUSTOMER_VERSION_SPANS_SQL),
     (J.current_lines_job, J.LATEST_DELIVERIES_SQL),
     (J.number_outliers_job, J.OUTLYING_VALUES_SQL),
+    (J.delivery_check_job, J.DELIVERY_STATES_SQL),
+    (J.order_versions_job, J.ORDERS_WITH_VERSIONS_SQL),
 ]
 
 
