@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators import customers as C
-from linetally.plans.sqltext import NUMBERS
+from linetally.plans.sqltext import NUMBERS, VALID_CUSTOMERS, VALID_ORDERS
 from linetally.session import new_location
 from linetally.sources.lines import table_path
 from linetally.streaming import queries as Q
@@ -116,3 +116,45 @@ WITH {NUMBERS}
 SELECT count(*) AS n, sum(value) AS total, avg(value) AS mean, min(value) AS minimum, max(value) AS maximum
 FROM vals
 """
+
+
+def streaming_waiting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, id, total, status, name, waited_s``: orders matched to customers that may land later."""
+    table, checkpoint = _locations(spark, "stream-waiting-orders")
+    run_to_end(Q.start_waiting_orders(spark, table_path(data_dir, "customer_lines"), table_path(data_dir, "order_lines"), table, checkpoint))
+    return read_latest(spark, f"{table}/orders", Q.RELEASED_ORDERS, ["line_id"]).drop("landed_at")
+
+
+RELEASED_ORDERS_SQL = f"""
+WITH {VALID_CUSTOMERS}, {VALID_ORDERS},
+once AS (SELECT DISTINCT line_id, id, total, landed_at FROM ord),
+firsts AS (SELECT id, min(landed_at) AS first_at FROM cust GROUP BY id),
+released AS (
+  SELECT o.*, CASE WHEN first_at <= landed_at THEN landed_at WHEN first_at <= landed_at + INTERVAL 720 HOUR THEN first_at END AS released_at,
+         CASE WHEN first_at <= landed_at THEN 'known' WHEN first_at <= landed_at + INTERVAL 720 HOUR THEN 'waited' ELSE 'unmatched' END AS status
+  FROM once o LEFT JOIN firsts f ON o.id = f.id
+)
+SELECT r.line_id, r.id, r.total, status, c.name, (epoch_us(released_at) - epoch_us(r.landed_at)) / 1e6 AS waited_s
+FROM released r LEFT JOIN cust c ON r.id = c.id AND c.landed_at <= released_at
+QUALIFY row_number() OVER (PARTITION BY r.line_id ORDER BY c.landed_at DESC, c.line_id DESC) = 1
+"""
+
+
+def streaming_silent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, last_order_at, n_orders, alert_at, back_at`` for every time that a customer stopped ordering."""
+    table, checkpoint = _locations(spark, "stream-silent-customers")
+    run_to_end(Q.start_silent_customers(spark, table_path(data_dir, "order_lines"), table, checkpoint))
+    return read_last(spark, f"{table}/alerts", Q.SILENCES)
+
+
+SILENCES_SQL = f"""
+WITH {VALID_ORDERS},
+times AS (
+  SELECT id, landed_at, sum(count(*)) OVER w AS n_orders, lead(landed_at) OVER w AS back_at
+  FROM (SELECT DISTINCT line_id, id, landed_at FROM ord) GROUP BY id, landed_at WINDOW w AS (PARTITION BY id ORDER BY landed_at)
+)
+SELECT id, landed_at AS last_order_at, CAST(n_orders AS BIGINT) AS n_orders, landed_at + INTERVAL 1440 HOUR AS alert_at, back_at
+FROM times
+WHERE (back_at IS NULL OR back_at > landed_at + INTERVAL 1440 HOUR)
+  AND landed_at + INTERVAL 1440 HOUR < (SELECT max(landed_at) FROM order_lines)
+"""

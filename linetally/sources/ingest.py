@@ -100,8 +100,8 @@ def order_rejects(lines: DataFrame) -> DataFrame:
     return checked_order_rows(lines).where("reason is not null").select("line_id", "reason", "line")
 
 
-def checked_order_rows(lines: DataFrame) -> DataFrame:
-    """``line_id, line, reason, id, total`` for every order line.
+def checked_order_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``line_id, line, reason, id, total`` plus ``keep`` columns for every order line.
 
     ``reason`` is that of :func:`order_rejects`, NULL for a valid line. ``id`` and
     ``total`` are NULL for an invalid one.
@@ -109,7 +109,7 @@ def checked_order_rows(lines: DataFrame) -> DataFrame:
     reason = F.when(~F.col("_ok_fields"), "fields").when(F.col("_total").isNull(), "total")
     checked = _order_parts(lines).withColumn("reason", reason)
     valid = F.col("reason").isNull()
-    return checked.select("line_id", "line", "reason", F.when(valid, F.col("_id")).alias("id"), F.when(valid, F.col("_total")).alias("total"))
+    return checked.select("line_id", "line", "reason", F.when(valid, F.col("_id")).alias("id"), F.when(valid, F.col("_total")).alias("total"), *keep)
 
 
 def numbers_lenient(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from linetally.functions.dates import month_token
 from linetally.functions.numbers import is_finite
 from linetally.operators import customers as C
+from linetally.operators import order_times as T
 from linetally.operators import words as W
 from linetally.operators.histogram import fixed_histogram
 from linetally.operators.ordering import top_k
@@ -47,6 +48,10 @@ MONTH_COUNTS = "month string, n bigint"
 RUNNING_PROFILE = "n bigint, total double, minimum double, maximum double"
 BUCKET_COUNTS = "lo bigint, freq bigint"
 DAILY_COUNTS = "day date, word string, freq bigint"
+CUSTOMER_ROWS = "line_id bigint, id string, name string, landed_at timestamp"
+RELEASED_ORDERS = "line_id bigint, id string, total double, landed_at timestamp, status string, name string, waited_s double"
+ORDER_SPELLS = "id string, spell bigint, first_at timestamp, last_at timestamp, n_orders bigint"
+SILENCES = "id string, last_order_at timestamp, n_orders bigint, alert_at timestamp, back_at timestamp"
 
 
 def _keep_totals(
@@ -236,6 +241,69 @@ def start_daily_word_count(
     return _keep_totals(daily, table, checkpoint, DAILY_COUNTS, ["day", "word"], every)
 
 
+def start_waiting_orders(
+    spark: SparkSession, customers_source: str, orders_source: str, table: str, checkpoint: str,
+    files_per_batch: int | None = None, every: str | None = None,
+) -> StreamingQuery:
+    """Match arriving orders to customers that may land later (see :func:`T.release_orders`).
+
+    Both tables are one stream with one record of progress. ``table``/customers keeps
+    the customer rows, ``table``/orders the state of every order. A batch settles its
+    own orders, and again those whose customer has rows in it, since a late row can
+    change them. So the result does not depend on how the input was cut into batches.
+    """
+    people_table, orders_table = f"{table}/customers", f"{table}/orders"
+    people = line_stream(spark, customers_source, files_per_batch).withColumn("_order", F.lit(False))
+    lines = people.unionByName(line_stream(spark, orders_source, files_per_batch).withColumn("_order", F.lit(True)))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        arrived = ingest.valid_customer_rows(batch.where("not _order"), keep=("landed_at",)).select("line_id", "id", "name", "landed_at")
+        write_batch(arrived, people_table, batch_id)
+        customers = read_latest(session, people_table, CUSTOMER_ROWS, ["line_id"])
+        new = ingest.valid_order_rows(C.deduplicate_lines(batch.where("_order")), keep=("landed_at",))
+        settled = read_latest(session, orders_table, RELEASED_ORDERS, ["line_id"]).select(*new.columns)
+        again = settled.join(arrived.select("id").distinct(), "id", "left_semi").select(*new.columns)
+        # An order that was loaded twice may arrive in two batches.
+        orders = materialize(C.deduplicate_lines(new.unionByName(again)))
+        # A customer without orders here has nothing to release.
+        wanted = customers.join(orders.select("id").distinct(), "id", "left_semi")
+        write_batch(T.release_orders(wanted, orders), orders_table, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(read_latest(session, people_table, CUSTOMER_ROWS, ["line_id"]), people_table)
+            compact(read_latest(session, orders_table, RELEASED_ORDERS, ["line_id"]), orders_table)
+
+    writer = lines.writeStream.outputMode("append").foreachBatch(apply)
+    writer = writer.option("checkpointLocation", checkpoint)
+    return _trigger(writer, every).start()
+
+
+def start_silent_customers(
+    spark: SparkSession, source: str, table: str, checkpoint: str,
+    files_per_batch: int | None = None, every: str | None = None,
+) -> StreamingQuery:
+    """Alerts for customers who stop ordering (see :func:`T.silences`), refreshed after every batch.
+
+    Spark's state holds the line ids seen, so that each counts once, and a few rows
+    per customer, from which ``table``/alerts is written anew. A late order that
+    breaks a silence therefore takes its alert back.
+    """
+    spells_table, alerts_table = f"{table}/spells", f"{table}/alerts"
+    lines = line_stream(spark, source, files_per_batch).dropDuplicates(["line_id"])
+    spells = T.order_spells(ingest.checked_order_rows(lines, keep=("landed_at",)))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, spells_table, batch_id)
+        current = read_latest(batch.sparkSession, spells_table, ORDER_SPELLS, ["id", "spell"])
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(current, spells_table)
+        write_batch(T.silences(current), alerts_table, batch_id)
+
+    writer = spells.writeStream.outputMode("update").foreachBatch(apply)
+    writer = writer.option("checkpointLocation", checkpoint)
+    return _trigger(writer, every).start()
+
+
 def valid_customer_names(spark: SparkSession, customer_lines_path: str) -> DataFrame:
     """``id, name`` of every valid customer line, for the order stream's join."""
     return ingest.ingest_customers(read_line_table(spark, customer_lines_path)).select("id", "name")

@@ -5,13 +5,15 @@ import os
 import tempfile
 
 import pytest
-from compare import rows_equal
-from conftest import data_dir, line_table
+from compare import assert_same, rows_equal
+from conftest import data_dir, duck, line_table
 from pyspark.sql import functions as F
 
 from linetally.operators import customers as C
 from linetally.operators import histogram as H
+from linetally.operators import order_times as T
 from linetally.operators import words as W
+from linetally.plans import streams as S
 from linetally.plans import words as PW
 from linetally.sources import ingest
 from linetally.streaming import queries as Q
@@ -160,3 +162,33 @@ def test_daily_counts_drop_late_rows_and_only_those(spark, tmp_path):
         table = str(tmp_path / lateness.replace(" ", "-"))
         run_to_end(Q.start_daily_word_count(spark, source, table, f"{table}-checkpoint", lateness=lateness, files_per_batch=1))
         assert {row.word for row in read_latest(spark, table, Q.DAILY_COUNTS, ["day", "word"]).collect()} == words
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_orders_in_time_match_duckdb(spark, scale):
+    assert_same(S.streaming_waiting_orders(spark, data_dir(scale)), duck(data_dir(scale)), S.RELEASED_ORDERS_SQL)
+    assert_same(S.streaming_silent_customers(spark, data_dir(scale)), duck(data_dir(scale)), S.SILENCES_SQL)
+
+
+def test_orders_in_time_do_not_depend_on_batches(spark):
+    work = tempfile.mkdtemp(prefix="stream-times-")
+    source = {name: os.path.join(work, name) for name in ("customer_lines", "order_lines")}
+    chunks = {name: _split(spark, name, 4, os.path.join(work, f"{name}-chunks"))[1] for name in source}
+    table, silent = os.path.join(work, "table"), os.path.join(work, "silent")
+    for part in (slice(0, 2), slice(2, 4)):
+        for name, folder in source.items():
+            _land(chunks[name][part], folder)
+        run_to_end(Q.start_waiting_orders(spark, source["customer_lines"], source["order_lines"], table, f"{table}-progress", files_per_batch=1))
+        run_to_end(Q.start_silent_customers(spark, source["order_lines"], silent, f"{silent}-progress", files_per_batch=1))
+    released = read_latest(spark, f"{table}/orders", Q.RELEASED_ORDERS, ["line_id"]).drop("landed_at")
+    assert_same(released, duck(data_dir("sf0.01")), S.RELEASED_ORDERS_SQL)
+    assert_same(read_last(spark, f"{silent}/alerts", Q.SILENCES), duck(data_dir("sf0.01")), S.SILENCES_SQL)
+
+
+def test_silence_ends_with_the_sixtieth_day(spark):
+    start = datetime.datetime(2024, 1, 1, 12)
+    after = lambda days, micros=0: start + datetime.timedelta(days=days, microseconds=micros)
+    rows = [("a", start), ("a", start), ("a", after(60)), ("a", after(121)), ("b", after(60, 1)), ("", after(121)), (None, after(120, 2))]
+    orders = spark.createDataFrame(rows, "id string, landed_at timestamp")
+    found = sorted((row.id, row.last_order_at, row.n_orders, row.back_at) for row in T.silences(T.order_spells(orders)).collect())
+    assert found == [("a", after(60), 3, after(121)), ("b", after(60, 1), 1, None)]
