@@ -15,6 +15,7 @@ only positions and value hashes move. Values under a hot hash are spread.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -44,6 +45,9 @@ KINDS = (
 )
 #: Opaque strings that count if few owners and repositories hold them.
 OPAQUE = SecretKind("opaque", "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
+#: Stands for what other spans take when opaque strings are looked for. No text holds this character.
+TAKEN = "\uffff"
+UNTAKEN = SecretKind("opaque", OPAQUE.pattern.replace("=-]", f"={TAKEN}-]"))
 #: Different characters that an opaque string needs, besides a letter and a digit.
 OPAQUE_VARIETY = 10
 #: Between these an opaque string has parts, as paths and slugs do.
@@ -62,35 +66,81 @@ MOST_REPOSITORIES = 20
 #: Characters on each side of a value that tell its uses apart, and words compared at a time.
 SURROUNDINGS = 500
 PHRASE = 3
+#: Array items merged one after another.
+BLOCK = 128
 MASK = "[secret]"
 
 
-def _spans(text: Column, kind: SecretKind, rank: int) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often its lambda functions read it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _merged_before(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For every place of an array, all values before it merged, 0 for none.
+
+    Growing an array copies it, so this is done in blocks, then over the blocks.
+    """
+
+    def scan(items: Column, start: Column) -> Column:
+        seen = F.struct(start.alias("at"), F.array().cast("array<int>").alias("out"))
+        step = lambda s, item: F.struct(merge(s["at"], item).alias("at"), F.concat(s["out"], F.array(s["at"])).alias("out"))
+        return F.aggregate(items, seen, step, lambda s: s["out"])
+
+    def scan_all(blocks: Column) -> Column:
+        starts = scan(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), merge)), F.lit(0))
+        return F.flatten(F.zip_with(blocks, starts, scan))
+
+    def cut(items: Column) -> Column:
+        first = F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int"))
+        return F.transform(first, lambda at: F.slice(items, at * BLOCK + 1, BLOCK))
+
+    return _once(_once(values, cut), scan_all)
+
+
+def _chunks(text: Column) -> Column:
+    """The text in pieces of equal length, so that a place in it is reached without reading from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{SURROUNDINGS}}}"), F.lit(0))
+
+
+def _cut(chunks: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, of which the latter may lie behind its end."""
+    first = F.floor(start / SURROUNDINGS).cast("int")
+    count = F.floor(end / SURROUNDINGS).cast("int") - first + 1
+    return F.substring(F.array_join(F.slice(chunks, first + 1, count), ""), start - first * SURROUNDINGS + 1, end - start)
+
+
+def _replaced(chunks: Column, spans: Column, fill: Callable[[Column, Column], Column]) -> Column:
+    """The text with each of the sorted ``spans`` replaced by ``fill``, given the span and where earlier ones end."""
+    ends = _merged_before(F.transform(spans, lambda span: span["end"]), lambda at, end: F.greatest(at, end))
+    parts = F.zip_with(spans, ends, lambda span, at: F.concat(_cut(chunks, at, F.greatest(at, span["start"])), fill(span, at)))
+    last = F.array_max(F.transform(spans, lambda span: span["end"]))
+    return F.concat(F.array_join(parts, ""), _cut(chunks, last, last + F.size(chunks) * SURROUNDINGS))
+
+
+NO_SPANS = "array<struct<start:int,rank:int,end:int,value:bigint>>"
+
+
+def _spans(text: Column, kind: SecretKind, rank: int, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
     """All matches as structs of start, rank, end and value hash, in code points, end exclusive."""
     pattern = F.lit(kind.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     values = F.regexp_extract_all(text, pattern, F.lit(kind.group))
-    # The text between the matches gives their positions.
-    parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
-    nothing = F.array().cast("array<struct<start:int,rank:int,end:int,value:bigint>>")
+    # The text between the matches gives their positions; after the last stands one more.
+    gaps = F.slice(F.split(text, kind.pattern, -1), 1, F.size(matches))
+    parts = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(matches, F.length).alias("length"), values.alias("value"))
+    before = _merged_before(F.transform(parts, lambda part: part["gap"] + part["length"]), lambda at, size: at + size)
 
-    def add(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.xxhash64(part["value"]).alias("value"))
-        wanted = F.length(part["value"]) >= kind.least
-        return F.struct(end.alias("at"), F.when(wanted, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
+    def span(part: Column, at: Column) -> Column:
+        start = at + part["gap"]
+        place = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + part["length"]).alias("end"), F.xxhash64(part["value"]).alias("value"))
+        return F.when((F.length(part["value"]) >= kind.least) & wanted(part["value"]), place)
 
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-    found = F.aggregate(F.filter(parts, lambda part: part["match"].isNotNull()), start, add, lambda seen: seen["spans"])
-    return F.when(text.rlike(kind.pattern), found).otherwise(nothing)
+    return F.when(text.rlike(kind.pattern), F.array_compact(F.zip_with(parts, before, span))).otherwise(F.array().cast(NO_SPANS))
 
 
-def _opaque_spans(text: Column, base: Column) -> Column:
-    """Opaque strings of enough variety that no span of ``base`` touches."""
-    separate = lambda span: ~F.exists(base, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-    value = lambda span: F.substring(text, span["start"] + 1, span["end"] - span["start"])
-    return F.filter(_spans(text, OPAQUE, len(KINDS)), lambda span: separate(span) & _is_various(value(span)) & _is_random(value(span)))
+def _is_opaque(value: Column) -> Column:
+    return ~F.contains(value, F.lit(TAKEN)) & _is_various(value) & _is_random(value)
 
 
 def _is_various(value: Column) -> Column:
@@ -111,17 +161,20 @@ def _is_random(value: Column) -> Column:
     return (found >= RANDOM_CHARACTERS) | value.rlike(KEY_PREFIX)
 
 
-def _use(text: Column, span: Column) -> Column:
+def _use(chunks: Column, span: Column) -> Column:
     """The least hash of the phrases around a span.
 
     Equal for copies of a text, and nearly always where a few words of a copy
     differ; seldom equal for different texts that share only a short passage.
     """
     before = F.greatest(F.lit(0), span["start"] - SURROUNDINGS)
-    around = F.concat_ws(" ", F.substring(text, before + 1, span["start"] - before), F.substring(text, span["end"] + 1, F.lit(SURROUNDINGS)))
-    words = F.split(F.trim(F.lower(around)), r"\s+")
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - PHRASE + 1))
-    return F.array_min(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, PHRASE))))
+    around = F.concat_ws(" ", _cut(chunks, before, span["start"]), _cut(chunks, span["end"], span["end"] + SURROUNDINGS))
+
+    def least(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - PHRASE + 1))
+        return F.array_min(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, PHRASE))))
+
+    return _once(F.split(F.trim(F.lower(around)), r"\s+"), least)
 
 
 def ownership(spans: DataFrame) -> DataFrame:
@@ -148,8 +201,13 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner
     rows = docs.select(
         F.col(key).alias("_key"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.col(text).alias("_text")
     )
-    base = rows.withColumn("base", F.concat(*(_spans(body, kind, rank) for rank, kind in enumerate(KINDS))))
-    spans = F.transform(F.concat("base", _opaque_spans(body, F.col("base"))), lambda span: span.withField("use", _use(body, span)))
+    base = rows.withColumn("base", F.sort_array(F.concat(*(_spans(body, kind, rank) for rank, kind in enumerate(KINDS)))))
+    suspect = (F.size("base") > 0) | body.rlike(OPAQUE.pattern)
+    base = base.withColumn("chunks", F.when(suspect, _chunks(body)))
+    taken = lambda span, at: F.repeat(F.lit(TAKEN), F.greatest(F.lit(0), span["end"] - F.greatest(at, span["start"])))
+    base = base.withColumn("rest", F.when(F.size("base") > 0, _replaced(F.col("chunks"), F.col("base"), taken)).otherwise(body))
+    base = base.withColumn("all", F.concat("base", _spans(F.col("rest"), UNTAKEN, len(KINDS), _is_opaque)))
+    spans = F.transform("all", lambda span: span.withField("use", _use(F.col("chunks"), span)))
     found = materialize(base.select(F.monotonically_increasing_id().alias("_row"), "_key", "owner", "repository", spans.alias("spans")))
     spans = found.select("_row", "_key", "owner", "repository", F.inline("spans"))
     judged = salted_join(ownership(spans), spans.drop("owner", "repository", "use"), "value")
@@ -170,14 +228,8 @@ def span_list(spans: Column) -> Column:
 
 def _masked(text: Column, spans: Column) -> Column:
     """``text`` with each span, or the part of it after an earlier span, replaced by one ``MASK``."""
-
-    def step(seen: Column, span: Column) -> Column:
-        gap = F.substring(text, seen["at"] + 1, span["start"] - seen["at"])
-        fresh = F.when(span["start"] >= seen["at"], F.concat(gap, F.lit(MASK))).otherwise(F.lit(""))
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), F.concat(seen["out"], fresh).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, step, lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))))
+    mask = lambda span, at: F.when(span["start"] >= at, MASK).otherwise("")
+    return F.when(F.size(spans) > 0, _once(_chunks(text), lambda chunks: _replaced(chunks, spans, mask))).otherwise(text)
 
 
 def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:

@@ -4,6 +4,9 @@ For each WARC response two records are made: a ``conversion`` with the page's
 visible text, and ``metadata`` with the source's HTTP headers, digest and title.
 Both refer to the response, and the metadata names the conversion made with it.
 Identifiers follow from the response's own, so a repeated run gives the same.
+
+Chunked and compressed bodies are undone first. Bodies of media types that are not
+text, or in an encoding that is not known here, give an empty text.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -25,14 +29,20 @@ from linetally.llm.batches import text_slices
 NAME_END = r"(?=[\s/>]|\Z)"
 #: Parts of a page that are not text. An unclosed one runs to the end.
 HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title){NAME_END}.*?(?:</\1\s*>|\Z)", re.S | re.I)
-TITLE = re.compile(rf"<title{NAME_END}[^>]*>(.*?)</title\s*>", re.S | re.I)
+#: What follows a tag's name. A tag that never closes takes the rest of the page.
+TAG_REST = r"[^>]*(?:>|\Z)"
+TITLE = re.compile(rf"<title{NAME_END}{TAG_REST}", re.I)
+TITLE_END = re.compile(r"</title\s*>", re.I)
 #: Tags that end a line of text.
 BREAK = re.compile(
     r"</?(?:p|div|br|li|ul|ol|dl|dt|dd|tr|td|th|caption|table|h[1-6]|section|article|header|footer|nav|main|blockquote|pre|hr|body)"
-    rf"{NAME_END}[^>]*>",
+    rf"{NAME_END}{TAG_REST}",
     re.I,
 )
-TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
+TAG = re.compile(rf"</?[a-zA-Z!?]{TAG_REST}")
+#: Media types with markup. Other types of text are taken as they are.
+MARKUP = re.compile(r"html|xml", re.I)
+PLAIN = re.compile(r"text/|json|javascript", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 FIELDS = ("_key", "record_id", "target_uri", "date", "payload_digest")
 
@@ -50,16 +60,73 @@ def split_response(block: bytes) -> tuple[list[str], bytes]:
     return (head.decode("latin-1").split("\r\n"), body) if gap else ([], block)
 
 
-def decoded(body: bytes, headers: list[str]) -> str:
-    """The body by the charset that its headers name, UTF-8 if none or unknown; bad bytes are replaced."""
-    types = [header for header in headers if header.lower().startswith("content-type:")]
-    named = CHARSET.search(types[0]) if types else None
+def header(headers: list[str], name: str) -> str:
+    """The value of the first header of that name, empty if there is none."""
+    return next((line.partition(":")[2].strip() for line in headers if line.lower().startswith(f"{name}:")), "")
+
+
+def without_chunks(body: bytes) -> bytes:
+    """The joined chunks of a chunked body. One that was archived without its chunk sizes stays."""
+    parts, at = [], 0
+    while at < len(body):
+        end = body.find(b"\r\n", at)
+        try:
+            size = int(body[at:end].partition(b";")[0], 16)
+        except ValueError:
+            return b"".join(parts) or body
+        if end < 0 or size <= 0:
+            break
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + 4 + size
+    return b"".join(parts)
+
+
+def decompressed(body: bytes, encoding: str) -> bytes:
+    """The body before ``encoding``, as far as it is whole; empty if the encoding is not known."""
+    if encoding in ("", "identity"):
+        return body
+    if encoding not in ("gzip", "x-gzip", "deflate"):
+        return b""
+    # Some servers send deflated bodies without a header, and some archives keep only the name of an encoding.
+    for form in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        try:
+            return zlib.decompressobj(form).decompress(body)
+        except zlib.error:
+            continue
+    return body
+
+
+def payload(headers: list[str], body: bytes) -> bytes:
+    """The body as its page was written, without transfer and content encodings."""
+    if "chunked" in header(headers, "transfer-encoding").lower():
+        body = without_chunks(body)
+    for encoding in reversed(header(headers, "content-encoding").lower().split(",")):
+        body = decompressed(body, encoding.strip())
+    return body
+
+
+def decoded(body: bytes, media_type: str) -> str:
+    """The body by the charset that its type names, UTF-8 if none or unknown; bad bytes are replaced."""
+    named = CHARSET.search(media_type)
     try:
         return body.decode(named[1] if named else "utf-8", errors="replace")
     except LookupError:
         return body.decode("utf-8", errors="replace")
 
 
+def text_and_title(headers: list[str], body: bytes) -> tuple[str, str]:
+    """The text that a reader of the response sees, and the page's title."""
+    media_type = header(headers, "content-type")
+    if media_type and not MARKUP.search(media_type) and not PLAIN.search(media_type):
+        return "", ""
+    page = decoded(payload(headers, body), media_type)
+    if media_type and not MARKUP.search(media_type):
+        return "\n".join(line for line in map(str.strip, page.splitlines()) if line), ""
+    title = TITLE.search(page)
+    end = TITLE_END.search(page, title.end()) if title else None
+    return visible_text(page), one_line(html.unescape(page[title.end() : end.start()])) if end else ""
+
+
 def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
@@ -82,16 +149,14 @@ def record(headers: dict[str, str], block: bytes) -> bytes:
 def derive(source: dict[str, str | None], block: bytes) -> list[tuple[str, str, str, bytes]]:
     """Type, id, block digest and bytes of both records for one response."""
     headers, body = split_response(block)
-    page = decoded(body, headers)
-    text = visible_text(page)
-    title = TITLE.search(page)
+    text, title = text_and_title(headers, body)
     origin = one_line(source["record_id"])
     made = {kind: derived_id(origin, kind) for kind in ("conversion", "metadata")}
     fields = [
         ("source-payload-digest", one_line(source["payload_digest"]) or digest(body)),
         ("source-payload-length", str(len(body))),
-        ("title", one_line(html.unescape(title[1])) if title else ""),
-        *(("source-http-header", one_line(header)) for header in headers),
+        ("title", title),
+        *(("source-http-header", one_line(line)) for line in headers),
     ]
     blocks = {"conversion": text.encode(), "metadata": "".join(f"{name}: {value}\r\n" for name, value in fields if value).encode()}
     records = []

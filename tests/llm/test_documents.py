@@ -181,6 +181,14 @@ def test_secrets_match_regular_expressions(spark):
     assert hashlib.sha256(texts_after[10].encode()).digest() == hashlib.sha256(texts[10].encode()).digest()
 
 
+def test_thousands_of_secrets_in_one_text(spark):
+    # Made-up keys.
+    keys = [hashlib.md5(str(i).encode()).hexdigest() for i in range(5000)]
+    docs = documents(spark, ["é " + " ".join(keys) + " end"])
+    assert scan_secrets(docs).select(span_list(F.col("spans"))).first()[0] == ",".join(f"hex:{2 + 33 * i}:{34 + 33 * i}" for i in range(5000))
+    assert mask_secrets(docs).first()["text"] == "é " + " ".join([MASK] * 5000) + " end"
+
+
 def test_links_paths_and_slugs_are_no_secrets(spark):
     clean = [
         "see https://www.example.com/en/some-article-2024 and https://www.youtube.com/embed/dQw4w9WgXcQ",

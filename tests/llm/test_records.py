@@ -1,7 +1,10 @@
 """Operators on vectors, URLs, conversations and web records, against plain Python."""
 
 import base64
+import gzip
 import hashlib
+import time
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from linetally.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from linetally.llm.neighbours import TreeSettings, search_neighbours
 from linetally.llm.urls import UrlRule, judge_urls
-from linetally.llm.warc import derive_records, visible_text
+from linetally.llm.warc import derive_records, text_and_title, visible_text
 
 
 def test_neighbours_reach_calibrated_recall(spark):
@@ -117,6 +120,34 @@ def test_records_refer_to_their_response(spark):
     assert derive_records(spark.createDataFrame([], schema), "page_id").count() == 0
 
 
+def test_encoded_bodies_read_like_plain_ones():
+    page = "<title>T</title><p>Café</p>\n<p>au lait</p>".encode()
+    squeezed, bare = gzip.compress(page), zlib.compressobj(wbits=-15)
+    chunked = b"".join(b"%x;x=1\r\n%s\r\n" % (len(part), part) for part in (squeezed[:10], squeezed[10:])) + b"0\r\n\r\n"
+    html = "Content-Type: text/html"
+    cases = [
+        ([html], page),
+        ([html, "Content-Encoding: gzip"], squeezed),
+        ([html, "content-encoding: deflate"], zlib.compress(page)),
+        ([html, "Content-Encoding: deflate"], bare.compress(page) + bare.flush()),
+        ([html, "Transfer-Encoding: chunked", "Content-Encoding: gzip"], chunked),
+        # Archived already decoded, with the headers kept.
+        ([html, "Transfer-Encoding: chunked", "Content-Encoding: gzip"], page),
+    ]
+    for headers, body in cases:
+        assert text_and_title(headers, body) == ("Café\nau lait", "T")
+    assert text_and_title(["Content-Type: image/png"], b"\x89PNG <p>x</p>") == ("", "")
+    assert text_and_title([html, "Content-Encoding: br"], b"\x8b\x02") == ("", "")
+    assert text_and_title(["Content-Type: text/plain"], b" a < b\r\n\r\n<p>") == ("a < b\n<p>", "")
+
+
+def test_very_many_unclosed_tags_take_no_time():
+    started = time.monotonic()
+    for tag in ("<a ", "<p ", "<title ", "<title>", "<!-- ", "<script>"):
+        text_and_title([], b"text" + tag.encode() * 100_000)
+    assert time.monotonic() - started < 10
+
+
 def test_custom_elements_hide_nothing_and_cells_stay_apart():
     for name in ("title-bar", "template-card", "style-switcher"):
         assert visible_text(f"<p>a</p><{name}>Hi</{name}><p>whole article</p>") == "a\nHi\nwhole article"
