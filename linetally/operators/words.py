@@ -234,6 +234,29 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return found.select("_last.line_id", "source_file", "line_no", "_last.line", "_last.landed_at", "n_deliveries")
 
 
+#: Characters that no word begins or ends with: all but letters, marks and numbers.
+_EDGE = r"[^\p{L}\p{M}\p{N}]"
+
+
+def bare_word(token: str | Column) -> Column:
+    """The token in lower case, without punctuation at either end; empty if nothing else remains."""
+    col = F.col(token) if isinstance(token, str) else token
+    # Only after a letter can the last punctuation begin, so each run of it is read once.
+    return F.regexp_replace(F.lower(col), rf"^{_EDGE}++|(?<!{_EDGE}){_EDGE}++$", "")
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """``word, source_file, freq, line_nos``: every word of every file, with the lines that hold it.
+
+    Occurrences are counted per line first, so that a frequent word reaches its
+    list of lines as one row a line.
+    """
+    tokens = lines.select("source_file", "line_no", F.explode(split_ws("line")).alias("token"))
+    words = tokens.select("source_file", "line_no", bare_word("token").alias("word")).where(F.col("word") != "")
+    per_line = words.groupBy("word", "source_file", "line_no").agg(F.count("*").alias("n"))
+    return per_line.groupBy("word", "source_file").agg(F.sum("n").alias("freq"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+
+
 def late_files(lines: DataFrame) -> DataFrame:
     """How late each file's lines arrived behind lines of other files.
 

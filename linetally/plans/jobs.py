@@ -20,11 +20,12 @@ from linetally.jobs import (
     order_load,
     order_versions,
     vocabulary,
+    word_index,
     wordcount,
     wordcount_letter,
 )
 from linetally.plans.customers import MEAN_ORDER_PER_NAME_TO_THE_CENT_SQL
-from linetally.plans.sqltext import NUMBERS, VALID_CUSTOMERS, VALID_ORDERS, number, trimmed
+from linetally.plans.sqltext import NUMBERS, VALID_CUSTOMERS, VALID_ORDERS, WS, number, trimmed
 from linetally.session import new_location
 from linetally.sources.lines import table_path
 
@@ -194,3 +195,18 @@ FROM ord o LEFT JOIN versions v ON o.id = v.id AND v.valid_from <= o.landed_at A
 def vocabulary_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``day, n_tokens, n_words, n_words_7d, n_words_30d``, the distinct words within 5 %."""
     return vocabulary.run(spark, table_path(data_dir, "corpus_lines"), new_location(spark, "vocabulary"))["by_period"]
+
+
+def word_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, source_file, freq, line_nos``: where every word of the corpus stands."""
+    return word_index.run(spark, table_path(data_dir, "corpus_lines"), new_location(spark, "word-index"))["index"]
+
+
+WORD_PLACES_SQL = f"""
+WITH current AS ({LATEST_DELIVERIES_SQL}),
+tokens AS (SELECT source_file, line_no, unnest(string_split_regex(line, '{WS}+')) AS token FROM current),
+words AS (
+  SELECT regexp_replace(lower(token), '^[^\\pL\\pM\\pN]+|[^\\pL\\pM\\pN]+$', '', 'g') AS word, source_file, line_no FROM tokens
+)
+SELECT word, source_file, count(*) AS freq, list_sort(list(DISTINCT line_no)) AS line_nos FROM words WHERE word <> '' GROUP BY 1, 2
+"""

@@ -138,6 +138,7 @@ SQL_CASES = [
     (J.number_outliers_job, J.OUTLYING_VALUES_SQL),
     (J.delivery_check_job, J.DELIVERY_STATES_SQL),
     (J.order_versions_job, J.ORDERS_WITH_VERSIONS_SQL),
+    (J.word_index_job, J.WORD_PLACES_SQL),
 ]
 
 
@@ -200,3 +201,11 @@ def test_distinctive_words_rank_common_ones_last(spark):
     lines = line_table(spark, ["the sun the sun sun"], "a").union(line_table(spark, ["the sea the"], "b"))
     found = [(row.source_file, row.rank, row.word, row.score) for row in W.distinctive_words(W.tokens_only(lines, ("source_file",))).collect()]
     assert sorted(found) == [("a", 1, "sun", 2.079442), ("a", 2, "the", 0.0), ("b", 1, "sea", 0.693147), ("b", 2, "the", 0.0)]
+
+
+def test_index_words_have_no_punctuation_around_them(spark):
+    lines = line_table(spark, ["«L'Eau, l'eau» — peut-être!", "", "(où) ou OU... e\u0301t", "-" * 100_000 + "a" + "-" * 100_000 + "b"], "f")
+    found = {row.word: (row.freq, row.line_nos) for row in W.word_index(lines).collect()}
+    long = found.pop("a" + "-" * 100_000 + "b")
+    assert long == (1, [4])
+    assert found == {"l'eau": (2, [1]), "peut-être": (1, [1]), "où": (1, [3]), "ou": (2, [3]), "e\u0301t": (1, [3])}
