@@ -11,7 +11,7 @@ index inside its partition to its partition's offset.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,21 +62,31 @@ def top_k(df: DataFrame, order: Sequence[str | Column], k: int, name: str = "ran
     return head.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("bigint"))
 
 
-def running_max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
-    """``df`` plus ``name``: the largest ``value`` among rows earlier in ``order``.
+def _running_before(df: DataFrame, order: Sequence[str | Column], value: str, name: str, fold: Callable, combine: Callable) -> DataFrame:
+    """``df`` plus ``name``: ``fold`` of ``value`` over the rows earlier in ``order``; NULL for the first row.
 
-    NULL for the first row. Computed like :func:`with_position`: per range
-    partition the largest value, a running maximum over those few rows for
-    what lies before each partition, and a window inside each partition.
+    Computed like :func:`with_position`: ``fold`` per range partition, a running
+    one over those few rows for what lies before each partition, and a window
+    inside each partition. ``combine`` joins the two.
     """
+    keys = _as_columns(order)
     tagged = materialize(
-        df.repartitionByRange(order).sortWithinPartitions(order).withColumn("_part", F.spark_partition_id())
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_part", F.spark_partition_id())
     )
-    peaks = tagged.groupBy("_part").agg(F.max(value).alias("_peak"))
+    parts = tagged.groupBy("_part").agg(fold(value).alias("_whole"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = peaks.select("_part", F.max("_peak").over(before).alias("_carried"))
-    inside = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumn("_local", F.max(value).over(inside))
+    carried = parts.select("_part", fold("_whole").over(before).alias("_carried"))
+    inside = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", fold(value).over(inside))
     joined = local.join(F.broadcast(carried), "_part")
-    best = F.greatest(F.col("_carried"), F.col("_local"))
-    return joined.select(*df.columns, best.alias(name))
+    return joined.select(*df.columns, combine(F.col("_carried"), F.col("_local")).alias(name))
+
+
+def running_max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """``df`` plus ``name``: the largest ``value`` among rows earlier in ``order``; NULL for the first row."""
+    return _running_before(df, [order], value, name, F.max, F.greatest)
+
+
+def running_sum_before(df: DataFrame, order: Sequence[str | Column], value: str, name: str) -> DataFrame:
+    """``df`` plus ``name``: the sum of ``value`` over rows earlier in ``order``, which must not tie; 0 for the first row."""
+    return _running_before(df, order, value, name, F.sum, lambda *sums: sum(F.coalesce(part, F.lit(0)) for part in sums))

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linetally.operators import passages, phrases
 from linetally.operators import words as W
+from linetally.plans.jobs import LATEST_DELIVERIES_SQL
 from linetally.plans.sqltext import TOKENS, WS
 from linetally.sources.lines import read_line_table, table_path
 
@@ -213,3 +215,33 @@ SELECT source_file, count(*) AS n_lines, min(landed_at) AS first_landed_at, max(
        max(delay) > 0 AS late, count(*) FILTER (delay > 0) AS n_late_lines, CAST(max(delay) AS DOUBLE) AS max_delay_s
 FROM d GROUP BY source_file
 """
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str, least: int = 20) -> DataFrame:
+    """``phrase, n_tokens, freq``: phrases of any length that start at ``least`` places of the corpus or more."""
+    return phrases.frequent_phrases(W.current_lines(corpus(spark, data_dir)), least)
+
+
+def reused_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``source_file, start, line_no, n_tokens, passage``: quotations, copies and notices that a text shares with another."""
+    return passages.reused_passages(W.current_lines(corpus(spark, data_dir)))
+
+
+SHARED_PASSAGES_SQL = f"""
+WITH current AS ({LATEST_DELIVERIES_SQL}),
+split AS (SELECT source_file, line_no, string_split_regex(line, '{WS}+') AS arr FROM current),
+tokens AS (SELECT source_file, line_no, generate_subscripts(arr, 1) AS i, unnest(arr) AS token FROM split),
+placed AS (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY line_no, i) AS p FROM tokens WHERE token <> ''),
+runs AS (
+  SELECT *, CASE WHEN count(*) OVER w = 8 THEN string_agg(token, ' ') OVER w END AS run
+  FROM placed WINDOW w AS (PARTITION BY source_file ORDER BY p ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+),
+shared AS (SELECT run FROM runs WHERE run IS NOT NULL GROUP BY run HAVING count(DISTINCT source_file) > 1),
+marked AS (
+  SELECT r.*, bool_or(s.run IS NOT NULL) OVER (PARTITION BY source_file ORDER BY p ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS inside
+  FROM runs r LEFT JOIN shared s ON r.run = s.run
+),
+stretches AS (SELECT *, p - row_number() OVER (PARTITION BY source_file ORDER BY p) AS stretch FROM marked WHERE inside)
+SELECT source_file, min(p) AS start, min(line_no) AS line_no, count(*) AS n_tokens, string_agg(token, ' ' ORDER BY p) AS passage
+FROM stretches GROUP BY source_file, stretch
+"""

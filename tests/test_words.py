@@ -68,6 +68,7 @@ def test_vocabulary_by_initial_totals(spark):
         ("ranked_frequency_lines", P.RANKED_EXPORT_LINES_SQL),
         ("distinctive_words_by_file", P.DISTINCTIVE_WORDS_PER_FILE_SQL),
         ("late_file_report", P.LATE_FILES_SQL),
+        ("reused_passages", P.SHARED_PASSAGES_SQL),
     ],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
