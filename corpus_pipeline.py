@@ -38,7 +38,7 @@ def documents_without_secrets(spark: SparkSession, docs: DataFrame, folder: str)
 def balanced_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draws four fifths of the tokens so that large sources, languages and topics weigh less."""
     margins = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
-    return sample_to_targets(docs, margins, byte_tokens(F.col("text")), fraction=0.8, power=0.8).drop("probability")
+    return sample_to_targets(docs, margins, byte_tokens(F.col("text")), fraction=0.8, power=0.8).drop("probability", "unmet")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
