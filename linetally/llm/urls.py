@@ -84,7 +84,8 @@ def sequence_scores(sequences: DataFrame, order: int) -> DataFrame:
     seen = ends.groupBy("width", "end", "context").agg(*sums)
     totals = seen.groupBy("width", "context").agg(F.sum("a").alias("all_a"), F.sum("r").alias("all_r"))
     counts = seen.join(totals, ["width", "context"]).select("end", "width", "a", "r", "all_a", "all_r")
-    levels = ends.select("sequence", "end").join(counts, "end").groupBy("sequence")
+    # Very many sequences end in the same letter.
+    levels = salted_join(counts, ends.select("sequence", "end"), "end").groupBy("sequence")
     levels = levels.agg(F.sort_array(F.collect_list(F.struct("width", "a", "r", "all_a", "all_r"))).alias("levels"))
     guess = F.lit(1.0 / ALPHABET)
 
@@ -128,27 +129,33 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], key: str = "page_id",
     """
     host, path = url_host(F.col(url)), url_path(F.col(url))
     rows = pages.select(F.col(key).alias("_key"), host.alias("host"), path.alias("path"), url_address(F.col(url)).alias("address"))
+    # Joins go by a digest: an address can be longer than many rows together.
+    rows = rows.withColumn("digest", F.sha2("address", 256))
     allowed = F.array(*(F.lit(rule.name) for rule in rules if rule.allow)).cast("array<string>")
     rows = materialize(rows.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("allowed", F.array_contains(allowed, F.col("rule"))))
     # Equal addresses are scored once; a fifth of them stays out of the counts, to calibrate.
-    addresses = rows.groupBy("address").agg(
+    # Numbered, so that their sequences need not carry them.
+    addresses = rows.groupBy("address", "digest").agg(
         F.count_if("allowed").alias("accepted"), F.count_if(~F.col("allowed")).alias("rejected")
     )
     calibrates = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
+    addresses = materialize(addresses.select("*", F.monotonically_increasing_id().alias("number"), calibrates.alias("calibrates")))
     padded = F.concat(F.lit(START * (order - 1)), "address")
-    windows = F.transform(F.sequence(F.lit(1), F.length("address")), lambda at: F.substring(padded, at, F.lit(order)))
+    # Looks ahead from each character in turn, so the address is read once, however long.
+    windows = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order}}}))."), F.lit(1))
     spread = addresses.where("address != ''").select(
-        "address", calibrates.alias("calibrates"), "accepted", "rejected", F.explode(windows).alias("sequence")
+        "number", "calibrates", "accepted", "rejected", F.explode(windows).alias("sequence")
     )
     learned = [F.sum(F.when(~F.col("calibrates"), F.col(name)).otherwise(0)).alias(name) for name in ("accepted", "rejected")]
     scores = sequence_scores(spread.groupBy("sequence").agg(*learned), order)
-    likelihoods = salted_join(scores, spread.select("address", "sequence"), "sequence")
-    scored = materialize(likelihoods.groupBy("address").agg(F.avg("score").alias("score")))
-    ruled = addresses.where(calibrates & (F.col("accepted") + F.col("rejected") > 0)).select("address", (F.col("accepted") > 0).alias("allowed"))
-    limit = calibrated_limit(scored.join(ruled, "address"))
+    likelihoods = salted_join(scores, spread.select("number", "sequence"), "sequence")
+    means = likelihoods.groupBy("number").agg(F.avg("score").alias("score"))
+    scored = materialize(means.join(addresses.select("number", "digest"), "number").select("digest", "score"))
+    ruled = addresses.where(F.col("calibrates") & (F.col("accepted") + F.col("rejected") > 0)).select("digest", (F.col("accepted") > 0).alias("allowed"))
+    limit = calibrated_limit(scored.join(ruled, "digest"))
 
     free = rows.where("rule is null")
-    judged = salted_join(scored, free.where("address != ''"), "address").select("_key", "host", "path", "rule", F.col("score") >= limit, "score")
+    judged = salted_join(scored, free.where("address != ''").drop("address"), "digest").select("_key", "host", "path", "rule", F.col("score") >= limit, "score")
     decided = rows.where("rule is not null").select("_key", "host", "path", "rule", "allowed", F.lit(None).cast("double"))
     empty = free.where("address = ''").select("_key", "host", "path", "rule", F.lit(limit <= 0), F.lit(None).cast("double"))
     verdict = F.when(F.col("allowed"), "allow").otherwise("block")

@@ -5,13 +5,16 @@ import gzip
 import hashlib
 import time
 import zlib
+from math import log
+from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from linetally.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from linetally.llm.neighbours import TreeSettings, search_neighbours
-from linetally.llm.urls import UrlRule, judge_urls
+from linetally.llm.urls import ALPHABET, SMOOTHING, UrlRule, judge_urls, sequence_scores
 from linetally.llm.warc import derive_records, text_and_title, visible_text
 
 
@@ -84,6 +87,32 @@ TURNS = [
 ]
 
 
+def test_sequence_scores_match_a_plain_model(spark):
+    random, order = Random(4), 3
+    learned = {"".join(random.choices("abc", k=order)): (random.randint(0, 5), random.randint(0, 5)) for _ in range(20)}
+
+    def likelihood(sequence, model):
+        guess = 1 / ALPHABET
+        for width in range(1, order + 1):
+            end = sequence[order - width :]
+            seen = sum(counts[model] for other, counts in learned.items() if other.endswith(end))
+            after = sum(counts[model] for other, counts in learned.items() if other[order - width : order - 1] == end[:-1])
+            guess = (seen + SMOOTHING * guess) / (after + SMOOTHING)
+        return guess
+
+    table = spark.createDataFrame([(key, *counts) for key, counts in learned.items()], "sequence string, accepted bigint, rejected bigint")
+    found = {row["sequence"]: row["score"] for row in sequence_scores(table, order).collect()}
+    assert found == {key: pytest.approx(log(likelihood(key, 0) / likelihood(key, 1))) for key in learned}
+
+
+def test_very_long_urls_are_scored(spark):
+    rules = [UrlRule(True, "good.org", "/"), UrlRule(False, "bad.com", "/")]
+    urls = [f"http://good.org/news-{i}" for i in range(40)] + [f"http://bad.com/pills-{i}" for i in range(40)]
+    urls += ["http://x.net/" + "news-é🙂" * 150_000, "http://x.net/" + "pills-" * 170_000]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules).where("page_id >= 80").orderBy("page_id").collect()
+    assert [row["verdict"] for row in rows] == ["allow", "block"]
+
+
 def test_conversations_are_read_back(spark):
     turns = spark.createDataFrame([(*turn, "x") for turn in TURNS], "conv_id int, turn int, role string, text string, segments string")
     rows = {row["conv_id"]: row for row in conversation_digests(turns).collect()}
