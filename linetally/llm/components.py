@@ -3,7 +3,8 @@
 Every round links the larger neighbours of each node to its smallest one, then
 the smaller ones likewise. Components become stars around their smallest node
 in a few rounds. Each round is a pair of partial minimum aggregations and
-joins; no component is ever gathered in one place.
+joins. The links of a node with many are spread over tasks, so no component is
+gathered in one place.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.skew import salted_join
 from linetally.session import materialize
 
 
 def _with_minimum(edges: DataFrame) -> DataFrame:
     """Every edge (u, v) with ``m``, the smallest neighbour of u."""
     smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    return edges.join(smallest, "u")
+    return salted_join(smallest, edges, "u")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
