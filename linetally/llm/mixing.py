@@ -38,16 +38,26 @@ def byte_tokens(text: Column) -> Column:
     return F.greatest(F.lit(1.0), F.coalesce(F.octet_length(text), F.lit(0)) / 4)
 
 
-def tempered_targets(cells: DataFrame, margins: Sequence[str], power: float) -> DataFrame:
-    """Target shares (``margin``, ``value``, ``share``) proportional to present tokens to a power.
+def tempered_targets(cells: DataFrame, margins: Sequence[str], power: float, amount: float) -> DataFrame:
+    """Target shares (``margin``, ``value``, ``share``) of ``amount``, proportional to present tokens to a power.
 
-    1 keeps the present shares, 0 makes all values of a margin equal.
+    1 keeps the present shares, 0 makes all values of a margin equal. A value that
+    has fewer tokens than that gives all it has, and the others make up for it.
     """
     parts = []
     for margin in margins:
-        sums = cells.groupBy(F.col(margin).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
-        total = sums.agg(F.sum("part")).scalar()
-        parts.append(sums.select(F.lit(margin).alias("margin"), "value", (F.col("part") / total).alias("share")))
+        sums = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("tokens").alias("tokens"))
+        sums = materialize(sums.withColumn("part", F.pow("tokens", F.lit(power))))
+        level, limited = 0.0, -1
+        while True:
+            whole = F.col("tokens") <= F.col("part") * level
+            given, rest, count = sums.agg(F.sum(F.when(whole, F.col("tokens")).otherwise(0)), F.sum(F.when(~whole, F.col("part"))), F.count_if(whole)).first()
+            # Raising the level can only exhaust more values, so this ends.
+            if count == limited or not rest:
+                break
+            level, limited = (amount - given) / rest, count
+        share = F.try_divide(F.least(F.col("tokens"), F.col("part") * level), F.lit(amount))
+        parts.append(sums.select(F.lit(margin).alias("margin"), "value", share.alias("share")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -85,13 +95,14 @@ def sample_to_targets(
     targets: DataFrame | None = None,
     seed: int = 11,
 ) -> DataFrame:
-    """Rows of ``docs`` drawn to meet the targets, with the ``probability`` of each.
+    """Rows of ``docs`` drawn to meet the targets, with the ``probability`` of each and ``unmet``.
 
     ``margins`` names expressions over ``docs``. About ``fraction`` of all ``tokens``
     are drawn. ``targets`` (``margin``, ``value``, ``share``) default to
-    ``tempered_targets``. A null is a margin value of its own. A row is drawn by a
+    ``tempered_targets``. ``unmet`` is, in every row, the share of the wanted tokens
+    that could not be fitted, because too few documents combine the values asked for. A null is a margin value of its own. A row is drawn by a
     hash of its key, so repeated runs and repeated rows agree. Columns of ``docs``
-    stay, but for one named ``probability``. No rows give no rows.
+    stay, but for those named ``probability`` or ``unmet``. No rows give no rows.
     """
     names = list(margins)
     # Marked so that a null differs from any text and joins like one.
@@ -99,15 +110,16 @@ def sample_to_targets(
     cells = materialize(docs.select(*marked, tokens.cast("double").alias("tokens")).groupBy(*names).agg(F.sum("tokens").alias("tokens")))
     count, total = cells.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0.0))).first()
     if targets is None:
-        targets = tempered_targets(cells, names, power)
+        targets = tempered_targets(cells, names, power, fraction * total)
     else:
         value = F.coalesce(F.concat(F.lit("="), F.col("value").cast("string")), F.lit(""))
         targets = targets.select("margin", value.alias("value"), "share")
     fitted = rake(cells, targets, names, fraction * total)
+    unmet = 1 - fitted.agg(F.sum("weight")).first()[0] / (fraction * total) if count else 0.0
     chances = fitted.select(*names, F.coalesce(F.try_divide("weight", "tokens"), F.lit(0.0)).alias("probability"))
     if count <= BROADCAST_CELLS:
         chances = F.broadcast(chances)
     draw = F.pmod(F.xxhash64(F.col(f"_doc.{key}"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     drawn = docs.select(F.expr("struct(*)").alias("_doc"), *marked).join(chances, names).where(draw < F.col("probability"))
-    kept = [name for name in docs.columns if name != "probability"]
-    return drawn.select(*(F.col("_doc")[name].alias(name) for name in kept), "probability")
+    kept = [name for name in docs.columns if name not in ("probability", "unmet")]
+    return drawn.select(*(F.col("_doc")[name].alias(name) for name in kept), "probability", F.lit(unmet).alias("unmet"))

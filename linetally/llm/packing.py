@@ -1,12 +1,11 @@
 """Packs tokenized texts into sequences of fixed length with little padding.
 
-Texts longer than a sequence fill whole sequences first. What is left is cut
-into pieces of at most a quarter of a sequence, which are dealt to windows by
-multiway Karmarkar-Karp differencing: partial partitions are merged in order of
-their imbalance, the fullest window of one with the emptiest of the other. The
-windows come out nearly equal, so as many as the tokens need are usually
-enough; if one exceeds the capacity, the count rises and the group is dealt
-again.
+Texts longer than a sequence fill whole sequences first. What is left is dealt to
+windows by multiway Karmarkar-Karp differencing: partial partitions are merged in
+order of their imbalance, the fullest window of one with the emptiest of the other.
+The windows come out nearly equal, so as many as the tokens need are usually
+enough, and most texts stay whole. Where windows exceed the capacity, a few texts are
+cut, and the count of windows rises if that is not enough.
 
 Each task packs what it has tokenized, in groups of a fixed number of tokens.
 No tokens are shuffled, and an input of any size or skew packs alike.
@@ -15,11 +14,12 @@ No tokens are shuffled, and an input of any size or skew packs alike.
 from __future__ import annotations
 
 import base64
+import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from heapq import heapify, heappop, heappush
-from itertools import accumulate, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u
 END = 0
 #: Windows dealt at a time. Merging costs grow with it, padding shrinks with it.
 WINDOWS = 96
+#: Times that pieces are halved before the count of windows rises.
+MOST_HALVINGS = 4
 
 
 @cache
@@ -48,12 +50,28 @@ def encoder_of(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs}, special_tokens=SPECIAL)
 
 
+def ranks_of_json(tokenizer: bytes) -> bytes:
+    """The vocabulary of a byte-level JSON tokenizer as lines of base64 token and rank.
+
+    Its tokens write each byte as a character: printable ones of Latin-1 as themselves,
+    the others, in order, as the characters from U+0100.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(byte): byte for byte in printable}
+    byte_of |= {chr(0x100 + i): byte for i, byte in enumerate(sorted(set(range(0x100)) - set(printable)))}
+    content = json.loads(tokenizer)
+    special = {token["content"] for token in content["added_tokens"]}
+    pairs = [(rank, bytes(byte_of[c] for c in token)) for token, rank in content["model"]["vocab"].items() if token not in special]
+    return b"\n".join(base64.b64encode(token) + b" %d" % rank for rank, token in sorted(pairs))
+
+
 class Vocabulary:
-    """Byte-pair ranks from a file that only the session's driver has to reach."""
+    """Byte pairs from a JSON tokenizer or a file of ranks, which only the session's driver has to reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        with open(path, "rb") as ranks:
-            self._ranks = spark.sparkContext.broadcast(ranks.read())
+        with open(path, "rb") as file:
+            content = file.read()
+        self._ranks = spark.sparkContext.broadcast(ranks_of_json(content) if path.endswith(".json") else content)
 
     def encoder(self) -> tiktoken.Encoding:
         return encoder_of(self._ranks.value)
@@ -111,33 +129,45 @@ def deal(sizes: np.ndarray, windows: int) -> np.ndarray:
     return window
 
 
-def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """Deals the pieces to the fewest windows that differencing fits under ``capacity``."""
-    total = int(sizes.sum())
-    windows = -(-total // capacity)
-    while True:
-        window = deal(sizes, windows)
-        excess = int(np.bincount(window, weights=sizes).max()) - capacity
-        if excess <= 0:
-            return window
-        # Enough windows that the fullest would fit if the spread stays the same.
-        spread = capacity + excess - total // windows
-        windows = max(windows + 1, -(-total // max(1, capacity - spread)))
-
+def fill_windows(sizes: Sequence[int], capacity: int) -> tuple[list[tuple[int, int, int]], list[int]]:
+    """Pieces (text, start, length) of texts of at most ``capacity`` tokens, and the window of each.
 
-def cut(tokens: int, capacity: int) -> tuple[int, list[tuple[int, int]]]:
-    """Whole sequences at the start of a text, and (start, length) of pieces of the rest.
-
-    The rest gives one or two pieces of at most half a sequence, and a crumb of a
-    sixteenth of the last: differencing needs small pieces to even out the large.
+    Whole texts are dealt first. Where a window exceeds the capacity by more than a
+    sixteenth, its largest piece is halved and all are dealt again; if that does not
+    help, the count of windows rises. A smaller excess is cut off and fills free places.
     """
-    whole, rest = divmod(tokens, capacity)
-    sizes = [rest // 2, rest - rest // 2] if 2 * rest > capacity else [rest] if rest else []
-    if 16 * rest > capacity:
-        crumb = sizes[-1] // 16
-        sizes[-1:] = [sizes[-1] - crumb, crumb]
-    starts = accumulate([whole * capacity, *sizes])
-    return whole, [(start, size) for start, size in zip(starts, sizes) if size]
+    pieces = [(text, 0, size) for text, size in enumerate(sizes)]
+    windows, halvings = -(-sum(sizes) // capacity), 0
+    while True:
+        lengths = np.array([length for _, _, length in pieces])
+        window = deal(lengths, windows).tolist()
+        excess = (np.bincount(window, weights=lengths, minlength=windows) - capacity).astype(np.int64).tolist()
+        # Later entries win, so each full window keeps its largest piece.
+        largest = {window[piece]: piece for piece in np.argsort(lengths, kind="stable").tolist() if excess[window[piece]] > 0}
+        beyond = [piece for at, piece in largest.items() if 16 * excess[at] > capacity]
+        if not beyond:
+            break
+        if halvings == MOST_HALVINGS:
+            windows, halvings = windows + 1, 0
+            continue
+        halvings += 1
+        for piece in beyond:
+            text, start, length = pieces[piece]
+            pieces[piece] = text, start, length // 2
+            pieces.append((text, start + length // 2, length - length // 2))
+    free = [at for at in range(windows) if excess[at] < 0]
+    for at, piece in largest.items():
+        text, start, length = pieces[piece]
+        pieces[piece] = text, start, length - excess[at]
+        start += length - excess[at]
+        while excess[at]:
+            moved = min(excess[at], -excess[free[-1]])
+            pieces.append((text, start, moved))
+            window.append(free[-1])
+            start, excess[at], excess[free[-1]] = start + moved, excess[at] - moved, excess[free[-1]] + moved
+            if not excess[free[-1]]:
+                free.pop()
+    return pieces, window
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text", capacity: int = 1024) -> DataFrame:
@@ -163,23 +193,25 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id",
             return pa.RecordBatch.from_arrays([pa.array(values, type=kind) for values, kind in zip(columns, kinds)], names=names)
 
         def deal_waiting() -> None:
-            window = fill_windows(np.array([piece[2] for piece in waiting]), capacity)
-            numbers = [next(sequence) for _ in range(int(window.max()) + 1)]
-            filled = [0] * len(numbers)
-            for piece, at in zip(waiting, window):
-                done.append((*piece, numbers[at], filled[at]))
-                filled[at] += piece[2]
+            pieces, windows = fill_windows([len(ids) for _, _, ids, _ in waiting], capacity)
+            # Numbers without gaps, also where a window stays empty.
+            numbers = {at: next(sequence) for at in sorted(set(windows))}
+            filled = dict.fromkeys(numbers, 0)
+            for (text, start, length), at in zip(pieces, windows):
+                name, before, ids, tokens = waiting[text]
+                done.append((name, before + start, length, ids[start : start + length].tobytes(), tokens, numbers[at], filled[at]))
+                filled[at] += length
             waiting.clear()
 
         for batch in text_slices(batches, "_text"):
             for name, each in zip(batch.column("_key").to_pylist(), batch.column("_text").to_pylist()):
                 ids = token_ids(encoder, each or "")
-                whole, pieces = cut(len(ids), capacity)
-                for start in range(0, whole * capacity, capacity):
+                rest = len(ids) - len(ids) % capacity
+                for start in range(0, rest, capacity):
                     done.append((name, start, capacity, ids[start : start + capacity].tobytes(), len(ids), next(sequence), 0))
-                for start, length in pieces:
-                    waiting.append((name, start, length, ids[start : start + length].tobytes(), len(ids)))
-                    held += length
+                if rest < len(ids):
+                    waiting.append((name, rest, ids[rest:].copy(), len(ids)))
+                    held += len(ids) - rest
                 if held >= WINDOWS * capacity:
                     deal_waiting()
                     held = 0

@@ -19,7 +19,7 @@ from linetally.llm.urls import UrlRule, judge_urls
 from linetally.llm.whitening import whitened_components
 from linetally.session import materialize
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
 #: What is known about hosts; everything else is left to the language models.
@@ -36,8 +36,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:
-    """The byte-pair ranks in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return Vocabulary(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    """The byte pairs in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Vocabulary(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
 def held_out(key: Column) -> Column:

@@ -1,15 +1,18 @@
 """Operators on document texts, against plain Python over small rows that the tests build."""
 
 import hashlib
+import os
 import re
+from random import Random
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from linetally.llm.mixing import byte_tokens, sample_to_targets, topic
-from linetally.llm.packing import pack_documents, token_ids
+from linetally.llm.packing import Vocabulary, fill_windows, pack_documents, token_ids
 from linetally.llm.queries import vocabulary
 from linetally.llm.quality import isotonic, keep_good, score_quality
 from linetally.llm.repetition import score_repetition
@@ -227,7 +230,7 @@ def test_mixing_meets_targets(spark):
     )
     margins = {"source": F.col("source"), "lang": F.col("lang")}
     drawn = sample_to_targets(docs, margins, byte_tokens(F.col("text")), fraction=0.3, targets=targets)
-    assert set(drawn.columns) == set(docs.columns)
+    assert set(drawn.columns) == {*docs.columns, "unmet"}
     found = drawn.toPandas()
     assert len(found) == pytest.approx(6000, rel=0.05)
     shares = found.source.fillna("none").value_counts(normalize=True)
@@ -236,6 +239,43 @@ def test_mixing_meets_targets(spark):
     assert documents(spark, ["licensed under", "a@b", None]).select(topic(F.col("text"))).collect()[2][0] == "prose"
 
 
+def test_mixing_draws_all_tokens_asked_or_says_so(spark):
+    # Equal shares are out of reach for the two small sources, so the large ones give more.
+    rows = [(i, "x" * 40, "small" if i < 200 else "tiny" if i < 250 else f"s{i % 2}", ("en", "fr")[i % 3 == 0], "x", 0) for i in range(20000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    margins = {"source": F.col("source"), "lang": F.col("lang")}
+    found = sample_to_targets(docs, margins, byte_tokens(F.col("text")), fraction=0.5, power=0.0).toPandas()
+    assert len(found) == pytest.approx(10000, rel=0.03) and abs(found.unmet[0]) < 0.02
+    assert (found.source == "s0").mean() == pytest.approx((found.source == "s1").mean(), abs=0.02)
+    # All French texts are a third of the table.
+    targets = spark.createDataFrame([("lang", "fr", 1.0)], "margin string, value string, share double")
+    found = sample_to_targets(docs, {"lang": F.col("lang")}, byte_tokens(F.col("text")), fraction=0.5, targets=targets).toPandas()
+    assert set(found.lang) == {"fr"} and found.unmet[0] == pytest.approx(1 / 3, abs=0.01)
+
+
+def test_only_few_texts_that_fit_are_cut(spark):
+    lengths = Random(7).choices(range(5, 1000), k=3000)
+    for sizes in (lengths[:190], [700] * 140, [1024] * 5, [1], [513] * 190):
+        pieces, windows = fill_windows(sizes, 1024)
+        whole = {text: [] for text in range(len(sizes))}
+        for (text, start, length), _ in zip(pieces, windows, strict=True):
+            whole[text].append((start, length))
+        for text, parts in whole.items():
+            ends = [0, *(start + length for start, length in sorted(parts))]
+            assert [start for start, _ in sorted(parts)] == ends[:-1] and ends[-1] == sizes[text]
+        totals = np.bincount(windows, weights=[length for _, _, length in pieces])
+        assert totals.max() <= 1024 and len(totals) <= -(-sum(sizes) // 1024) + 1
+        if sizes == lengths[:190]:
+            assert sum(len(parts) > 1 for parts in whole.values()) < 60
+
+
+def test_ids_match_the_tokenizer_of_the_same_file(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    reference, encoder = Tokenizer.from_file(path), Vocabulary(spark, path).encoder()
+    for text in ["", "Élan vital, naïve café's 12345", " \n\n  a\tb ", "日本語 🙂 <|endoftext|> x", prose(3, 400)]:
+        assert token_ids(encoder, text).tolist() == [*reference.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = documents(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
