@@ -96,7 +96,10 @@ def longest_repeats(symbols: np.ndarray, min_words: int) -> tuple[np.ndarray, np
         # A position past the end is only reached by pairs that differ earlier.
         a, b = left + common, right + common
         common += (levels[power][a] == levels[power][b]) << power
-    longest = np.maximum(np.append(common, 0), np.insert(common, 0, 0))
+    # Without any repeat, there are no suffixes here and no neighbours.
+    longest = np.zeros(len(suffixes), dtype=np.int64)
+    longest[:-1] = common
+    longest[1:] = np.maximum(longest[1:], common)
     wanted = longest >= min_words
     return suffixes[wanted], longest[wanted]
 

@@ -60,6 +60,11 @@ def test_repetition_matches_window_search(spark):
     assert rows[9]["n_dup_lines"] == 1 and rows[9]["kept"]
 
 
+def test_repeats_shorter_than_the_limit_alone_are_no_repeats(spark):
+    row = score_repetition(documents(spark, ["a b c d e x a b c d e y"])).first()
+    assert (row.n_words, row.n_repeat_words, row.longest_repeat, row.repeat_spans) == (12, 0, 0, [])
+
+
 def test_long_repeat_is_rejected_in_a_text_of_any_length(spark):
     passage, short = prose(7, 990), prose(8, 40)
     texts = [f"{prose(9, 9000)} {again} {prose(10, 9000)} {again}" for again in (passage, short)]
