@@ -3,9 +3,12 @@
 from collections import Counter
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import line_table
 
+from linetally.operators import phrases
 from linetally.operators.passages import reused_passages
 from linetally.operators.phrases import frequent_phrases
 
@@ -29,6 +32,21 @@ def test_frequent_phrases_match_plain_counting(spark):
         assert sorted(map(tuple, found.collect())) == phrases_by_counting(lines, least)
 
 
+def test_only_phrases_with_a_frequent_hash_are_counted_by_text(spark):
+    tokens = phrases._Tokens(pa.RecordBatch.from_pydict({"text": ["a b x", "a b y"], "n_lines": [1, 1]}))
+    [(n_tokens, places, hashes)] = phrases._longer(tokens, None, 16, 1, 2)
+    assert (n_tokens, places.tolist()) == (2, [0, 1, 3, 4])
+    counts = spark.createDataFrame([(hash, 1) for hash in hashes.tolist()], "hash bigint, n_lines bigint")
+    assert places[phrases._marked(phrases._frequent_hashes(counts, 2, 16), hashes)].tolist() == [0, 3]
+
+
+def test_bitmap_marks_the_frequent_hashes_and_no_others(spark):
+    often = [0, 7, 8, 32767, 32768, 65535]
+    counts = spark.createDataFrame([(hash, 2) for hash in often] + [(hash + 1, 1) for hash in often[:5]], "hash bigint, n_lines bigint")
+    bitmap = phrases._frequent_hashes(counts, 2, 16)
+    assert np.flatnonzero(phrases._marked(bitmap, np.arange(1 << 16))).tolist() == [0, 7, 8, 32767, 32768, 65535]
+
+
 def test_no_lines_hold_no_phrases_or_passages(spark):
     lines = line_table(spark, ["", "one"])
     assert frequent_phrases(lines).count() == reused_passages(lines).count() == frequent_phrases(lines.limit(0)).count() == reused_passages(lines.limit(0)).count() == 0
