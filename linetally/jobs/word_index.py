@@ -15,13 +15,13 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.jobs.reports import refresh_reports, run_from_command_line
-from linetally.operators.words import current_lines, word_index
+from linetally.operators.words import current_lines, dealt_lines, word_index
 from linetally.sources.lines import read_line_table
 
 
 def run(spark: SparkSession, corpus_path: str, output_dir: str) -> dict[str, DataFrame]:
     """Writes the table ``index`` and returns it."""
-    index = word_index(current_lines(read_line_table(spark, corpus_path)))
+    index = word_index(current_lines(dealt_lines(read_line_table(spark, corpus_path))))
     by_word = ("word", "source_file")
     return refresh_reports({"index": index.repartitionByRange(*by_word).sortWithinPartitions(*by_word)}, output_dir)
 

@@ -234,6 +234,17 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return found.select("_last.line_id", "source_file", "line_no", "_last.line", "_last.landed_at", "n_deliveries")
 
 
+def dealt_lines(lines: DataFrame, task_bytes: int = 8 << 20) -> DataFrame:
+    """The line table dealt to tasks by file and line number, each with about ``task_bytes`` of text.
+
+    Where every word becomes a row, a task needs many times the memory of its text. So
+    larger tables get more tasks, not larger ones.
+    """
+    size = lines.agg(F.coalesce(F.sum(F.octet_length("line")), F.lit(0))).first()[0]
+    tasks = max(-(-size // task_bytes), lines.sparkSession.sparkContext.defaultParallelism)
+    return lines.repartition(tasks, "source_file", "line_no")
+
+
 #: Characters that no word begins or ends with: all but letters, marks and numbers.
 _EDGE = r"[^\p{L}\p{M}\p{N}]"
 

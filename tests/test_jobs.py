@@ -203,6 +203,13 @@ def test_distinctive_words_rank_common_ones_last(spark):
     assert sorted(found) == [("a", 1, "sun", 2.079442), ("a", 2, "the", 0.0), ("b", 1, "sea", 0.693147), ("b", 2, "the", 0.0)]
 
 
+def test_larger_tables_get_more_tasks_not_larger_ones(spark):
+    lines = line_table(spark, ["x" * 100] * 50)
+    current = W.current_lines(W.dealt_lines(lines, task_bytes=100))
+    assert current.count() == 50 and current.rdd.getNumPartitions() == 50
+    assert W.dealt_lines(lines.limit(0)).count() == 0
+
+
 def test_index_words_have_no_punctuation_around_them(spark):
     lines = line_table(spark, ["«L'Eau, l'eau» — peut-être!", "", "(où) ou OU... e\u0301t", "-" * 100_000 + "a" + "-" * 100_000 + "b"], "f")
     found = {row.word: (row.freq, row.line_nos) for row in W.word_index(lines).collect()}
