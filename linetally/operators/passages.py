reused_passages: shuffle only runs that texts may share

Symptom: Finding shared passages shuffled 1,039 MB for a corpus of 36 MB, as every run of eight tokens was shuffled three times and every text four times.
Evidence: The shuffles of all runs took 176, 170 and 218 MB, those of whole texts 106, 107, 105 and 93 MB. Few runs stand in more than one text.
Fix: One pass over short hashes finds the runs that several texts may share; a table of bits with at most a million rows drops the others before the join. Line positions are computed without the text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1832 -> 988 s, shuffle 10.67 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7276 -> 4695 s, shuffle 64.27 -> 19.34 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 1602 -> 1131 s, shuffle 10.67 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.text import split_ws
 from linetally.operators.ordering import running_max_before, running_sum_before
-from linetally.operators.skew import salted_join
+from linetally.operators.skew import likely_matches, salted_join
 from linetally.session import materialize
 
 
@@ -23,25 +23,35 @@ def text_blocks(lines: DataFrame, overlap: int, size: int) -> DataFrame:
     ``first`` is the number of the block's first token in the sequence of all texts;
     ``lines`` has the number of each line's first token here, and its ``line_no``.
     """
-    filled = lines.select("source_file", "line_no", split_ws("line").alias("tokens")).withColumn("n", F.size("tokens").cast("bigint")).where("n > 0")
-    placed = running_sum_before(filled, ["source_file", "line_no"], "n", "start")
+    split = lines.select("source_file", "line_no", split_ws("line").alias("tokens")).where(F.size("tokens") > 0)
+    # Text moves between tasks as strings, which are smaller than arrays, and is not sorted with the line numbers.
+    text = F.array_join("tokens", " ").alias("text")
+    filled = materialize(split.select(F.monotonically_increasing_id().alias("_id"), "source_file", "line_no", F.size("tokens").cast("bigint").alias("n"), text))
+    starts = running_sum_before(filled.drop("text"), ["source_file", "line_no"], "n", "start")
+    placed = filled.join(starts.select("_id", "start"), "_id")
     blocks = F.expr(f"sequence(greatest(start - {overlap}, 0) div {size}, (start + n - 1) div {size})")
     parts = placed.select("*", F.explode(blocks).alias("block"))
     since = F.greatest(F.col("start"), F.col("block") * size)
     until = F.least(F.col("start") + F.col("n"), (F.col("block") + 1) * size + overlap)
-    piece = F.slice("tokens", (since - F.col("start") + 1).cast("int"), (until - since).cast("int"))
+    piece = F.slice(F.split("text", " "), (since - F.col("start") + 1).cast("int"), (until - since).cast("int"))
     gathered = parts.groupBy("source_file", "block").agg(
-        F.sort_array(F.collect_list(F.struct(since.alias("start"), "line_no", piece.alias("tokens")))).alias("pieces")
+        F.sort_array(F.collect_list(F.struct(since.alias("start"), "line_no", F.array_join(piece, " ").alias("text")))).alias("pieces")
     )
     return gathered.select(
         "source_file",
         "block",
         F.col("pieces")[0]["start"].alias("first"),
-        F.flatten("pieces.tokens").alias("tokens"),
+        F.split(F.array_join("pieces.text", " "), " ").alias("tokens"),
         F.transform("pieces", lambda piece: F.struct(piece["start"], piece["line_no"])).alias("lines"),
     )
 
 
+def in_several_texts(runs: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that stand in more than one ``source_file``."""
+    text = F.xxhash64("source_file")
+    return runs.groupBy(key).agg(F.min(text).alias("least"), F.max(text).alias("most")).where("least < most").select(key)
+
+
 def reused_passages(lines: DataFrame, least: int = 8, block_size: int = 4096) -> DataFrame:
     """``source_file, start, line_no, n_tokens, passage``: the longest stretches of each text that other texts hold, too.
 
@@ -55,17 +65,18 @@ def reused_passages(lines: DataFrame, least: int = 8, block_size: int = 4096) ->
     starts = blocks.withColumn("last", owned).where("last >= 0").select("source_file", "block", "tokens", F.explode(F.sequence(F.lit(0), "last")).alias("at"))
     run = F.slice("tokens", F.col("at") + 1, least)
     runs = starts.select("source_file", "block", "at", F.struct(F.xxhash64(run).alias("a"), F.xxhash64(F.lit(1), run).alias("b")).alias("run"))
-    text = F.xxhash64("source_file")
-    shared = runs.groupBy("run").agg(F.min(text).alias("least"), F.max(text).alias("most")).where("least < most").select("run")
-    found = salted_join(materialize(shared), runs, "run").groupBy("source_file", "block").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    # Most runs stand in one text only. One of the hashes is enough to leave nearly all of these out.
+    likely = in_several_texts(runs.select("source_file", F.col("run.a").alias("hash")), "hash")
+    runs = materialize(likely_matches(runs.withColumn("hash", F.col("run.a")), likely, "hash").drop("hash"))
+    found = salted_join(materialize(in_several_texts(runs, "run")), runs, "run").groupBy("source_file", "block").agg(F.sort_array(F.collect_list("at")).alias("at"))
 
     # Within a block: stretches of shared tokens, each from the first run to the end of the last.
     breaks = F.expr(f"filter(at, (x, i) -> i = 0 OR x > at[i - 1] + {least})")
     ends = F.expr(f"filter(at, (x, i) -> i = size(at) - 1 OR at[i + 1] > x + {least})")
     stretches = found.select("source_file", "block", F.explode(F.arrays_zip(breaks.alias("from"), ends.alias("to"))).alias("_s"))
     stretches = stretches.select("source_file", "block", F.col("_s")["from"].alias("from"), (F.col("_s")["to"] + least).alias("to"))
-    by_block = stretches.groupBy("source_file", "block").agg(F.collect_list(F.struct("from", "to")).alias("stretches"))
-    cut = blocks.join(by_block, ["source_file", "block"]).select("source_file", "first", "tokens", "lines", F.explode("stretches").alias("_s"))
+    by_block = materialize(stretches.groupBy("source_file", "block").agg(F.collect_list(F.struct("from", "to")).alias("stretches")))
+    cut = likely_matches(blocks, by_block, "block").join(by_block, ["source_file", "block"]).select("source_file", "first", "tokens", "lines", F.explode("stretches").alias("_s"))
     begin, end = F.col("first") + F.col("_s.from"), F.col("first") + F.col("_s.to")
     parts = cut.select(
         "source_file",

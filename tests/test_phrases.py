@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from conftest import line_table
 
-from linetally.operators import phrases
+from linetally.operators import passages, phrases
 from linetally.operators.passages import reused_passages
 from linetally.operators.phrases import frequent_phrases
+from linetally.operators.skew import likely_matches
 
 
 def phrases_by_counting(lines, least):
@@ -88,3 +89,33 @@ def test_shared_passages_match_plain_marking(spark, block_size):
         table = part if table is None else table.union(part)
     found = reused_passages(table, 8, block_size)
     assert sorted(map(tuple, found.collect())) == passages_by_marking(texts, 8)
+
+
+def test_only_runs_that_texts_may_share_are_joined(spark, monkeypatch):
+    joined = []
+
+    def counting(small, big, key, join=passages.salted_join):
+        joined.append(big.count())
+        return join(small, big, key)
+
+    monkeypatch.setattr(passages, "salted_join", counting)
+    notice = " ".join(f"n{i}" for i in range(10))
+    texts = [line_table(spark, [f"{' '.join(f'{name}{i}' for i in range(500))} {notice}"], name) for name in "ab"]
+    assert sorted(map(tuple, reused_passages(texts[0].union(texts[1])).collect())) == [(name, 501, 1, 10, notice) for name in "ab"]
+    # Ten tokens hold three runs of eight, and each text has one passage.
+    assert joined == [6, 2]
+
+
+def test_passages_of_texts_with_missing_values(spark):
+    notice = " ".join(f"n{i}" for i in range(9))
+    rows = [("a", None, "x y"), ("a", 1, None), ("a", 2, ""), ("a", 3, notice), (None, 1, notice), ("b", 5, f"z {notice}"), ("c", 1, f"{notice[:-1]}X")]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
+    # A text without a name counts as another text, but has no row itself.
+    assert sorted(map(tuple, reused_passages(lines).collect())) == [("a", 3, 3, 9, notice), ("b", 2, 5, 9, notice), ("c", 1, 1, 8, notice[:-3])]
+
+
+def test_likely_matches_keep_every_match_and_few_other_rows(spark):
+    big = spark.range(20000).selectExpr("if(id = 0, null, id) AS id", "id AS n")
+    found = {row.n for row in likely_matches(big, spark.range(5000, 6000), "id").collect()}
+    assert found >= set(range(5000, 6000)) and len(found) < 1100
+    assert likely_matches(big, spark.range(0), "id").count() == 0
