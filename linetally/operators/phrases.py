@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import split_ws
+from linetally.operators.skew import mark_likely
 from linetally.session import materialize
 
 #: The bitmap has one bit for each byte of text, within these powers of two: 8 KB to 32 MB.
@@ -63,6 +64,14 @@ class _Tokens:
         return (whole >> np.uint64(64 - power)).astype(np.int64)
 
 
+def _added_up(hashes: np.ndarray, n_lines: np.ndarray) -> pa.RecordBatch:
+    """``hash, n_lines``: every hash once, in order, so that fewer and more alike rows are shuffled."""
+    found, index = np.unique(hashes, return_inverse=True)
+    sums = np.zeros(len(found), dtype=np.int64)
+    np.add.at(sums, index, n_lines)
+    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(sums)], names=["hash", "n_lines"])
+
+
 def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[hashes >> 3] >> (hashes & 7).astype(np.uint8)) & 1 == 1
 
@@ -98,6 +107,15 @@ def _frequent_hashes(counts: DataFrame, least: int, power: int) -> np.ndarray:
     return bitmap
 
 
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """``text, n_lines``: equal texts once. Only those that may be repeated are shuffled."""
+    hashed = materialize(texts.withColumn("hash", F.xxhash64("text")))
+    repeated = hashed.groupBy("hash").agg(F.count("*").alias("n_lines")).where("n_lines > 1")
+    marked = mark_likely(hashed, repeated, "hash", "repeated")
+    counted = marked.where("repeated").groupBy("text").agg(F.count("*").alias("n_lines"))
+    return counted.unionByName(marked.where("not repeated").select("text", F.lit(1).cast("bigint").alias("n_lines")))
+
+
 def _shortened(phrase: Column, n_tokens: Column) -> Column:
     """The phrase without its last and without its first token."""
     return F.array(*(F.call_function("substring_index", phrase, F.lit(" "), sign * (n_tokens - 1)) for sign in (1, -1)))
@@ -111,7 +129,7 @@ def frequent_phrases(lines: DataFrame, least: int = 20) -> DataFrame:
     """
     context = lines.sparkSession.sparkContext
     texts = lines.select(F.array_join(split_ws("line"), " ").alias("text")).where(F.contains("text", F.lit(" ")))
-    distinct = materialize(texts.groupBy("text").agg(F.count("*").alias("n_lines")))
+    distinct = materialize(_distinct_lines(texts))
     size = distinct.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     power = min(max(size.bit_length(), BITMAP_POWERS[0]), BITMAP_POWERS[1])
     width, marked, rounds = 1, context.broadcast(None), []
@@ -122,7 +140,7 @@ def frequent_phrases(lines: DataFrame, least: int = 20) -> DataFrame:
         def hashes(batches: Iterable[pa.RecordBatch], marked=marked, width=width, widest=widest) -> Iterator[pa.RecordBatch]:
             for tokens in map(_Tokens, batches):
                 for _, at, found in _longer(tokens, marked.value, power, width, widest):
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(tokens.n_lines[at])], names=["hash", "n_lines"])
+                    yield _added_up(found, tokens.n_lines[at])
 
         often = context.broadcast(_frequent_hashes(distinct.mapInArrow(hashes, "hash bigint, n_lines bigint"), least, power))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linetally.session import materialize
 
-#: Most rows of the table that :func:`likely_matches` broadcasts, about 40 MB.
+#: Most rows of the table that :func:`mark_likely` broadcasts, about 40 MB.
 MARK_ROWS = 1 << 20
 _SALT = "_salt"
 _PARTS = "_parts"
@@ -48,15 +48,23 @@ def salted_join(small: DataFrame, big: DataFrame, key: str, hot_share: float = 0
     return spread_small.join(spread_big, [key, _SALT], "right" if keep_unmatched else "inner").drop(_SALT)
 
 
-def likely_matches(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``big`` whose ``key`` may be in ``keys``: all that are, and few others.
+def mark_likely(big: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
+    """``big`` plus ``name``: false only for rows whose ``key`` is not in ``keys``, and for nearly all of these.
 
-    Worth its pass over ``big`` before a join that few of its rows survive, since the
-    rest is then not shuffled. Each key sets one of 64 bits in one of ``MARK_ROWS``
-    rows, so the table of bits that every task gets stays small however many keys there are.
+    Each key sets one of 64 bits in one of ``MARK_ROWS`` rows, so the table of bits that
+    every task gets stays small however many keys there are.
     """
     hashed = F.xxhash64(key)
     row, bit = F.pmod(hashed, F.lit(MARK_ROWS)).alias("_row"), F.shiftrightunsigned(hashed, 58).cast("int")
     marks = keys.groupBy(row).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits"))
-    marked = big.withColumn("_row", row).join(F.broadcast(marks), "_row")
-    return marked.where(F.getbit("_bits", bit) == 1).select(*big.columns)
+    found = big.withColumn("_row", row).join(F.broadcast(marks), "_row", "left")
+    return found.select(*big.columns, F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False)).alias(name))
+
+
+def likely_matches(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``big`` whose ``key`` may be in ``keys``: all that are, and few others.
+
+    Worth its pass over ``big`` before a join that few of its rows survive, since the
+    rest is then not shuffled.
+    """
+    return mark_likely(big, keys, key, "_likely").where("_likely").drop("_likely")

@@ -229,7 +229,7 @@ def current_lines(lines: DataFrame) -> DataFrame:
     Rows with equal ``source_file`` and ``line_no`` are deliveries of one line. The
     latest has the greatest ``landed_at``, then ``line_id``.
     """
-    latest = F.max_by(F.struct("line_id", "line", "landed_at"), F.struct("landed_at", "line_id"))
+    latest = F.max(F.struct("landed_at", "line_id", "line"))
     found = lines.groupBy("source_file", "line_no").agg(latest.alias("_last"), F.count("*").alias("n_deliveries"))
     return found.select("_last.line_id", "source_file", "line_no", "_last.line", "_last.landed_at", "n_deliveries")
 

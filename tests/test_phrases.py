@@ -48,6 +48,17 @@ def test_bitmap_marks_the_frequent_hashes_and_no_others(spark):
     assert np.flatnonzero(phrases._marked(bitmap, np.arange(1 << 16))).tolist() == [0, 7, 8, 32767, 32768, 65535]
 
 
+def test_hashes_are_added_up_before_they_are_shuffled():
+    added = phrases._added_up(np.array([7, 3, 7, 9, 3, 7]), np.array([1, 20, 1, 1, 5, 2]))
+    assert added.to_pydict() == {"hash": [3, 7, 9], "n_lines": [25, 4, 1]}
+
+
+def test_equal_lines_are_counted_once(spark):
+    lines = [f"line {i}" for i in range(300)] + ["", "again and again"] * 40 + ["twice"] * 2
+    texts = spark.createDataFrame([(line,) for line in lines], "text string")
+    assert sorted(map(tuple, phrases._distinct_lines(texts).collect())) == sorted(Counter(lines).items())
+
+
 def test_no_lines_hold_no_phrases_or_passages(spark):
     lines = line_table(spark, ["", "one"])
     assert frequent_phrases(lines).count() == reused_passages(lines).count() == frequent_phrases(lines.limit(0)).count() == reused_passages(lines.limit(0)).count() == 0

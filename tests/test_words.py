@@ -130,3 +130,10 @@ def test_text_lines_decode_latin1(spark, tmp_path):
     lines = read_text_lines(spark, str(source), encoding="ISO-8859-1").orderBy("line_id").collect()
     assert [r.line for r in lines] == ["été déjà", "çà"]
     assert all(r.source_file.endswith("latin1.txt") for r in lines)
+
+
+def test_current_lines_of_deliveries_with_missing_values(spark):
+    rows = [(1, "a", 1, "old", 5), (2, "a", 1, "new", 6), (3, "a", 1, "undated", None), (4, "a", 2, "first", 7), (5, "a", 2, None, 7), (6, None, None, "x", None), (7, None, None, "y", None)]
+    lines = spark.createDataFrame(rows, "line_id bigint, source_file string, line_no bigint, line string, landed_at int")
+    found = W.current_lines(lines.withColumn("landed_at", lines.landed_at.cast("timestamp"))).select("line_id", "source_file", "line_no", "line", "n_deliveries")
+    assert {tuple(row) for row in found.collect()} == {(2, "a", 1, "new", 3), (5, "a", 2, None, 2), (7, None, None, "y", 2)}
