@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import split_ws
-from linetally.operators.skew import mark_likely
+from linetally.operators.skew import split_repeated
 from linetally.session import materialize
 
 #: The bitmap has one bit for each byte of text, within these powers of two: 8 KB to 32 MB.
@@ -109,11 +109,9 @@ def _frequent_hashes(counts: DataFrame, least: int, power: int) -> np.ndarray:
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """``text, n_lines``: equal texts once. Only those that may be repeated are shuffled."""
-    hashed = materialize(texts.withColumn("hash", F.xxhash64("text")))
-    repeated = hashed.groupBy("hash").agg(F.count("*").alias("n_lines")).where("n_lines > 1")
-    marked = mark_likely(hashed, repeated, "hash", "repeated")
-    counted = marked.where("repeated").groupBy("text").agg(F.count("*").alias("n_lines"))
-    return counted.unionByName(marked.where("not repeated").select("text", F.lit(1).cast("bigint").alias("n_lines")))
+    repeated, single = split_repeated(texts, "text")
+    counted = repeated.groupBy("text").agg(F.count("*").alias("n_lines"))
+    return counted.unionByName(single.withColumn("n_lines", F.lit(1).cast("bigint")))
 
 
 def _shortened(phrase: Column, n_tokens: Column) -> Column:

order_customer_version_job: join orders by id where one version exists

Symptom: Finding each order's customer record shuffled 239 MB and read back 324 MB, for 31 MB of input.
Evidence: All orders and versions were put in one order by id and time, two shuffles of 61 MB. Before that, every customer row was shuffled about five times to be compared with its neighbour. Few customers have more than one row.
Fix: Only customers with several rows are compared, and only those with several versions, with their orders, are put in order by time. Other orders are joined by id, with frequent ids split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 841 -> 679 s, shuffle 2.38 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.43 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 268 -> 176 MB; at 6 GB of input CPU 3603 -> 2531 s, shuffle 14.30 -> 5.97 GB, spill 0.13 -> 0.00 GB, read 3.10 -> 2.62 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 678 -> 722 s, shuffle 2.38 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.43 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 268 -> 176 MB.

@@ -68,3 +68,14 @@ def likely_matches(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     rest is then not shuffled.
     """
     return mark_likely(big, keys, key, "_likely").where("_likely").drop("_likely")
+
+
+def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose ``key`` may occur more than once, and rows whose key occurs once.
+
+    Where most keys occur once, only the first part needs to be shuffled to compare rows of one key.
+    """
+    hashed = materialize(df.withColumn("_hash", F.xxhash64(key)))
+    repeated = materialize(hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash"))
+    marked = mark_likely(hashed, repeated, "_hash", "_repeated")
+    return marked.where("_repeated").select(*df.columns), marked.where("not _repeated").select(*df.columns)

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from compare import assert_same
 from conftest import data_dir, duck, line_table
+from pyspark.sql import functions as F
 
 from linetally.jobs import customer_history, customer_report, number_outliers, number_profile, order_load, wordcount
 from linetally.operators import customers as C
@@ -216,3 +217,40 @@ def test_index_words_have_no_punctuation_around_them(spark):
     long = found.pop("a" + "-" * 100_000 + "b")
     assert long == (1, [4])
     assert found == {"l'eau": (2, [1]), "peut-être": (1, [1]), "où": (1, [3]), "ou": (2, [3]), "e\u0301t": (1, [3])}
+
+
+CUSTOMER_ROWS = "line_id bigint, id string, start_date string, name string, landed_at int"
+ORDER_ROWS = "line_id bigint, id string, total double, landed_at int"
+
+
+def rows_with_times(spark, rows, schema):
+    table = spark.createDataFrame(rows, schema)
+    return table.withColumn("landed_at", table.landed_at.cast("timestamp"))
+
+
+def test_only_ids_with_several_versions_are_put_in_order(spark, monkeypatch):
+    ordered = []
+
+    def counting(df, *args, place=C.running_max_before):
+        ordered.append(df.count())
+        return place(df, *args)
+
+    monkeypatch.setattr(C, "running_max_before", counting)
+    customers = [(i, str(i), "1/1/2020", "A", 10) for i in range(200)] + [(900, "7", "1/1/2020", "B", 20)]
+    orders = [(i, str(i % 250), 1.0, 15 + 10 * (i >= 250)) for i in range(500)]
+    found = C.orders_with_versions(C.customer_versions(rows_with_times(spark, customers, CUSTOMER_ROWS)), rows_with_times(spark, orders, ORDER_ROWS))
+    expected = {i: None if i % 250 >= 200 else "B" if i == 257 else "A" for i in range(500)}
+    assert {row.line_id: row.name for row in found.collect()} == expected
+    # Two versions and two orders of one id.
+    assert ordered == [4]
+
+
+def test_order_versions_with_missing_values(spark):
+    customers = [(1, "a", "d", "A", None), (2, "b", "d", "B", 10), (3, "b", None, None, 20), (4, "b", None, None, 30), (5, None, "d", "N", 10), (6, "c", None, "C", 10), (7, "", "d", "E", 10), (8, "e", "d", "F", None), (9, "e", "d", "G", 10)]
+    versions = C.customer_versions(rows_with_times(spark, customers, CUSTOMER_ROWS)).select("id", "version", "name", F.unix_seconds("valid_from"), F.unix_seconds("valid_to"))
+    assert {tuple(row) for row in versions.collect()} == {("a", 1, "A", None, None), ("b", 1, "B", 10, 20), ("b", 2, None, 20, None), ("c", 1, "C", 10, None), ("", 1, "E", 10, None), ("e", 1, "F", None, 10), ("e", 2, "G", 10, None)}
+    ids = ["a", "b", "c", "", "e", None, "x"]
+    orders = [(10 * k + j, id, 1.0, at) for k, id in enumerate(ids) for j, at in enumerate([None, 9, 10, 25])]
+    found = C.orders_with_versions(C.customer_versions(rows_with_times(spark, customers, CUSTOMER_ROWS)), rows_with_times(spark, orders, ORDER_ROWS))
+    by_id = {id: [1, 1, 1, 1] if id == "a" else [None, None, 1, 2] if id == "b" else [None, None, 1, 1] if id in ("c", "") else [1, 1, 2, 2] if id == "e" else [None] * 4 for id in ids}
+    assert {row.line_id: (row.id, row.version) for row in found.collect()} == {10 * k + j: (id, by_id[id][j]) for k, id in enumerate(ids) for j in range(4)}
